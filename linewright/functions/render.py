@@ -11,13 +11,19 @@ vectorized helper.  It is only ever applied to aggregated rows.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Ship this module's code with the tasks that render doubles, so executors need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Magnitudes rendered without an exponent: [PLAIN_LOW, PLAIN_HIGH).
 PLAIN_LOW = 1e-3
 PLAIN_HIGH = 1e7

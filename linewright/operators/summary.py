@@ -18,14 +18,14 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
 
 
-def exact_mean(decimal_value: Column, nan_flag: Column) -> Column:
-    """Mean of exact decimal values as a double; NaN when any row carries a NaN flag.
+def exact_mean(total: Column, rows: Column, nan_flag: Column) -> Column:
+    """Mean from an exact (decimal) total and a row count, as a double; NaN when flagged.
 
-    Summing decimals keeps the result independent of row order and partitioning;
-    the double is formed once, from the exact sum and the row count.
+    Summing exact decimals keeps the mean independent of row order and
+    partitioning; the double is formed once, from the exact total.
     """
-    mean = F.sum(decimal_value).cast("double") / F.count(F.lit(1)).cast("double")
-    return F.when(F.max(nan_flag), F.lit(float("nan"))).otherwise(mean)
+    mean = total.cast("double") / rows.cast("double")
+    return F.when(nan_flag, F.lit(float("nan"))).otherwise(mean)
 
 
 def extremes(

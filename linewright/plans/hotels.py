@@ -314,13 +314,8 @@ def hotel_clean_chain_audit(hotel_lines: DataFrame) -> DataFrame:
 # City statistics
 
 
-def city_measures(lines_with_fields: DataFrame) -> DataFrame:
-    """Per city: total_bookings, avg_grade, total_reviews; missing values count as 0.
-
-    The mean includes the zero-filled rows and is NaN when any grade is NaN.
-    Grades are summed as exact decimals so the mean does not depend on how
-    rows are partitioned.  Rows with an empty city are skipped.
-    """
+def city_values(lines_with_fields: DataFrame) -> DataFrame:
+    """Per line: city, bookings, reviews, exact grade, NaN flag; missing values are 0, empty cities dropped."""
     f = F.col("fields")
     grade_text = field(f, GRADE)
     values = lines_with_fields.select(
@@ -329,14 +324,41 @@ def city_measures(lines_with_fields: DataFrame) -> DataFrame:
         F.coalesce(parse_integer(field(f, REVIEWS)), F.lit(0)).alias("reviews"),
         F.coalesce(grade_decimal(grade_text), F.lit(0).cast("decimal(38,12)")).alias("grade"),
         F.coalesce(grade_text == "NaN", F.lit(False)).alias("grade_nan"),
-    ).filter(F.length("city") > 0)
+    )
+    return values.filter(F.length("city") > 0)
+
+
+def city_sums(values: DataFrame) -> DataFrame:
+    """Per city: the additive totals behind the statistics (what an incremental job keeps)."""
     return values.groupBy("city").agg(
         F.sum("bookings").cast("bigint").alias("total_bookings"),
-        exact_mean(F.col("grade"), F.col("grade_nan")).alias("avg_grade"),
+        F.sum("grade").alias("grade_sum"),
+        F.count(F.lit(1)).cast("bigint").alias("grade_rows"),
+        F.max("grade_nan").alias("any_nan"),
         F.sum("reviews").cast("bigint").alias("total_reviews"),
     )
 
 
+def city_from_sums(sums: DataFrame) -> DataFrame:
+    """city, total_bookings, avg_grade, total_reviews from the per-city totals."""
+    return sums.select(
+        "city",
+        "total_bookings",
+        exact_mean(F.col("grade_sum"), F.col("grade_rows"), F.col("any_nan")).alias("avg_grade"),
+        "total_reviews",
+    )
+
+
+def city_measures(lines_with_fields: DataFrame) -> DataFrame:
+    """Per city: total_bookings, avg_grade, total_reviews; missing values count as 0.
+
+    The mean includes the zero-filled rows and is NaN when any grade is NaN.
+    Grades are summed as exact decimals so the mean does not depend on how
+    rows are partitioned.  Rows with an empty city are skipped.
+    """
+    return city_from_sums(city_sums(city_values(lines_with_fields)))
+
+
 def number_cities(per_city: DataFrame) -> DataFrame:
     """Number the cities 1..N in ascending byte order of the city name as ``seq``."""
     return number_rows(per_city, ["city"], name="seq").select(
