@@ -31,7 +31,6 @@ from linewright.functions import (
     join_text,
     parse_grade,
     parse_integer,
-    split_fields,
 )
 from linewright.operators import (
     above,
@@ -49,6 +48,7 @@ from linewright.operators import (
     spotlight,
     top_k,
 )
+from linewright.sources import with_fields as split_lines
 from linewright.sources import write_lines
 
 SEP = ","
@@ -90,7 +90,7 @@ EXTREME_SEEDS = {
 
 def with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``fields``: the comma-split line with trailing empty fields dropped."""
-    return lines.withColumn("fields", split_fields(line, SEP))
+    return split_lines(lines, SEP, line)
 
 
 def is_header(fields: Column | str = "fields") -> Column:

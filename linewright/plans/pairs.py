@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewright.functions import field, join_text, parse_integer, split_fields, utf16_order_key
+from linewright.functions import field, join_text, parse_integer, utf16_order_key
 from linewright.operators import number_rows
-from linewright.sources import write_lines
+from linewright.sources import with_fields, write_lines
 
 SEP = "\t"
 FIRST = 0
@@ -23,8 +23,8 @@ SECOND = 1
 
 
 def _parsed(pair_lines: DataFrame) -> DataFrame:
-    f = split_fields("line", SEP)
-    return pair_lines.select(
+    f = F.col("fields")
+    return with_fields(pair_lines, SEP).select(
         "line_id", "line", field(f, FIRST).alias("first"), parse_integer(field(f, SECOND), "int").alias("second")
     )
 

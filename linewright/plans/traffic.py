@@ -23,9 +23,9 @@ from linewright.functions import (
     field_text,
     join_text,
     parse_integer,
-    split_fields,
 )
 from linewright.operators import top_k
+from linewright.sources import with_fields as split_lines
 from linewright.sources import write_lines
 
 SEP = "\t"
@@ -47,7 +47,7 @@ MAX_EPOCH_MILLIS = 9_000_000_000_000_000 // 1000
 
 def with_fields(flow_lines: DataFrame) -> DataFrame:
     """Add ``fields``: the tab-split line with trailing empty fields dropped."""
-    return flow_lines.withColumn("fields", split_fields("line", SEP))
+    return split_lines(flow_lines, SEP)
 
 
 def is_parseable(fields: Column | str = "fields") -> Column:

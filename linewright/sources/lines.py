@@ -20,6 +20,17 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths if isinstance(paths, str) else list(paths)).withColumnRenamed("value", "line")
 
 
+def with_fields(lines: DataFrame, sep: str, line: str = "line", name: str = "fields") -> DataFrame:
+    """Add ``name``: each line split on ``sep`` once (trailing empty pieces dropped).
+
+    The split runs inside a one-row generator rather than a projection.  A
+    later filter on the fields then reads the materialized array; through a
+    projection, the optimizer would push the filter down and repeat the split
+    in every predicate that touches a field.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(split_fields(line, sep).alias(name)))))
+
+
 def typed_field(fields: Column, position: int, type_name: str, on_error: str = "null") -> Column:
     """Field ``position`` of a split line as ``type_name``; empty or absent gives NULL.
 
@@ -53,7 +64,7 @@ def read_delimited(
     or trimming is applied.  The raw ``line`` stays, and the split ``fields``
     array too when ``keep_fields``, so later rules can still see the raw text.
     """
-    split = lines.withColumn("fields", split_fields(line, sep))
+    split = with_fields(lines, sep, line)
     typed = {name: typed_field(F.col("fields"), pos, t, on_error) for name, (pos, t) in layout.items()}
     out = split.withColumns(typed)
     return out if keep_fields else out.drop("fields")
