@@ -4,28 +4,20 @@ The run filters ``hotel_lines`` to the files received in ``[start, end)`` and
 writes, under ``out_dir``, one folder per job output (text lines in the jobs'
 formats) and one folder per report (a one-row JSON record).  Every output
 folder must not exist yet, so a run never replaces an earlier run's results.
-The run returns a manifest: one row per output with its folder and row count.
+The run returns a manifest: one row per output (output, kind, path, rows).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from linewright.plans import hotels
 
-MANIFEST_SCHEMA = StructType(
-    [
-        StructField("output", StringType(), False),
-        StructField("kind", StringType(), False),
-        StructField("path", StringType(), False),
-        StructField("rows", LongType(), False),
-    ]
-)
-
 
 def arrival_window(hotel_lines: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
     """Rows whose file arrived in ``[start, end)``; an open bound is unbounded."""
@@ -42,40 +34,52 @@ def run_hotel_batch(
     out_dir: str,
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
-    """Run every hotel job over one arrival window, writing each output and report under ``out_dir``."""
+    """Run every hotel job over one arrival window, writing each output and report under ``out_dir``.
+
+    The outputs are independent, so up to ``parallel_jobs`` of them are written
+    at once; Spark schedules the concurrent jobs side by side.  The returned
+    manifest is lazy and counts the rows of the written folders when it runs.
+    """
     spark = hotel_lines.sparkSession
     lines = arrival_window(hotel_lines, start, end)
     base = out_dir.rstrip("/")
-    written: list[tuple[str, str, str, int]] = []
 
-    def lines_output(name: str, write, rows: DataFrame) -> None:
-        path = f"{base}/{name}"
-        write(rows, path)
-        written.append((name, "lines", path, spark.read.text(path).count()))
+    def lines_output(write, rows: DataFrame):
+        return lambda path: write(rows, path)
+
+    def report(rows: DataFrame):
+        return lambda path: rows.coalesce(1).write.mode("errorifexists").json(path)
+
+    outputs = [
+        ("drop_sparse", "lines", lines_output(hotels.write_sorted_lines, hotels.hotel_drop_sparse(lines))),
+        ("sparse_audit", "report", report(hotels.hotel_sparse_audit(lines))),
+        ("require_fields", "lines", lines_output(hotels.write_sorted_lines, hotels.hotel_require_fields(lines))),
+        ("required_audit", "report", report(hotels.hotel_required_audit(lines))),
+        ("validate", "lines", lines_output(hotels.write_sorted_lines, hotels.hotel_validate(lines))),
+        ("validation_audit", "report", report(hotels.hotel_validation_audit(lines))),
+        ("clean_chain", "lines", lines_output(hotels.write_sorted_lines, hotels.hotel_clean_chain(lines))),
+        ("clean_chain_audit", "report", report(hotels.hotel_clean_chain_audit(lines))),
+        ("city_stats", "lines", lambda path: hotels.write_city_stats(hotels.city_stats(lines), path)),
+        ("city_spotlight", "report", report(hotels.city_spotlight(lines))),
+        ("city_extremes", "report", report(hotels.city_extremes(lines))),
+        ("city_capacity", "lines", lines_output(hotels.write_capacity, hotels.city_capacity(lines))),
+        ("city_capacity_ranking", "lines", lambda path: hotels.write_capacity(hotels.city_capacity_ranking(lines), path)),
+        ("province_index", "lines", lines_output(hotels.write_province_lines, hotels.province_reject_index(lines))),
+        ("province_ranking", "lines", lambda path: hotels.write_province_lines(hotels.province_ranking(lines), path)),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for done in [pool.submit(write, f"{base}/{name}") for name, _, write in outputs]:
+            done.result()
 
-    def report(name: str, rows: DataFrame) -> None:
+    counts = []
+    for name, kind, _ in outputs:
         path = f"{base}/{name}"
-        rows.coalesce(1).write.mode("errorifexists").json(path)
-        written.append((name, "report", path, spark.read.json(path).count()))
-
-    lines_output("drop_sparse", hotels.write_sorted_lines, hotels.hotel_drop_sparse(lines))
-    report("sparse_audit", hotels.hotel_sparse_audit(lines))
-    lines_output("require_fields", hotels.write_sorted_lines, hotels.hotel_require_fields(lines))
-    report("required_audit", hotels.hotel_required_audit(lines))
-    lines_output("validate", hotels.write_sorted_lines, hotels.hotel_validate(lines))
-    report("validation_audit", hotels.hotel_validation_audit(lines))
-    lines_output("clean_chain", hotels.write_sorted_lines, hotels.hotel_clean_chain(lines))
-    report("clean_chain_audit", hotels.hotel_clean_chain_audit(lines))
-
-    stats = hotels.city_stats(lines)
-    lines_output("city_stats", hotels.write_city_stats, stats)
-    report("city_spotlight", hotels.city_spotlight(lines))
-    report("city_extremes", hotels.city_extremes(lines))
-
-    lines_output("city_capacity", hotels.write_capacity, hotels.city_capacity(lines))
-    lines_output("city_capacity_ranking", hotels.write_capacity, hotels.city_capacity_ranking(lines))
-    lines_output("province_index", hotels.write_province_lines, hotels.province_reject_index(lines))
-    lines_output("province_ranking", hotels.write_province_lines, hotels.province_ranking(lines))
-
-    return spark.createDataFrame(written, MANIFEST_SCHEMA)
+        # Reports are JSON lines, one per row, so every output is counted as text lines.
+        counts.append(
+            spark.read.text(path).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("output"), F.lit(kind).alias("kind"), F.lit(path).alias("path"), "rows"
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)

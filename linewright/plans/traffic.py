@@ -137,12 +137,13 @@ def flow_top_phones(flow_lines: DataFrame, k: int = 10) -> DataFrame:
     return top.select("pos", "phone", "total_bytes", *COUNTERS)
 
 
-def approx_phone_count(flow_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_phone_count(flow_lines: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated number of distinct non-empty phones, from a HyperLogLog++ sketch.
 
     Each task builds a fixed-size sketch and only the sketches are merged, so
     the cost does not grow with the number of phones.  ``rsd`` is the target
-    relative standard deviation.
+    relative standard deviation; at 0.015 a 5% error is more than three
+    standard deviations away.
     """
     phones = with_fields(flow_lines).select(field_text("fields", PHONE).alias("phone"))
     phones = phones.filter(F.length("phone") > 0)

@@ -72,7 +72,7 @@ def document_word_count(documents: DataFrame) -> DataFrame:
     return count_tokens(tokenize(document_lines(documents), "line"))
 
 
-def approx_vocabulary_size(text_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_vocabulary_size(text_lines: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated number of distinct tokens (the empty token included), from HyperLogLog++ sketches."""
     tokens = tokenize(text_lines, "line")
     return tokens.agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_words"))

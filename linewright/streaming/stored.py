@@ -28,6 +28,9 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # (version, folder) of the last snapshot this object committed; markers are
+        # immutable, so it stands in for a marker scan when the next batch follows it.
+        self._last: tuple[int, str] | None = None
 
     @property
     def _commits(self) -> str:
@@ -41,6 +44,8 @@ class SnapshotTable:
 
     def latest_path(self, before: int | None = None) -> str | None:
         """Folder of the newest committed snapshot, optionally only among versions below ``before``."""
+        if self._last is not None and before is not None and self._last[0] == before - 1:
+            return self._last[1]
         markers = self._markers()
         if markers is None:
             return None
@@ -61,6 +66,7 @@ class SnapshotTable:
         df.write.mode("errorifexists").parquet(path)
         marker = self.spark.createDataFrame([(version, path)], _MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/{tag}")
+        self._last = (version, path)
         return path
 
 
