@@ -37,16 +37,21 @@ from linewright.operators import (
     allowed,
     below,
     dedupe_rows,
+    drop_header_rows,
+    drop_sparse_rows,
     exact_mean,
     extremes,
     fill_missing,
     is_label,
+    keep_allowed,
     number_rows,
     present_keep,
     rank_descending,
     removal_audit,
+    require_fields,
     spotlight,
     top_k,
+    validation_audit,
 )
 from linewright.sources import with_fields as split_lines
 from linewright.sources import write_lines
@@ -186,7 +191,7 @@ def grade_bad(fields: Column | str = "fields") -> Column:
 
 def hotel_drop_sparse(hotel_lines: DataFrame) -> DataFrame:
     """Lines with at most three empty fields; headers, blanks and repeats stay."""
-    return with_fields(hotel_lines).filter(sparse_ok()).select("line_id", "line")
+    return drop_sparse_rows(with_fields(hotel_lines), "fields", MAX_EMPTY).select("line_id", "line")
 
 
 def hotel_sparse_audit(hotel_lines: DataFrame) -> DataFrame:
@@ -196,7 +201,9 @@ def hotel_sparse_audit(hotel_lines: DataFrame) -> DataFrame:
 
 def hotel_require_fields(hotel_lines: DataFrame) -> DataFrame:
     """Lines whose star, grade and reviews fields are all present."""
-    return with_fields(hotel_lines).filter(required_ok()).select("line_id", "line")
+    f = F.col("fields")
+    required = [field(f, STAR), field(f, GRADE), field(f, REVIEWS)]
+    return require_fields(with_fields(hotel_lines), required).select("line_id", "line")
 
 
 def hotel_required_audit(hotel_lines: DataFrame) -> DataFrame:
@@ -206,16 +213,13 @@ def hotel_required_audit(hotel_lines: DataFrame) -> DataFrame:
 
 def hotel_drop_headers(hotel_lines: DataFrame) -> DataFrame:
     """Every line that is not a header, wherever headers occur in a file."""
-    return with_fields(hotel_lines).filter(~is_header()).select("line_id", "line")
+    return drop_header_rows(with_fields(hotel_lines), field("fields", GRADE), HEADER_LABEL).select("line_id", "line")
 
 
 def hotel_keep_rated_stars(hotel_lines: DataFrame) -> DataFrame:
     """Lines whose star field is exactly one of the five star grades."""
-    return (
-        with_fields(hotel_lines)
-        .filter(star_ok())
-        .select("line_id", "line", field("fields", STAR).alias("star"))
-    )
+    star = field("fields", STAR)
+    return keep_allowed(with_fields(hotel_lines), star, STAR_GRADES).select("line_id", "line", star.alias("star"))
 
 
 def hotel_dedupe_lines(hotel_lines: DataFrame) -> DataFrame:
@@ -250,11 +254,7 @@ def hotel_validation_audit(hotel_lines: DataFrame) -> DataFrame:
     duplicates are non-header rows minus distinct non-header lines.
     """
     lines = distinct_lines(hotel_lines).filter(~is_header())
-    return lines.agg(
-        F.count_if(grade_bad()).cast("bigint").alias("bad_grade"),
-        F.count_if(~star_ok()).cast("bigint").alias("bad_star"),
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicates"),
-    )
+    return validation_audit(lines, {"bad_grade": grade_bad(), "bad_star": ~star_ok()})
 
 
 def _chain_flags(hotel_lines: DataFrame) -> DataFrame:
@@ -545,8 +545,13 @@ def province_rejected_index(hotel_lines: DataFrame) -> DataFrame:
 
 
 def write_sorted_lines(lines: DataFrame, path: str) -> None:
-    """Write ``line`` values unchanged, sorted by line bytes; fails if ``path`` exists."""
-    write_lines(lines, path, text="line", order_by=["line"])
+    """Write ``line`` values unchanged, sorted by line bytes; fails if ``path`` exists.
+
+    Repeated lines are also ordered by line_id when present, so a line repeated
+    across a large share of the input is spread over several sorted files.
+    """
+    order = ["line", "line_id"] if "line_id" in lines.columns else ["line"]
+    write_lines(lines, path, text="line", order_by=order)
 
 
 def write_city_stats(stats: DataFrame, path: str) -> None:

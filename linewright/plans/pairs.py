@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewright.functions import field, join_text, parse_integer, utf16_order_key
+from linewright.functions import field, parse_integer, utf16_order_key
 from linewright.operators import number_rows
-from linewright.sources import with_fields, write_lines
+from linewright.sources import with_fields, write_delimited
 
 SEP = "\t"
 FIRST = 0
@@ -30,8 +30,8 @@ def _parsed(pair_lines: DataFrame) -> DataFrame:
 
 
 def pairs(pair_lines: DataFrame) -> DataFrame:
-    """first, second for every valid line; repeats stay, later fields are ignored."""
-    return _parsed(pair_lines).filter(F.col("second").isNotNull()).select("first", "second")
+    """line_id, first, second for every valid line; repeats stay, later fields are ignored."""
+    return _parsed(pair_lines).filter(F.col("second").isNotNull()).select("line_id", "first", "second")
 
 
 def pair_rejects(pair_lines: DataFrame) -> DataFrame:
@@ -40,11 +40,16 @@ def pair_rejects(pair_lines: DataFrame) -> DataFrame:
 
 
 def pair_sort(pair_lines: DataFrame) -> DataFrame:
-    """pos, first, second: valid pairs numbered by key (UTF-16 order), then number."""
+    """pos, first, second: valid pairs numbered by key (UTF-16 order), then number.
+
+    Equal pairs are interchangeable; ordering them by line_id as well lets the
+    range partitioner split a pair that repeats across a large share of the
+    lines instead of sending all its copies to one task.
+    """
     keyed = pairs(pair_lines).withColumn("_key", utf16_order_key("first"))
-    return number_rows(keyed, ["_key", "second"]).select("pos", "first", "second")
+    return number_rows(keyed, ["_key", "second", "line_id"]).select("pos", "first", "second")
 
 
 def write_pairs(sorted_pairs: DataFrame, path: str) -> None:
     """Write ``first<TAB>second`` lines in pos order; fails if ``path`` exists."""
-    write_lines(sorted_pairs.withColumn("text", join_text(SEP, F.col("first"), F.col("second"))), path, order_by=["pos"])
+    write_delimited(sorted_pairs, path, ["first", "second"], SEP, order_by=["pos"])

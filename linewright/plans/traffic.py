@@ -26,7 +26,7 @@ from linewright.functions import (
 )
 from linewright.operators import top_k
 from linewright.sources import with_fields as split_lines
-from linewright.sources import write_lines
+from linewright.sources import write_delimited
 
 SEP = "\t"
 
@@ -125,7 +125,7 @@ def flow_totals_text(flow_lines: DataFrame) -> DataFrame:
 
 def write_flow_totals(totals: DataFrame, path: str) -> None:
     """Write the totals lines sorted by phone; fails if ``path`` exists."""
-    write_lines(totals.withColumn("text", totals_text()), path, order_by=["phone"])
+    write_delimited(totals, path, ["phone", *COUNTERS], SEP, order_by=["phone"])
 
 
 def flow_top_phones(flow_lines: DataFrame, k: int = 10) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sources and sinks: raw line tables, text lines, delimited records and routed outputs."""
 
-from linewright.sources.lines import read_delimited, read_lines, typed_field, with_fields, write_lines, write_routed
+from linewright.sources.lines import read_delimited, read_lines, typed_field, with_fields, write_delimited, write_lines, write_routed
 from linewright.sources.tables import (
     documents,
     flow_lines,
@@ -23,6 +23,7 @@ __all__ = [
     "text_lines",
     "typed_field",
     "with_fields",
+    "write_delimited",
     "write_lines",
     "write_routed",
 ]

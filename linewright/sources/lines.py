@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewright.functions import empty_to_null, field, parse_grade, parse_integer, split_fields
+from linewright.functions import empty_to_null, field, join_text, parse_grade, parse_integer, split_fields
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -86,6 +86,23 @@ def write_lines(
     rows.select(c.alias("value")).write.mode(mode).text(path)
 
 
+def write_delimited(
+    df: DataFrame,
+    path: str,
+    columns: Sequence[Column | str],
+    sep: str = "\t",
+    order_by: Sequence[Column | str] = (),
+    mode: str = "errorifexists",
+) -> None:
+    """Write the given columns as ``sep``-separated lines; NULL is written as empty text.
+
+    Integers are written in plain decimal; render doubles with
+    :func:`linewright.functions.double_text` first for the JVM layout.
+    """
+    parts = [F.col(c) if isinstance(c, str) else c for c in columns]
+    write_lines(df, path, text=join_text(sep, *parts), order_by=order_by, mode=mode)
+
+
 def write_routed(
     df: DataFrame,
     path: str,
