@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linewright.functions import java_double_string, split_fields, utf16_length, utf16_order_key
+from linewright.functions import double_text, java_double_string, split_fields, utf16_length, utf16_order_key
 from linewright.operators import number_rows, removal_audit, sparse_keep
 from linewright.plans import hotels
 
@@ -128,3 +128,13 @@ def test_results_do_not_depend_on_partition_count(spark):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@SLOW
+@given(st.lists(st.floats(allow_nan=True, allow_infinity=True), min_size=1, max_size=50))
+def test_spark_double_text_matches_rule(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, d double")
+    got = {r.i: r.t for r in df.select("i", double_text("d").alias("t")).collect()}
+    for i, v in enumerate(values):
+        expected = "Infinity" if v == math.inf else "-Infinity" if v == -math.inf else java_double_string(v)
+        assert got[i] == expected
