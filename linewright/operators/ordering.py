@@ -44,17 +44,17 @@ def number_rows(
     The range-partitioned, locally sorted rows are checkpointed once to the
     session's shared checkpoint folder, so the per-partition counts and the
     rows they number come from the same materialized partitions, and a lost
-    executor cannot change them.  ``partitions`` defaults to
-    ``spark.sql.shuffle.partitions``.  Rows that tie on every key get
-    consecutive numbers in an unspecified order.
+    executor cannot change them.  Without ``partitions`` adaptive execution
+    sizes the range partitions (it only merges neighbouring ranges, so the
+    order holds).  Rows that tie on every key get consecutive numbers in an
+    unspecified order; add a unique key to spread a key that repeats across
+    a large share of the rows.
     """
     keys = _cols(order_by)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     located = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
     located = materialize(located)

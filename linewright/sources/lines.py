@@ -118,6 +118,5 @@ def write_routed(
     """
     c = F.col(text) if isinstance(text, str) else text
     keys = [F.col(bucket), *[F.col(k) if isinstance(k, str) else k for k in order_by]]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     laid_out.select(F.col(bucket), c.alias("value")).write.mode(mode).partitionBy(bucket).text(path)

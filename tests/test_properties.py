@@ -121,11 +121,11 @@ def test_results_do_not_depend_on_partition_count(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         results = []
-        for parts in ("1", "5"):
+        for parts in ("1", "5", "50"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
             rows = hotels.city_stats(lines.repartition(int(parts))).collect()
             results.append(sorted((r.seq, r.city, r.total_bookings, repr(r.avg_grade), r.total_reviews) for r in rows))
-        assert results[0] == results[1]
+        assert results[0] == results[1] == results[2]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
