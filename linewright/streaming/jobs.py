@@ -43,11 +43,15 @@ def start_upsert(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start writing a streaming aggregate into ``table`` with ``update`` output mode.
 
     ``available_now`` processes what has arrived and stops; otherwise the query
     keeps running with the given ``processing_time`` trigger.
+    ``state_partitions`` fixes how many partitions hold the running totals on a
+    query's first start (default: ``spark.sql.shuffle.partitions``); a restart
+    keeps the count recorded in its checkpoint.
     """
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -55,7 +59,20 @@ def start_upsert(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    return _start(writer, aggregated.sparkSession, state_partitions)
+
+
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; the session's settings are copied into the query when it starts."""
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def _finish(*queries: StreamingQuery) -> None:
@@ -73,6 +90,7 @@ def flow_totals_stream(
     checkpoint_root: str,
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
+    state_partitions: int | None = None,
 ) -> SnapshotTable:
     """Upsert per-phone traffic totals from arriving log files; set malformed lines aside.
 
@@ -82,7 +100,7 @@ def flow_totals_stream(
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
     table = SnapshotTable(spark, f"{table_root}/totals")
     totals = traffic.totals_by_phone(traffic.phone_counters(lines))
-    q_totals = start_upsert(totals, ["phone"], table, f"{checkpoint_root}/totals")
+    q_totals = start_upsert(totals, ["phone"], table, f"{checkpoint_root}/totals", state_partitions=state_partitions)
     q_rejects = (
         traffic.flow_rejects(lines)
         .writeStream.format("parquet")
@@ -110,11 +128,13 @@ def hotel_dedupe_stream(
     checkpoint_root: str,
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
+    state_partitions: int | None = None,
 ) -> SnapshotTable:
     """Keep one row per distinct hotel line with its copies and smallest line_id."""
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
     table = SnapshotTable(spark, table_root)
-    _finish(start_upsert(hotels.hotel_dedupe_lines(lines), ["line"], table, checkpoint_root))
+    dedupe = hotels.hotel_dedupe_lines(lines)
+    _finish(start_upsert(dedupe, ["line"], table, checkpoint_root, state_partitions=state_partitions))
     return table
 
 
@@ -129,6 +149,7 @@ def city_stats_incremental(
     checkpoint_root: str,
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
+    state_partitions: int | None = None,
 ) -> SnapshotTable:
     """Merge arriving hotel export files into the stored per-city totals.
 
@@ -138,7 +159,7 @@ def city_stats_incremental(
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
     sums = hotels.city_sums(hotels.city_values(hotels.records(lines)))
     table = SnapshotTable(spark, table_root)
-    _finish(start_upsert(sums, ["city"], table, checkpoint_root))
+    _finish(start_upsert(sums, ["city"], table, checkpoint_root, state_partitions=state_partitions))
     return table
 
 
@@ -157,12 +178,13 @@ def word_count_stream(
     checkpoint_root: str,
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
+    state_partitions: int | None = None,
 ) -> SnapshotTable:
     """Upsert token counts from arriving text line files."""
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
     counts = tokenize(lines, "line").groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     table = SnapshotTable(spark, table_root)
-    _finish(start_upsert(counts, ["word"], table, checkpoint_root))
+    _finish(start_upsert(counts, ["word"], table, checkpoint_root, state_partitions=state_partitions))
     return table
 
 
