@@ -43,6 +43,11 @@ def flow_top_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.flow_top_phones(flow_lines(spark, data_dir))
 
 
+def flow_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per phone: lines, distinct lines and re-sent copies."""
+    return traffic.flow_resend_audit(flow_lines(spark, data_dir))
+
+
 def approx_phone_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct phones."""
     return traffic.approx_phone_count(flow_lines(spark, data_dir))
@@ -156,6 +161,11 @@ def hotel_clean_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels.hotel_clean_chain_audit(hotel_lines(spark, data_dir))
 
 
+def hotel_star_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star labels of the records with line counts and whether each is a rated grade."""
+    return hotels.hotel_star_labels(hotel_lines(spark, data_dir))
+
+
 def hotel_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed hotel records."""
     return hotels.hotel_records(hotel_lines(spark, data_dir))

@@ -310,6 +310,21 @@ def hotel_clean_chain_audit(hotel_lines: DataFrame) -> DataFrame:
     )
 
 
+def hotel_star_labels(hotel_lines: DataFrame) -> DataFrame:
+    """Per star label of the records (exact text, '' when empty): lines, distinct lines, rated.
+
+    ``rated`` tells whether the label is one of the five star grades that
+    validation keeps, so label variants ('五星 ', '三星级', '4星') show up
+    next to the grades they were probably meant to be.
+    """
+    labels = records(hotel_lines).select(field_text("fields", STAR).alias("star"), "line")
+    per_line = labels.groupBy("star", "line").agg(F.count(F.lit(1)).alias("copies"))
+    per_star = per_line.groupBy("star").agg(
+        F.sum("copies").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("bigint").alias("distinct_lines")
+    )
+    return per_star.withColumn("rated", allowed("star", STAR_GRADES))
+
+
 # ---------------------------------------------------------------------------
 # City statistics
 

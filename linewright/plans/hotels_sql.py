@@ -335,3 +335,8 @@ FROM prov ORDER BY pos LIMIT 10"""
 )
 
 PROVINCE_REJECTED_INDEX_SQL = "WITH " + PROVINCE + "\nSELECT province, hotel_count, rejected_index FROM prov"
+
+HOTEL_STAR_LABELS_SQL = f"""WITH {RECORDS}
+SELECT coalesce(f[8], '') AS star, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT line) AS BIGINT) AS distinct_lines,
+       coalesce(f[8], '') IN {STAR_LIST} AS rated
+FROM rec GROUP BY 1"""

@@ -71,3 +71,8 @@ FLOW_REJECTS_SQL = f"WITH {SPLIT}\nSELECT line_id, line FROM fs WHERE NOT {_PARS
 
 APPROX_PHONE_COUNT_EXACT_SQL = f"""WITH {SPLIT}
 SELECT CAST(count(DISTINCT f[2]) AS DOUBLE) AS distinct_phones FROM fs WHERE length(coalesce(f[2], '')) > 0"""
+
+FLOW_RESEND_AUDIT_SQL = f"""WITH {SPLIT}
+SELECT f[2] AS phone, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT line) AS BIGINT) AS distinct_lines,
+       CAST(count(*) - count(DISTINCT line) AS BIGINT) AS resent_lines
+FROM fs WHERE length(coalesce(f[2], '')) > 0 GROUP BY 1"""

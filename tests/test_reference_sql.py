@@ -16,6 +16,8 @@ CASES = {
     "flow_records": (jobs.flow_records, traffic_sql.FLOW_RECORDS_SQL),
     "flow_rejects": (jobs.flow_rejects, traffic_sql.FLOW_REJECTS_SQL),
     "flow_top_phones": (jobs.flow_top_phones, traffic_sql.FLOW_TOP_PHONES_SQL),
+    "flow_resend_audit": (jobs.flow_resend_audit, traffic_sql.FLOW_RESEND_AUDIT_SQL),
+    "hotel_star_labels": (jobs.hotel_star_labels, hotels_sql.HOTEL_STAR_LABELS_SQL),
     "city_stats": (jobs.city_stats, hotels_sql.CITY_STATS_SQL),
     "city_stats_text": (jobs.city_stats_text, hotels_sql.CITY_STATS_TEXT_SQL),
     "city_spotlight": (jobs.city_spotlight, hotels_sql.CITY_SPOTLIGHT_SQL),

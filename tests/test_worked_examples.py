@@ -297,3 +297,23 @@ def test_batch_run_writes_every_output(spark, hotel_lines, scratch_dir):
     assert read_text_folder(os.path.join(out, "city_stats"))[0] == "1,上海市,\t600,4.0,80"
     later = batch.run_hotel_batch(hotel_lines, os.path.join(scratch_dir, "empty"), start=T0 + dt.timedelta(days=1))
     assert {r.output: r.rows for r in later.collect()}["drop_sparse"] == 0
+
+
+def test_resend_audit_counts_copies(spark):
+    lines = ["e\t100\tm\ti\th\tc\t1\t2\t3\t4", "e\t100\tm\ti\th\tc\t1\t2\t3\t4", "f\t100\tm", "e\t101\tm", "", "x\t\t"]
+    got = {r.phone: (r.lines, r.distinct_lines, r.resent_lines) for r in traffic.flow_resend_audit(flow_df(spark, lines)).collect()}
+    assert got == {"100": (3, 2, 1), "101": (1, 1, 0)}
+
+
+def test_star_labels(hotel_lines):
+    got = {r.star: (r.lines, r.distinct_lines, r.rated) for r in hotels.hotel_star_labels(hotel_lines).collect()}
+    assert got == {
+        "五星": (2, 1, True),
+        "三星": (1, 1, True),
+        "四星": (1, 1, True),
+        "经济型": (1, 1, False),
+        "二星": (1, 1, True),
+        "客栈": (1, 1, False),
+        "一星": (1, 1, True),
+        "": (1, 1, False),
+    }
