@@ -10,9 +10,12 @@ source with the same columns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linewright.plans import hotels, pairs, traffic, words
+from linewright.plans import batch, hotels, pairs, traffic, words
+from linewright.session import require_checkpoint_dir
 from linewright.sources import documents, flow_lines, hotel_lines, pair_lines, text_lines
 
 # Traffic log
@@ -181,6 +184,17 @@ def hotel_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels.hotel_fill_missing(hotel_lines(spark, data_dir))
 
 
+def hotel_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every hotel job over the whole table, written under ``out_dir``; returns the manifest.
+
+    Without ``out_dir`` the run writes to a new folder under the session's
+    shared checkpoint folder.
+    """
+    if out_dir is None:
+        out_dir = f"{require_checkpoint_dir(spark).rstrip('/')}/hotel-batch-{uuid.uuid4().hex}"
+    return batch.run_hotel_batch(hotel_lines(spark, data_dir), out_dir)
+
+
 def clean_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """City statistics over the clean distinct lines."""
     return hotels.clean_city_stats(hotel_lines(spark, data_dir))

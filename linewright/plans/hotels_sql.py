@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each hotel job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each hotel job returns.
 
 Each constant is a standalone query over a view named ``hotel_lines`` with the
 raw table's columns.  The tests run them next to the Spark jobs and compare the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the pair jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the pair jobs return.
 
 Standalone queries over a view named ``pair_lines``; the tests compare the
 Spark jobs with them.  Keys are ordered by their UTF-16 code units, spelled

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each traffic job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each traffic job returns.
 
 Each constant is a standalone query over a view named ``flow_lines`` with the
 raw table's columns; the tests compare the Spark jobs with them.

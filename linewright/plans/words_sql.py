@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each word job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each word job returns.
 
 Standalone queries over views named ``text_lines`` and ``documents``; the
 tests compare the Spark jobs with them.

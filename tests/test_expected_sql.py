@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, on the generated tables and on the odd (dirty) copy."""
+"""Every job against its expected-result SQL, on the generated tables and on the odd (dirty) copy."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ FOLDERS = ("sf0.01", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     got = job(spark, data_dir)

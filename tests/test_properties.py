@@ -18,7 +18,7 @@ ALPHABET = st.sampled_from([",", ",", "a", "Z", " ", "\t", "\r", "é", "数", "
 LINES = st.lists(st.text(ALPHABET, max_size=12), min_size=1, max_size=40)
 
 
-def reference_split(line: str, sep: str) -> list[str]:
+def plain_split(line: str, sep: str) -> list[str]:
     """String.split on a literal one-character separator: trailing empty pieces dropped."""
     if line == "":
         return [""]
@@ -30,10 +30,10 @@ def reference_split(line: str, sep: str) -> list[str]:
 
 @SLOW
 @given(LINES)
-def test_split_matches_reference(spark, lines):
+def test_split_matches_plain_python(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
     got = {r.i: list(r.f) for r in df.select("i", split_fields("line", ",").alias("f")).collect()}
-    assert got == {i: reference_split(s, ",") for i, s in enumerate(lines)}
+    assert got == {i: plain_split(s, ",") for i, s in enumerate(lines)}
 
 
 @SLOW
@@ -99,7 +99,7 @@ def test_audit_adds_up(spark, lines):
     audit = removal_audit(df, sparse_keep("fields")).first()
     assert audit.rows_in == len(lines)
     assert audit.rows_kept + audit.rows_removed == audit.rows_in
-    assert audit.rows_kept == sum(1 for s in lines if sum(p == "" for p in reference_split(s, ",")) <= 3)
+    assert audit.rows_kept == sum(1 for s in lines if sum(p == "" for p in plain_split(s, ",")) <= 3)
 
 
 def test_dedupe_is_idempotent(spark):

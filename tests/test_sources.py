@@ -11,6 +11,8 @@ from linewright.sources import read_delimited, read_lines, write_delimited, writ
 
 LAYOUT = {"name": (0, "string"), "count": (1, "int"), "score": (2, "double"), "note": (4, "string")}
 
+# Every line below is made up for these tests, malformed ones on purpose.
+
 
 def test_delimited_round_trip(spark, scratch_dir):
     rows = [("a", 1, 2.5, "x"), ("b", None, None, None), ("", -7, 4.0, "tail"), ("é😀", 2147483647, float("nan"), "")]

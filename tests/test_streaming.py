@@ -15,6 +15,8 @@ FLOW_SCHEMA = "line_id bigint, received_at timestamp, line string"
 HOTEL_SCHEMA = "line_id bigint, file string, line_no int, received_at timestamp, line string"
 TEXT_SCHEMA = "line_id bigint, source string, line_no int, line string"
 
+# Every line below is made up for these tests, malformed ones on purpose.
+
 
 def arrive(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)

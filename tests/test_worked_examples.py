@@ -12,6 +12,8 @@ from linewright.plans import batch, hotels, pairs, traffic, words
 
 T0 = dt.datetime(2026, 10, 1, 8, 0, 0)
 
+# Every line below is made up for these tests, malformed ones on purpose.
+
 
 def hotel_df(spark, lines):
     rows = [(1000 + i, "exports/a.csv", i + 1, T0, line) for i, line in enumerate(lines)]
