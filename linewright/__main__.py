@@ -1,6 +1,6 @@
 """Run one job over a data folder and write its result.
 
-    spark-submit --py-files linewright.zip -m linewright city_stats /data/raw /out/city_stats
+    spark-submit --py-files linewright.zip linewright/__main__.py city_stats /data/raw /out/city_stats
     python -m linewright word_count /data/raw /out/words --format parquet
 
 The data folder holds the raw tables (``flow_lines.parquet``, ``hotel_lines.parquet``,
