@@ -12,10 +12,10 @@ from linewright.streaming.jobs import (
     stored_word_count,
     word_count_stream,
 )
-from linewright.streaming.stored import SnapshotTable, upsert_into
+from linewright.streaming.stored import KeyedTable, upsert_into
 
 __all__ = [
-    "SnapshotTable",
+    "KeyedTable",
     "city_stats_incremental",
     "flow_totals_stream",
     "hotel_dedupe_stream",

@@ -2,8 +2,8 @@
 
 Each job reads arriving Parquet files of one raw table (same columns as the
 batch table) with a file stream, aggregates them with a streaming ``groupBy``
-whose running totals live in Spark's checkpointed state store, and upserts
-the updated keys into a :class:`~linewright.streaming.stored.SnapshotTable`.
+whose running totals live in Spark's checkpointed state store, and stores
+the updated keys of every batch in a :class:`~linewright.streaming.stored.KeyedTable`.
 There is no watermark: late and re-sent lines always count.  Because the
 aggregation rules are the batch jobs' own functions, the stored table after
 the whole stream equals the batch result, whatever the batch boundaries, and a
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from linewright.operators import length_bucket, tokenize
 from linewright.plans import hotels, traffic, words
-from linewright.streaming.stored import SnapshotTable, upsert_into
+from linewright.streaming.stored import KeyedTable, upsert_into
 
 
 def line_stream(
@@ -38,8 +38,7 @@ def line_stream(
 
 def start_upsert(
     aggregated: DataFrame,
-    keys: list[str],
-    table: SnapshotTable,
+    table: KeyedTable,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -55,7 +54,7 @@ def start_upsert(
     """
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(upsert_into(table, keys))
+        .foreachBatch(upsert_into(table))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
@@ -91,16 +90,16 @@ def flow_totals_stream(
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
     state_partitions: int | None = None,
-) -> SnapshotTable:
+) -> KeyedTable:
     """Upsert per-phone traffic totals from arriving log files; set malformed lines aside.
 
     Malformed lines are appended to ``<table_root>/rejects`` by a file sink,
     which keeps its own exactly-once log.
     """
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
-    table = SnapshotTable(spark, f"{table_root}/totals")
+    table = KeyedTable(spark, f"{table_root}/totals", ["phone"])
     totals = traffic.totals_by_phone(traffic.phone_counters(lines))
-    q_totals = start_upsert(totals, ["phone"], table, f"{checkpoint_root}/totals", state_partitions=state_partitions)
+    q_totals = start_upsert(totals, table, f"{checkpoint_root}/totals", state_partitions=state_partitions)
     q_rejects = (
         traffic.flow_rejects(lines)
         .writeStream.format("parquet")
@@ -113,7 +112,7 @@ def flow_totals_stream(
     return table
 
 
-def stored_flow_totals(table: SnapshotTable) -> DataFrame:
+def stored_flow_totals(table: KeyedTable) -> DataFrame:
     """The current per-phone totals of a :func:`flow_totals_stream` table."""
     return table.read().select("phone", *traffic.COUNTERS)
 
@@ -129,16 +128,16 @@ def hotel_dedupe_stream(
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
     state_partitions: int | None = None,
-) -> SnapshotTable:
+) -> KeyedTable:
     """Keep one row per distinct hotel line with its copies and smallest line_id."""
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
-    table = SnapshotTable(spark, table_root)
+    table = KeyedTable(spark, table_root, ["line"])
     dedupe = hotels.hotel_dedupe_lines(lines)
-    _finish(start_upsert(dedupe, ["line"], table, checkpoint_root, state_partitions=state_partitions))
+    _finish(start_upsert(dedupe, table, checkpoint_root, state_partitions=state_partitions))
     return table
 
 
-def stored_hotel_dedupe(table: SnapshotTable) -> DataFrame:
+def stored_hotel_dedupe(table: KeyedTable) -> DataFrame:
     return table.read().select("line", "copies", "first_line_id")
 
 
@@ -150,7 +149,7 @@ def city_stats_incremental(
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
     state_partitions: int | None = None,
-) -> SnapshotTable:
+) -> KeyedTable:
     """Merge arriving hotel export files into the stored per-city totals.
 
     The stored table keeps additive totals per city; late files simply add to
@@ -158,12 +157,12 @@ def city_stats_incremental(
     """
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
     sums = hotels.city_sums(hotels.city_values(hotels.records(lines)))
-    table = SnapshotTable(spark, table_root)
-    _finish(start_upsert(sums, ["city"], table, checkpoint_root, state_partitions=state_partitions))
+    table = KeyedTable(spark, table_root, ["city"])
+    _finish(start_upsert(sums, table, checkpoint_root, state_partitions=state_partitions))
     return table
 
 
-def stored_city_stats(table: SnapshotTable) -> DataFrame:
+def stored_city_stats(table: KeyedTable) -> DataFrame:
     """seq, city, total_bookings, avg_grade, total_reviews from the stored per-city totals."""
     return hotels.number_cities(hotels.city_from_sums(table.read()))
 
@@ -179,16 +178,16 @@ def word_count_stream(
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
     state_partitions: int | None = None,
-) -> SnapshotTable:
+) -> KeyedTable:
     """Upsert token counts from arriving text line files."""
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
     counts = tokenize(lines, "line").groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    table = SnapshotTable(spark, table_root)
-    _finish(start_upsert(counts, ["word"], table, checkpoint_root, state_partitions=state_partitions))
+    table = KeyedTable(spark, table_root, ["word"])
+    _finish(start_upsert(counts, table, checkpoint_root, state_partitions=state_partitions))
     return table
 
 
-def stored_word_count(table: SnapshotTable) -> DataFrame:
+def stored_word_count(table: KeyedTable) -> DataFrame:
     """word, n, bucket from the stored token counts."""
     counts = table.read()
     return counts.select("word", "n", length_bucket("word", words.BUCKET_THRESHOLD).alias("bucket"))

@@ -1,12 +1,18 @@
 """A keyed table kept current by a stream, without a table format library.
 
-Each micro-batch writes the whole merged table as a new snapshot folder and
-then a small commit marker naming it.  Readers follow the marker with the
-highest batch number, so a snapshot is visible only once it is complete.  When
-Spark replays a batch after a failure, the replay merges into the snapshot of
-the previous batch again and commits its own new folder, so replays neither
-lose nor double-count rows.  Nothing is overwritten or deleted; earlier
-snapshots stay readable for audit.
+Each micro-batch of an ``update``-mode streaming aggregate holds the full
+current value of every key it touched.  The batch is written as a *delta*
+folder tagged with its batch number, and then a small commit marker naming
+it, so a folder is visible only once it is complete.  Reading takes, for every
+key, the row of the newest batch.  Every ``compact_every`` batches the deltas
+are folded into a *base* folder, so readers never scan more than that many
+deltas.  A batch therefore costs work in proportion to the batch, not to the
+table.
+
+When Spark replays a batch after a failure, the replay writes a second folder
+for the same batch number with the same rows; readers use one folder per
+batch number, so replays neither lose nor double-count anything.  Nothing is
+overwritten or deleted; older folders stay readable for audit.
 """
 
 from __future__ import annotations
@@ -19,73 +25,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_MARKER_SCHEMA = StructType([StructField("version", LongType(), False), StructField("path", StringType(), False)])
+_MARKER_SCHEMA = StructType(
+    [
+        StructField("version", LongType(), False),
+        StructField("kind", StringType(), False),
+        StructField("path", StringType(), False),
+    ]
+)
+_VERSION = "_version"
 
 
-class SnapshotTable:
-    """A table stored under ``root`` as snapshot folders plus commit markers."""
+class KeyedTable:
+    """A table of one row per key, stored under ``root`` as base and delta folders plus commit markers."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        # (version, folder) of the last snapshot this object committed; markers are
-        # immutable, so it stands in for a marker scan when the next batch follows it.
-        self._last: tuple[int, str] | None = None
+        self.keys = list(keys)
+        self.compact_every = compact_every
 
     @property
     def _commits(self) -> str:
         return f"{self.root}/commits"
 
-    def _markers(self) -> DataFrame | None:
+    def _markers(self) -> list[tuple[int, str, str]]:
+        """(version, kind, path) of every committed folder, one folder per (version, kind)."""
         try:
-            return self.spark.read.schema(_MARKER_SCHEMA).json(f"{self._commits}/*")
+            markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self._commits}/*")
         except AnalysisException:
-            return None
+            return []
+        chosen = markers.groupBy("version", "kind").agg(F.max("path").alias("path"))
+        # One small row per committed batch: bounded by the number of batches since the table began.
+        return [(r.version, r.kind, r.path) for r in chosen.collect()]
+
+    def _publish(self, version: int, kind: str, path: str, tag: str) -> None:
+        marker = self.spark.createDataFrame([(version, kind, path)], _MARKER_SCHEMA)
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/{kind}-{tag}")
 
-    def latest_path(self, before: int | None = None) -> str | None:
-        """Folder of the newest committed snapshot, optionally only among versions below ``before``."""
-        if self._last is not None and before is not None and self._last[0] == before - 1:
-            return self._last[1]
-        markers = self._markers()
-        if markers is None:
+    def commit(self, rows: DataFrame, version: int) -> str:
+        """Store the rows of batch ``version`` (full current values of the keys they hold)."""
+        tag = f"{version:012d}-{uuid.uuid4().hex}"
+        path = f"{self.root}/deltas/{tag}"
+        rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.mode("errorifexists").parquet(path)
+        self._publish(version, "delta", path, tag)
+        if self.compact_every and (version + 1) % self.compact_every == 0:
+            self.compact(version)
+        return path
+
+    def compact(self, version: int) -> str | None:
+        """Fold everything committed up to ``version`` into a new base folder."""
+        current = self._merged(up_to=version)
+        if current is None:
             return None
-        if before is not None:
-            markers = markers.filter(F.col("version") < before)
-        row = markers.orderBy(F.col("version").desc(), F.col("path").desc()).select("path").first()
-        return None if row is None else row["path"]
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed snapshot, or None while nothing is committed."""
-        path = self.latest_path(before)
-        return None if path is None else self.spark.read.parquet(path)
-
-    def commit(self, df: DataFrame, version: int) -> str:
-        """Write ``df`` as the snapshot of ``version`` and publish it; returns its folder."""
         tag = f"{version:012d}-{uuid.uuid4().hex}"
-        path = f"{self.root}/snapshots/{tag}"
-        df.write.mode("errorifexists").parquet(path)
-        marker = self.spark.createDataFrame([(version, path)], _MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/{tag}")
-        self._last = (version, path)
+        path = f"{self.root}/bases/{tag}"
+        current.withColumn(_VERSION, F.lit(version).cast("bigint")).write.mode("errorifexists").parquet(path)
+        self._publish(version, "base", path, tag)
         return path
 
+    def _merged(self, up_to: int | None = None) -> DataFrame | None:
+        markers = [m for m in self._markers() if up_to is None or m[0] <= up_to]
+        bases = [m for m in markers if m[1] == "base"]
+        base = max(bases) if bases else None
+        deltas = [m for m in markers if m[1] == "delta" and (base is None or m[0] > base[0])]
+        paths = ([base[2]] if base else []) + [m[2] for m in deltas]
+        if not paths:
+            return None
+        stored = self.spark.read.parquet(*paths)
+        if not deltas:
+            return stored.drop(_VERSION)
+        values = [c for c in stored.columns if c not in self.keys and c != _VERSION]
+        newest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(_VERSION)).alias("_row"))
+        return newest.select(*self.keys, "_row.*")
+
+    def read(self) -> DataFrame | None:
+        """The current table (one row per key), or None while nothing is committed."""
+        return self._merged()
 
-def upsert_into(table: SnapshotTable, keys: Sequence[str]):
-    """A ``foreachBatch`` function replacing the rows of ``table`` whose keys appear in the batch.
 
-    The batch holds the current full value of every key it touches (an
-    ``update``-mode streaming aggregate), so replacing rows is enough; rows of
-    untouched keys are carried over from the previous snapshot.
-    """
-    key_list = list(keys)
+def upsert_into(table: KeyedTable):
+    """A ``foreachBatch`` function storing each batch's updated keys in ``table``."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(before=batch_id)
-        if previous is None:
-            merged = batch
-        else:
-            kept = previous.join(batch.select(*key_list), key_list, "left_anti")
-            merged = kept.unionByName(batch)
-        table.commit(merged, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch, batch_id)
 
-    return merge
+    return store

@@ -7,7 +7,7 @@ import os
 
 from linewright import streaming
 from linewright.plans import hotels, traffic, words
-from linewright.streaming import SnapshotTable, upsert_into
+from linewright.streaming import KeyedTable, upsert_into
 from tests.conftest import assert_same_rows
 
 T0 = dt.datetime(2026, 10, 1, 8, 0, 0)
@@ -90,13 +90,22 @@ def test_word_and_dedupe_streams_match_batch(spark, scratch_dir):
 
 
 def test_replayed_batch_is_not_double_counted(spark, scratch_dir):
-    table = SnapshotTable(spark, os.path.join(scratch_dir, "t"))
-    merge = upsert_into(table, ["k"])
+    table = KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"], compact_every=0)
+    store = upsert_into(table)
     b0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
     b1 = spark.createDataFrame([("a", 5), ("c", 1)], "k string, n bigint")
-    merge(b0, 0)
-    merge(b1, 1)
-    merge(b1, 1)
+    store(b0, 0)
+    store(b1, 1)
+    store(b1, 1)
     assert sorted(map(tuple, table.read().collect())) == [("a", 5), ("b", 2), ("c", 1)]
-    merge(b0, 0)
-    assert sorted(map(tuple, table.read(before=1).collect())) == [("a", 1), ("b", 2)]
+
+
+def test_compaction_keeps_the_newest_value_per_key(spark, scratch_dir):
+    table = KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 4)], [("b", 5)], [("a", 6)]]
+    for version, rows in enumerate(batches):
+        table.commit(spark.createDataFrame(rows, "k string, n bigint"), version)
+        if version == 1:
+            assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 2)]
+    assert sorted(map(tuple, table.read().collect())) == [("a", 6), ("b", 5), ("c", 4)]
+    assert len(os.listdir(os.path.join(scratch_dir, "t", "bases"))) == 2
