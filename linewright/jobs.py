@@ -184,15 +184,29 @@ def hotel_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels.hotel_fill_missing(hotel_lines(spark, data_dir))
 
 
+def _run_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """``out_dir``, or a new folder under the session's shared checkpoint folder."""
+    return out_dir or f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def hotel_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every hotel job over the whole table, written under ``out_dir``; returns the manifest.
-
-    Without ``out_dir`` the run writes to a new folder under the session's
-    shared checkpoint folder.
-    """
-    if out_dir is None:
-        out_dir = f"{require_checkpoint_dir(spark).rstrip('/')}/hotel-batch-{uuid.uuid4().hex}"
-    return batch.run_hotel_batch(hotel_lines(spark, data_dir), out_dir)
+    """Every hotel job over the whole table, written under ``out_dir``; returns the manifest."""
+    return batch.run_hotel_batch(hotel_lines(spark, data_dir), _run_folder(spark, out_dir, "hotel-batch"))
+
+
+def traffic_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Traffic records, quarantined lines, totals lines and top phones; returns the manifest."""
+    return batch.run_traffic_batch(flow_lines(spark, data_dir), _run_folder(spark, out_dir, "traffic-batch"))
+
+
+def word_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routed word counts, top words and bucket sizes; returns the manifest."""
+    return batch.run_word_batch(text_lines(spark, data_dir), _run_folder(spark, out_dir, "word-batch"))
+
+
+def pair_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sorted pair lines and quarantined lines; returns the manifest."""
+    return batch.run_pair_batch(pair_lines(spark, data_dir), _run_folder(spark, out_dir, "pair-batch"))
 
 
 def clean_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""One scheduled run of every hotel job over an arrival window of export lines.
+"""Scheduled runs that write every output of one area: hotels, traffic, words or pairs.
 
-The run filters ``hotel_lines`` to the files received in ``[start, end)`` and
-writes, under ``out_dir``, one folder per job output (text lines in the jobs'
-formats) and one folder per report (a one-row JSON record).  Every output
-folder must not exist yet, so a run never replaces an earlier run's results.
-The run returns a manifest: one row per output (output, kind, path, rows).
+A run writes, under ``out_dir``, one folder per output: text lines in the
+jobs' formats, Parquet tables (typed records and quarantined lines), and
+reports (JSON records).  Every output folder must not exist yet, so a run
+never replaces an earlier run's results.  Independent outputs are written by
+concurrent Spark jobs.  A run returns a lazy manifest with one row per output
+(output, kind, path, rows).  The hotel run can be limited to the export files
+received in ``[start, end)``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewright.plans import hotels
+from linewright.plans import hotels, pairs, traffic, words
 
 
 def arrival_window(hotel_lines: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
@@ -29,6 +31,36 @@ def arrival_window(hotel_lines: DataFrame, start: dt.datetime | None, end: dt.da
     return rows
 
 
+def _run_outputs(spark, base: str, outputs, parallel_jobs: int) -> DataFrame:
+    """Write every (name, kind, write) output under ``base`` and return the manifest."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for done in [pool.submit(write, f"{base}/{name}") for name, _, write in outputs]:
+            done.result()
+    counts = []
+    for name, kind, _ in outputs:
+        path = f"{base}/{name}"
+        # Reports are JSON lines, one per row, so they are counted as text lines like the line outputs.
+        written = spark.read.parquet(path) if kind == "table" else spark.read.text(path)
+        counts.append(
+            written.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("output"), F.lit(kind).alias("kind"), F.lit(path).alias("path"), "rows"
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _lines(write, rows: DataFrame):
+    return lambda path: write(rows, path)
+
+
+def _report(rows: DataFrame):
+    return lambda path: rows.coalesce(1).write.mode("errorifexists").json(path)
+
+
+def _table(rows: DataFrame):
+    return lambda path: rows.write.mode("errorifexists").parquet(path)
+
+
 def run_hotel_batch(
     hotel_lines: DataFrame,
     out_dir: str,
@@ -36,50 +68,55 @@ def run_hotel_batch(
     end: dt.datetime | None = None,
     parallel_jobs: int = 4,
 ) -> DataFrame:
-    """Run every hotel job over one arrival window, writing each output and report under ``out_dir``.
-
-    The outputs are independent, so up to ``parallel_jobs`` of them are written
-    at once; Spark schedules the concurrent jobs side by side.  The returned
-    manifest is lazy and counts the rows of the written folders when it runs.
-    """
-    spark = hotel_lines.sparkSession
+    """Run every hotel job over one arrival window, writing each output and report under ``out_dir``."""
     lines = arrival_window(hotel_lines, start, end)
-    base = out_dir.rstrip("/")
-
-    def lines_output(write, rows: DataFrame):
-        return lambda path: write(rows, path)
-
-    def report(rows: DataFrame):
-        return lambda path: rows.coalesce(1).write.mode("errorifexists").json(path)
-
     outputs = [
-        ("drop_sparse", "lines", lines_output(hotels.write_sorted_lines, hotels.hotel_drop_sparse(lines))),
-        ("sparse_audit", "report", report(hotels.hotel_sparse_audit(lines))),
-        ("require_fields", "lines", lines_output(hotels.write_sorted_lines, hotels.hotel_require_fields(lines))),
-        ("required_audit", "report", report(hotels.hotel_required_audit(lines))),
-        ("validate", "lines", lines_output(hotels.write_sorted_lines, hotels.hotel_validate(lines))),
-        ("validation_audit", "report", report(hotels.hotel_validation_audit(lines))),
-        ("clean_chain", "lines", lines_output(hotels.write_sorted_lines, hotels.hotel_clean_chain(lines))),
-        ("clean_chain_audit", "report", report(hotels.hotel_clean_chain_audit(lines))),
+        ("drop_sparse", "lines", _lines(hotels.write_sorted_lines, hotels.hotel_drop_sparse(lines))),
+        ("sparse_audit", "report", _report(hotels.hotel_sparse_audit(lines))),
+        ("require_fields", "lines", _lines(hotels.write_sorted_lines, hotels.hotel_require_fields(lines))),
+        ("required_audit", "report", _report(hotels.hotel_required_audit(lines))),
+        ("validate", "lines", _lines(hotels.write_sorted_lines, hotels.hotel_validate(lines))),
+        ("validation_audit", "report", _report(hotels.hotel_validation_audit(lines))),
+        ("clean_chain", "lines", _lines(hotels.write_sorted_lines, hotels.hotel_clean_chain(lines))),
+        ("clean_chain_audit", "report", _report(hotels.hotel_clean_chain_audit(lines))),
+        ("records", "table", _table(hotels.hotel_records(lines))),
+        ("parse_rejects", "table", _table(hotels.hotel_parse_rejects(lines))),
         ("city_stats", "lines", lambda path: hotels.write_city_stats(hotels.city_stats(lines), path)),
-        ("city_spotlight", "report", report(hotels.city_spotlight(lines))),
-        ("city_extremes", "report", report(hotels.city_extremes(lines))),
-        ("city_capacity", "lines", lines_output(hotels.write_capacity, hotels.city_capacity(lines))),
+        ("city_spotlight", "report", _report(hotels.city_spotlight(lines))),
+        ("city_extremes", "report", _report(hotels.city_extremes(lines))),
+        ("city_capacity", "lines", _lines(hotels.write_capacity, hotels.city_capacity(lines))),
         ("city_capacity_ranking", "lines", lambda path: hotels.write_capacity(hotels.city_capacity_ranking(lines), path)),
-        ("province_index", "lines", lines_output(hotels.write_province_lines, hotels.province_reject_index(lines))),
+        ("province_index", "lines", _lines(hotels.write_province_lines, hotels.province_reject_index(lines))),
         ("province_ranking", "lines", lambda path: hotels.write_province_lines(hotels.province_ranking(lines), path)),
     ]
-    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        for done in [pool.submit(write, f"{base}/{name}") for name, _, write in outputs]:
-            done.result()
+    return _run_outputs(hotel_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
 
-    counts = []
-    for name, kind, _ in outputs:
-        path = f"{base}/{name}"
-        # Reports are JSON lines, one per row, so every output is counted as text lines.
-        counts.append(
-            spark.read.text(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("output"), F.lit(kind).alias("kind"), F.lit(path).alias("path"), "rows"
-            )
-        )
-    return reduce(DataFrame.unionByName, counts)
+
+def run_traffic_batch(flow_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
+    """Typed records, quarantined lines, per-phone totals lines and the top-phones report."""
+    outputs = [
+        ("records", "table", _table(traffic.flow_records(flow_lines))),
+        ("rejects", "table", _table(traffic.flow_rejects(flow_lines))),
+        ("totals", "lines", _lines(traffic.write_flow_totals, traffic.flow_totals(flow_lines))),
+        ("top_phones", "report", _report(traffic.flow_top_phones(flow_lines))),
+    ]
+    return _run_outputs(flow_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+
+
+def run_word_batch(text_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
+    """Word counts routed to ``bucket=0`` / ``bucket=1`` folders, the top words and bucket sizes."""
+    outputs = [
+        ("word_count", "lines", _lines(words.write_word_count, words.word_count(text_lines))),
+        ("top_words", "report", _report(words.top_words(text_lines))),
+        ("bucket_summary", "report", _report(words.word_bucket_summary(text_lines))),
+    ]
+    return _run_outputs(text_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+
+
+def run_pair_batch(pair_lines: DataFrame, out_dir: str, parallel_jobs: int = 2) -> DataFrame:
+    """Sorted pair lines and the quarantined lines without a valid number."""
+    outputs = [
+        ("sorted", "lines", lambda path: pairs.write_pairs(pairs.pair_sort(pair_lines), path)),
+        ("rejects", "table", _table(pairs.pair_rejects(pair_lines))),
+    ]
+    return _run_outputs(pair_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)

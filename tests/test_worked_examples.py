@@ -319,3 +319,17 @@ def test_star_labels(hotel_lines):
         "一星": (1, 1, True),
         "": (1, 1, False),
     }
+
+
+def test_area_batch_runs(spark, scratch_dir):
+    flows = flow_df(spark, ["e\t100\tm\ti\th\tc\t1\t2\t3\t4", "short\t100", ""])
+    manifest = {r.output: r.rows for r in batch.run_traffic_batch(flows, os.path.join(scratch_dir, "t")).collect()}
+    assert manifest == {"records": 1, "rejects": 2, "totals": 1, "top_phones": 1}
+    texts = text_df(spark, ["a b", "abcdef a"])
+    manifest = {r.output: r.rows for r in batch.run_word_batch(texts, os.path.join(scratch_dir, "w")).collect()}
+    assert manifest == {"word_count": 3, "top_words": 3, "bucket_summary": 2}
+    assert read_text_folder(os.path.join(scratch_dir, "w", "word_count", "bucket=1")) == ["a\t2", "b\t1"]
+    pairs_in = pair_df(spark, ["b\t2", "a\t1", "x"])
+    manifest = {r.output: r.rows for r in batch.run_pair_batch(pairs_in, os.path.join(scratch_dir, "p")).collect()}
+    assert manifest == {"sorted": 2, "rejects": 1}
+    assert read_text_folder(os.path.join(scratch_dir, "p", "sorted")) == ["a\t1", "b\t2"]
