@@ -8,7 +8,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "linewright", **conf: str) -> SparkSession:
-    """A session with adaptive execution on, UTC time, and no web UI.
+    """A session with adaptive execution on, UTC time, RocksDB streaming state, and no web UI.
 
     On a cluster leave ``master`` to the launcher and size ``shuffle_partitions``
     so that one shuffle partition holds roughly 128-256 MB of data.
@@ -22,6 +22,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (running totals per key) kept in RocksDB on local disk, not on the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
