@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewright.functions import (
-    count_empty,
     double_text,
     empty_to_null,
     field,
@@ -49,6 +48,7 @@ from linewright.operators import (
     rank_descending,
     removal_audit,
     require_fields,
+    sparse_keep,
     spotlight,
     top_k,
     validation_audit,
@@ -112,11 +112,6 @@ def records(hotel_lines: DataFrame) -> DataFrame:
     return with_fields(hotel_lines).filter(is_record())
 
 
-def is_number_text(c: Column) -> Column:
-    """An integer field: non-empty decimal ASCII with an optional sign."""
-    return is_integer_text(c)
-
-
 def is_grade_text(c: Column) -> Column:
     """A grade field: an integer, a decimal fraction, or exactly NaN."""
     return parse_grade(c).isNotNull()
@@ -147,7 +142,7 @@ def parse_reject_rule(fields: Column | str = "fields") -> Column:
     bad = F.lit(False)
     for pos in (ROOMS, REVIEWS, BOOKINGS, REJECTED):
         text = field_text(fields, pos)
-        bad = bad | ((F.length(text) > 0) & ~is_number_text(text))
+        bad = bad | ((F.length(text) > 0) & ~is_integer_text(text))
     grade = field_text(fields, GRADE)
     return bad | ((F.length(grade) > 0) & ~is_grade_text(grade))
 
@@ -169,7 +164,7 @@ def hotel_fill_missing(hotel_lines: DataFrame) -> DataFrame:
 
 def sparse_ok(fields: Column | str = "fields") -> Column:
     """At most three empty fields; trailing empties were dropped by the split."""
-    return count_empty(fields) <= MAX_EMPTY
+    return sparse_keep(fields, MAX_EMPTY)
 
 
 def required_ok(fields: Column | str = "fields") -> Column:
