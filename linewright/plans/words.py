@@ -87,5 +87,7 @@ def approx_top_words(text_lines: DataFrame, share: float = HEAVY_SHARE) -> DataF
     """
     counts = word_count(text_lines).select("word", "n")
     total = counts.select(F.sum("n")).scalar()
-    heavy = counts.filter(F.col("n") >= F.lit(share) * total)
+    # Compared in exact decimals: a word holding exactly the share must not be lost to rounding.
+    threshold = F.lit(str(share)).cast("decimal(38,18)") * total.cast("decimal(38,0)")
+    heavy = counts.filter(F.col("n").cast("decimal(38,0)") >= threshold)
     return heavy.select("word", F.col("n").alias("n_est"))

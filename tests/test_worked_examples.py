@@ -333,3 +333,10 @@ def test_area_batch_runs(spark, scratch_dir):
     manifest = {r.output: r.rows for r in batch.run_pair_batch(pairs_in, os.path.join(scratch_dir, "p")).collect()}
     assert manifest == {"sorted": 2, "rejects": 1}
     assert read_text_folder(os.path.join(scratch_dir, "p", "sorted")) == ["a\t1", "b\t2"]
+
+
+def test_heavy_words_include_an_exact_one_percent_share(spark):
+    lines = ["w"] + ["x"] * 49 + ["y z"] * 25
+    heavy = {r.word: r.n_est for r in words.approx_top_words(text_df(spark, lines), share=0.01).collect()}
+    assert heavy == {"w": 1, "x": 49, "y": 25, "z": 25}
+    assert {r.word for r in words.approx_top_words(text_df(spark, lines), share=0.3).collect()} == {"x"}
