@@ -50,6 +50,7 @@ from linewright.operators import (
     require_fields,
     sparse_keep,
     spotlight,
+    summarize,
     top_k,
     validation_audit,
 )
@@ -340,12 +341,16 @@ def city_values(lines_with_fields: DataFrame) -> DataFrame:
 
 def city_sums(values: DataFrame) -> DataFrame:
     """Per city: the additive totals behind the statistics (what an incremental job keeps)."""
-    return values.groupBy("city").agg(
-        F.sum("bookings").cast("bigint").alias("total_bookings"),
-        F.sum("grade").alias("grade_sum"),
-        F.count(F.lit(1)).cast("bigint").alias("grade_rows"),
-        F.max("grade_nan").alias("any_nan"),
-        F.sum("reviews").cast("bigint").alias("total_reviews"),
+    return summarize(
+        values,
+        ["city"],
+        {
+            "total_bookings": F.sum("bookings").cast("bigint"),
+            "grade_sum": F.sum("grade"),
+            "grade_rows": F.count(F.lit(1)).cast("bigint"),
+            "any_nan": F.max("grade_nan"),
+            "total_reviews": F.sum("reviews").cast("bigint"),
+        },
     )
 
 
@@ -444,9 +449,10 @@ def capacity(lines_with_fields: DataFrame) -> DataFrame:
         field_text(f, CITY).alias("city"),
         parse_integer(field(f, ROOMS)).alias("rooms"),
     )
-    return values.groupBy("province", "city").agg(
-        F.count(F.lit(1)).cast("bigint").alias("hotel_count"),
-        F.sum("rooms").cast("bigint").alias("total_rooms"),
+    return summarize(
+        values,
+        ["province", "city"],
+        {"hotel_count": F.count(F.lit(1)).cast("bigint"), "total_rooms": F.sum("rooms").cast("bigint")},
     )
 
 
@@ -505,9 +511,13 @@ def province_totals(hotel_lines: DataFrame, position: int = ROOMS, missing_as_ze
     if missing_as_zero:
         measure = F.coalesce(measure, F.lit(0))
     values = records(hotel_lines).select(field_text(f, PROVINCE).alias("province"), measure.alias("measure"))
-    return values.groupBy("province").agg(
-        F.count(F.lit(1)).cast("bigint").alias("hotel_count"),
-        (F.sum("measure") / F.lit(INDEX_SCALE)).cast("double").alias("index"),
+    return summarize(
+        values,
+        ["province"],
+        {
+            "hotel_count": F.count(F.lit(1)).cast("bigint"),
+            "index": (F.sum("measure") / F.lit(INDEX_SCALE)).cast("double"),
+        },
     )
 
 

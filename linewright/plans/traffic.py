@@ -24,7 +24,7 @@ from linewright.functions import (
     join_text,
     parse_integer,
 )
-from linewright.operators import top_k
+from linewright.operators import summarize, top_k
 from linewright.sources import with_fields as split_lines
 from linewright.sources import write_delimited
 
@@ -105,7 +105,7 @@ def phone_counters(flow_lines: DataFrame) -> DataFrame:
 
 def totals_by_phone(counters: DataFrame) -> DataFrame:
     """Per phone: 64-bit sums of each counter; NULL when a phone has no integer for it."""
-    return counters.groupBy("phone").agg(*[F.sum(name).cast("bigint").alias(name) for name in COUNTERS])
+    return summarize(counters, ["phone"], {name: F.sum(name).cast("bigint") for name in COUNTERS})
 
 
 def flow_totals(flow_lines: DataFrame) -> DataFrame:
