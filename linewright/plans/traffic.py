@@ -57,7 +57,8 @@ def is_parseable(fields: Column | str = "fields") -> Column:
     )
     for pos in COUNTERS.values():
         ok = ok & parse_integer(field(fields, pos)).isNotNull()
-    return ok
+    # Anything undecidable (a NULL line) is a reject, so records and rejects cover every line.
+    return F.coalesce(ok, F.lit(False))
 
 
 def _epoch_millis(text: Column) -> Column:
