@@ -1,6 +1,15 @@
 """Sources and sinks: raw line tables, text lines, delimited records and routed outputs."""
 
-from linewright.sources.lines import read_delimited, read_lines, typed_field, with_fields, write_delimited, write_lines, write_routed
+from linewright.sources.lines import (
+    read_delimited,
+    read_line_files,
+    read_lines,
+    typed_field,
+    with_fields,
+    write_delimited,
+    write_lines,
+    write_routed,
+)
 from linewright.sources.tables import (
     documents,
     flow_lines,
@@ -17,6 +26,7 @@ __all__ = [
     "hotel_lines",
     "pair_lines",
     "read_delimited",
+    "read_line_files",
     "read_lines",
     "read_table",
     "table_path",

@@ -20,6 +20,25 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths if isinstance(paths, str) else list(paths)).withColumnRenamed("value", "line")
 
 
+def read_line_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Raw text files as a line table: line_id, file, line_no, received_at, line.
+
+    ``file`` and ``received_at`` (the file's modification time) come from the
+    file source's metadata column; ``line_id`` is unique but not consecutive.
+    ``line_no`` is NULL: numbering the lines of a file would pass the whole
+    file through one task.  The result feeds the same jobs as the Parquet
+    line tables (columns a job does not use may be dropped).
+    """
+    raw = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def with_fields(lines: DataFrame, sep: str, line: str = "line", name: str = "fields") -> DataFrame:
     """Add ``name``: each line split on ``sep`` once (trailing empty pieces dropped).
 

@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linewright.sources import read_delimited, read_lines, write_delimited, write_lines
+from linewright.plans import hotels
+from linewright.sources import read_delimited, read_line_files, read_lines, write_delimited, write_lines
 
 LAYOUT = {"name": (0, "string"), "count": (1, "int"), "score": (2, "double"), "note": (4, "string")}
 
@@ -51,3 +52,19 @@ def test_writers_refuse_existing_folder(spark, scratch_dir):
     write_lines(df, path)
     with pytest.raises(Exception):
         write_lines(df, path)
+
+
+def test_raw_text_files_feed_the_jobs(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("id,x,x,province,city,x,x,star,x,rooms,x,grade,reviews,x,bookings\n")
+        fh.write("a,x,x,p,北京市,x,x,五星,x,10,x,4.5,2,x,7\n\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("b,x,x,p,北京市,x,x,五星,x,5,x,3.5,1,x,3\n")
+    lines = read_line_files(spark, folder)
+    rows = lines.collect()
+    assert len(rows) == 4 and len({r.line_id for r in rows}) == 4
+    assert {os.path.basename(r.file) for r in rows} == {"a.csv", "b.csv"} and all(r.received_at for r in rows)
+    stats = hotels.city_stats(lines).first()
+    assert (stats.city, stats.total_bookings, stats.avg_grade, stats.total_reviews) == ("北京市", 10, 4.0, 3)
