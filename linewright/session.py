@@ -22,6 +22,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpoint files this run wrote are removed once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming state (running totals per key) kept in RocksDB on local disk, not on the JVM heap.
         .config(
             "spark.sql.streaming.stateStore.providerClass",
