@@ -6,13 +6,17 @@
 The data folder holds the raw tables (``flow_lines.parquet``, ``hotel_lines.parquet``,
 ...).  The output folder must not exist.  ``--format parquet`` (the default)
 writes the result table; ``--format text`` writes its ``text`` column, one line
-per row, in ``pos`` order when the result has one.  Jobs that keep numbered rows
-need ``spark.checkpoint.dir`` set to a shared folder.
+per row, in ``pos`` order when the result has one.  The batch runs
+(``hotel_batch_run``, ``traffic_batch_run``, ...) write all their outputs into
+the output folder and print the manifest; ``--start`` / ``--end`` (ISO times)
+limit the hotel run to one arrival window.  Jobs that keep numbered rows need
+``spark.checkpoint.dir`` set to a shared folder.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -37,10 +41,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--format", choices=("parquet", "text"), default="parquet")
+    parser.add_argument("--start", type=dt.datetime.fromisoformat, help="first arrival time (hotel batch run)")
+    parser.add_argument("--end", type=dt.datetime.fromisoformat, help="arrival time bound, exclusive (hotel batch run)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"linewright-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.data_dir)
+    job = known[args.job]
+    params = inspect.signature(job).parameters
+    if "out_dir" in params:
+        window = {k: v for k, v in (("start", args.start), ("end", args.end)) if k in params and v is not None}
+        job(spark, args.data_dir, out_dir=args.out_dir, **window).show(100, truncate=False)
+        return 0
+    result = job(spark, args.data_dir)
     if args.format == "text":
         if "text" not in result.columns:
             parser.error(f"{args.job} has no text column; use --format parquet")

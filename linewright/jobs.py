@@ -10,6 +10,7 @@ source with the same columns.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,9 +190,16 @@ def _run_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def hotel_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every hotel job over the whole table, written under ``out_dir``; returns the manifest."""
-    return batch.run_hotel_batch(hotel_lines(spark, data_dir), _run_folder(spark, out_dir, "hotel-batch"))
+def hotel_batch_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
+) -> DataFrame:
+    """Every hotel job over the files received in ``[start, end)`` (default: all), written under ``out_dir``."""
+    folder = _run_folder(spark, out_dir, "hotel-batch")
+    return batch.run_hotel_batch(hotel_lines(spark, data_dir), folder, start, end)
 
 
 def traffic_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,3 +27,13 @@ def test_runs_a_job_as_parquet_and_text(spark, scratch_dir):
     assert spark.read.text(text_out).count() == written.count()
     with pytest.raises(Exception):
         main(["city_stats", data_dir, out])
+
+
+def test_batch_run_writes_into_the_output_folder(spark, scratch_dir):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    out = os.path.join(scratch_dir, "run")
+    assert main(["pair_batch_run", data_dir, out]) == 0
+    assert sorted(os.listdir(out)) == ["rejects", "sorted"]
+    window = os.path.join(scratch_dir, "window")
+    assert main(["hotel_batch_run", data_dir, window, "--start", "2030-01-01T00:00:00"]) == 0
+    assert spark.read.text(os.path.join(window, "drop_sparse")).count() == 0
