@@ -85,7 +85,7 @@ def run_hotel_batch(
         ("city_spotlight", "report", _report(hotels.city_spotlight(lines))),
         ("city_extremes", "report", _report(hotels.city_extremes(lines))),
         ("city_capacity", "lines", _lines(hotels.write_capacity, hotels.city_capacity(lines))),
-        ("city_capacity_ranking", "lines", lambda path: hotels.write_capacity(hotels.city_capacity_ranking(lines), path)),
+        ("city_capacity_ranking", "lines", lambda p: hotels.write_capacity(hotels.city_capacity_ranking(lines), p)),
         ("province_index", "lines", _lines(hotels.write_province_lines, hotels.province_reject_index(lines))),
         ("province_ranking", "lines", lambda path: hotels.write_province_lines(hotels.province_ranking(lines), path)),
     ]

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "linewright", **conf: str) -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "linewright", **conf: str
+) -> SparkSession:
     """A session with adaptive execution on, UTC time, RocksDB streaming state, and no web UI.
 
     On a cluster leave ``master`` to the launcher and size ``shuffle_partitions``
-    so that one shuffle partition holds roughly 128-256 MB of data.
+    so that one shuffle partition holds roughly 128-256 MB of data; adaptive
+    execution merges smaller ones.  Extra settings are passed as keyword
+    arguments with ``__`` for ``.`` (``spark__checkpoint__dir="hdfs:///shared"``).
     """
     builder = (
         SparkSession.builder.master(master)

@@ -5,8 +5,10 @@ from linewright.streaming.jobs import (
     flow_totals_stream,
     hotel_dedupe_stream,
     line_stream,
+    rejects_path,
     start_upsert,
     stored_city_stats,
+    stored_flow_rejects,
     stored_flow_totals,
     stored_hotel_dedupe,
     stored_word_count,
@@ -20,8 +22,10 @@ __all__ = [
     "flow_totals_stream",
     "hotel_dedupe_stream",
     "line_stream",
+    "rejects_path",
     "start_upsert",
     "stored_city_stats",
+    "stored_flow_rejects",
     "stored_flow_totals",
     "stored_hotel_dedupe",
     "stored_word_count",

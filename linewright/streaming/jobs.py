@@ -4,7 +4,11 @@ Each job reads arriving Parquet files of one raw table (same columns as the
 batch table) with a file stream, aggregates them with a streaming ``groupBy``
 whose running totals live in Spark's checkpointed state store, and stores
 the updated keys of every batch in a :class:`~linewright.streaming.stored.KeyedTable`.
-There is no watermark: late and re-sent lines always count.  Because the
+There is no watermark: late and re-sent lines always count.  By default a
+job processes the files that have arrived and returns when they are stored
+(``availableNow``); with ``processing_time`` (e.g. ``"5 minutes"``) it keeps
+running on that trigger and returns at once, and the table can be read while
+it runs (``spark.streams`` lists and stops the queries).  Because the
 aggregation rules are the batch jobs' own functions, the stored table after
 the whole stream equals the batch result, whatever the batch boundaries, and a
 stopped job restarts from its checkpoint without losing or repeating lines.
@@ -57,7 +61,10 @@ def start_upsert(
         .foreachBatch(upsert_into(table))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "1 minute")
     return _start(writer, aggregated.sparkSession, state_partitions)
 
 
@@ -74,9 +81,28 @@ def _start(writer, spark: SparkSession, state_partitions: int | None) -> Streami
         spark.conf.set(key, before)
 
 
-def _finish(*queries: StreamingQuery) -> None:
-    for q in queries:
-        q.awaitTermination()
+def _start_table(
+    aggregated: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    state_partitions: int | None,
+    processing_time: str | None,
+) -> StreamingQuery:
+    return start_upsert(
+        aggregated,
+        table,
+        checkpoint,
+        available_now=processing_time is None,
+        processing_time=processing_time,
+        state_partitions=state_partitions,
+    )
+
+
+def _finish(processing_time: str | None, *queries: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` run to drain; a continuous run keeps going in the background."""
+    if processing_time is None:
+        for q in queries:
+            q.awaitTermination()
 
 
 # Traffic totals
@@ -90,6 +116,7 @@ def flow_totals_stream(
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
     state_partitions: int | None = None,
+    processing_time: str | None = None,
 ) -> KeyedTable:
     """Upsert per-phone traffic totals from arriving log files; set malformed lines aside.
 
@@ -99,19 +126,38 @@ def flow_totals_stream(
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
     table = KeyedTable(spark, f"{table_root}/totals", ["phone"])
     totals = traffic.totals_by_phone(traffic.phone_counters(lines))
-    q_totals = start_upsert(totals, table, f"{checkpoint_root}/totals", state_partitions=state_partitions)
-    q_rejects = (
+    q_totals = start_upsert(
+        totals,
+        table,
+        f"{checkpoint_root}/totals",
+        available_now=processing_time is None,
+        processing_time=processing_time,
+        state_partitions=state_partitions,
+    )
+    rejects = (
         traffic.flow_rejects(lines)
         .writeStream.format("parquet")
-        .option("path", f"{table_root}/rejects")
+        .option("path", rejects_path(table_root))
         .option("checkpointLocation", f"{checkpoint_root}/rejects")
-        .trigger(availableNow=True)
-        .start()
     )
-    _finish(q_totals, q_rejects)
+    if processing_time is None:
+        rejects = rejects.trigger(availableNow=True)
+    else:
+        rejects = rejects.trigger(processingTime=processing_time)
+    _finish(processing_time, q_totals, rejects.start())
     return table
 
 
+def rejects_path(table_root: str) -> str:
+    """Folder of the traffic lines a :func:`flow_totals_stream` set aside."""
+    return f"{table_root.rstrip('/')}/rejects"
+
+
+def stored_flow_rejects(spark: SparkSession, table_root: str) -> DataFrame:
+    """line_id, line of every traffic line the stream could not parse."""
+    return spark.read.parquet(rejects_path(table_root))
+
+
 def stored_flow_totals(table: KeyedTable) -> DataFrame:
     """The current per-phone totals of a :func:`flow_totals_stream` table."""
     return table.read().select("phone", *traffic.COUNTERS)
@@ -128,12 +174,13 @@ def hotel_dedupe_stream(
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
     state_partitions: int | None = None,
+    processing_time: str | None = None,
 ) -> KeyedTable:
     """Keep one row per distinct hotel line with its copies and smallest line_id."""
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
     table = KeyedTable(spark, table_root, ["line"])
     dedupe = hotels.hotel_dedupe_lines(lines)
-    _finish(start_upsert(dedupe, table, checkpoint_root, state_partitions=state_partitions))
+    _finish(processing_time, _start_table(dedupe, table, checkpoint_root, state_partitions, processing_time))
     return table
 
 
@@ -149,6 +196,7 @@ def city_stats_incremental(
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
     state_partitions: int | None = None,
+    processing_time: str | None = None,
 ) -> KeyedTable:
     """Merge arriving hotel export files into the stored per-city totals.
 
@@ -158,7 +206,7 @@ def city_stats_incremental(
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
     sums = hotels.city_sums(hotels.city_values(hotels.records(lines)))
     table = KeyedTable(spark, table_root, ["city"])
-    _finish(start_upsert(sums, table, checkpoint_root, state_partitions=state_partitions))
+    _finish(processing_time, _start_table(sums, table, checkpoint_root, state_partitions, processing_time))
     return table
 
 
@@ -178,12 +226,14 @@ def word_count_stream(
     max_files_per_trigger: int = 1,
     schema: StructType | None = None,
     state_partitions: int | None = None,
+    processing_time: str | None = None,
 ) -> KeyedTable:
     """Upsert token counts from arriving text line files."""
     lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
-    counts = tokenize(lines, "line").groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    tokens = tokenize(lines, "line")
+    counts = tokens.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     table = KeyedTable(spark, table_root, ["word"])
-    _finish(start_upsert(counts, table, checkpoint_root, state_partitions=state_partitions))
+    _finish(processing_time, _start_table(counts, table, checkpoint_root, state_partitions, processing_time))
     return table
 
 

@@ -41,7 +41,7 @@ def test_flow_totals_stream_survives_restart(spark, scratch_dir):
     got = streaming.stored_flow_totals(table)
     everything = spark.createDataFrame(first + second + third, FLOW_SCHEMA)
     assert_same_rows(got.collect(), traffic.flow_totals(everything).collect(), "flow totals")
-    rejects = spark.read.parquet(os.path.join(table_root, "rejects"))
+    rejects = streaming.stored_flow_rejects(spark, table_root)
     assert_same_rows(rejects.collect(), traffic.flow_rejects(everything).collect(), "rejects")
     # A third run with nothing new changes nothing.
     table = streaming.flow_totals_stream(spark, incoming, table_root, ckpt)
@@ -109,3 +109,25 @@ def test_compaction_keeps_the_newest_value_per_key(spark, scratch_dir):
             assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 2)]
     assert sorted(map(tuple, table.read().collect())) == [("a", 6), ("b", 5), ("c", 4)]
     assert len(os.listdir(os.path.join(scratch_dir, "t", "bases"))) == 2
+
+
+def test_continuous_run_keeps_the_table_current(spark, scratch_dir):
+    incoming = os.path.join(scratch_dir, "incoming")
+    lines = ["a b", "b"]
+    arrive(spark, [(0, "s", 1, lines[0])], TEXT_SCHEMA, incoming)
+    table = streaming.word_count_stream(
+        spark, incoming, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c"), processing_time="1 second"
+    )
+    running = [q for q in spark.streams.active]
+    assert running
+    try:
+        for q in running:
+            q.processAllAvailable()
+        arrive(spark, [(1, "s", 2, lines[1])], TEXT_SCHEMA, incoming)
+        for q in running:
+            q.processAllAvailable()
+        got = {r.word: r.n for r in streaming.stored_word_count(table).collect()}
+        assert got == {"a": 1, "b": 2}
+    finally:
+        for q in running:
+            q.stop()
