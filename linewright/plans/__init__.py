@@ -1,0 +1,10 @@
+"""The jobs, as functions from raw line DataFrames to result DataFrames.
+
+* :mod:`linewright.plans.traffic` - per-phone traffic totals, typed records and rejects;
+* :mod:`linewright.plans.hotels` - hotel line cleaning, validation, city / capacity / province summaries;
+* :mod:`linewright.plans.words` - tokens, word counts routed by length, top words, vocabulary estimates;
+* :mod:`linewright.plans.pairs` - key/number pair sorting and rejects;
+* :mod:`linewright.plans.batch` - runs that write every output of one area.
+
+The ``*_sql`` modules state the expected result of each job as DuckDB SQL; the tests compare the two.
+"""
