@@ -60,7 +60,7 @@ FROM ranked ORDER BY pos LIMIT 10"""
 )
 
 FLOW_RECORDS_SQL = f"""WITH {SPLIT}
-SELECT line_id, received_at,
+SELECT line_id, CAST(received_at AS TIMESTAMP) AS received_at,
        CASE WHEN abs({_int('f[1]')}) <= 9000000000000000 THEN make_timestamp({_int('f[1]')} * 1000) END AS event_time,
        f[2] AS phone, f[3] AS mac, f[4] AS ip, nullif(f[5], '') AS host, nullif(f[6], '') AS category,
        {_int('f[7]')} AS up_flow, {_int('f[8]')} AS down_flow, {_int('f[9]')} AS up_count_flow,
