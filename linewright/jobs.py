@@ -52,6 +52,11 @@ def flow_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.flow_resend_audit(flow_lines(spark, data_dir))
 
 
+def flow_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: lines, lines late by more than a day, largest delay."""
+    return traffic.flow_arrival_delays(flow_lines(spark, data_dir))
+
+
 def approx_phone_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct phones."""
     return traffic.approx_phone_count(flow_lines(spark, data_dir))
@@ -170,6 +175,11 @@ def hotel_star_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels.hotel_star_labels(hotel_lines(spark, data_dir))
 
 
+def hotel_city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of each city name and how many record lines use them."""
+    return hotels.hotel_city_variants(hotel_lines(spark, data_dir))
+
+
 def hotel_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed hotel records."""
     return hotels.hotel_records(hotel_lines(spark, data_dir))

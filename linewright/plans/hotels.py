@@ -321,6 +321,31 @@ def hotel_star_labels(hotel_lines: DataFrame) -> DataFrame:
     return per_star.withColumn("rated", allowed("star", STAR_GRADES))
 
 
+# City names are compared after trimming spaces and dropping this suffix (市, "city").
+CITY_SUFFIX = "市"
+
+
+def hotel_city_variants(hotel_lines: DataFrame) -> DataFrame:
+    """Per city key (name trimmed, 市 suffix dropped): distinct spellings, record lines, commonest spelling.
+
+    City statistics group by the exact text, so '北京市', '北京' and '北京市 '
+    are three cities there; this report shows where that happens.  Empty
+    city fields are left out.
+    """
+    spelled = records(hotel_lines).select(field_text("fields", CITY).alias("city")).filter(F.length("city") > 0)
+    key = F.regexp_replace(F.trim(F.col("city")), CITY_SUFFIX + "$", "")
+    per_spelling = summarize(spelled.withColumn("city_key", key), ["city_key", "city"], {"lines": F.count(F.lit(1))})
+    return summarize(
+        per_spelling,
+        ["city_key"],
+        {
+            "spellings": F.count(F.lit(1)).cast("bigint"),
+            "lines": F.sum("lines").cast("bigint"),
+            "main_spelling": F.max_by("city", F.struct(F.col("lines"), F.col("city"))),
+        },
+    )
+
+
 # ---------------------------------------------------------------------------
 # City statistics
 

@@ -340,3 +340,12 @@ HOTEL_STAR_LABELS_SQL = f"""WITH {RECORDS}
 SELECT coalesce(f[8], '') AS star, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT line) AS BIGINT) AS distinct_lines,
        coalesce(f[8], '') IN {STAR_LIST} AS rated
 FROM rec GROUP BY 1"""
+
+HOTEL_CITY_VARIANTS_SQL = f"""WITH {RECORDS},
+sp AS (
+  SELECT regexp_replace(trim(f[5], ' '), '市$', '') AS city_key, f[5] AS city, count(*) AS lines
+  FROM rec WHERE length(coalesce(f[5], '')) > 0 GROUP BY 1, 2
+)
+SELECT city_key, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(lines) AS BIGINT) AS lines,
+       arg_max(city, (lines, city)) AS main_spelling
+FROM sp GROUP BY city_key"""

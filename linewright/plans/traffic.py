@@ -165,3 +165,32 @@ def flow_resend_audit(flow_lines: DataFrame) -> DataFrame:
         F.sum("copies").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("bigint").alias("distinct_lines")
     )
     return per_phone.withColumn("resent_lines", (F.col("lines") - F.col("distinct_lines")).cast("bigint"))
+
+
+# A line counts as late when it reaches the collector more than this long after its event time.
+LATE_AFTER = "1 day"
+MICROS_PER_HOUR = 3_600_000_000.0
+
+
+def flow_arrival_delays(flow_lines: DataFrame) -> DataFrame:
+    """Per arrival day (UTC): parseable lines, lines late by more than a day, and the largest delay in hours.
+
+    Lines are counted on the day they reached the collector.  Only parseable
+    records with an event time take part.  The largest delay tells how long an
+    event-time watermark would have to wait to keep every late line.
+    """
+    records = flow_records(flow_lines).filter(F.col("event_time").isNotNull())
+    delay_micros = F.unix_micros("received_at") - F.unix_micros("event_time")
+    late = F.col("received_at") > F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}")
+    per_day = records.select(
+        F.to_date(F.col("received_at")).alias("arrival_day"), late.alias("late"), delay_micros.alias("delay")
+    )
+    return summarize(
+        per_day,
+        ["arrival_day"],
+        {
+            "lines": F.count(F.lit(1)).cast("bigint"),
+            "late_lines": F.count_if("late").cast("bigint"),
+            "max_delay_hours": (F.max("delay") / F.lit(MICROS_PER_HOUR)).cast("double"),
+        },
+    )

@@ -76,3 +76,13 @@ FLOW_RESEND_AUDIT_SQL = f"""WITH {SPLIT}
 SELECT f[2] AS phone, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT line) AS BIGINT) AS distinct_lines,
        CAST(count(*) - count(DISTINCT line) AS BIGINT) AS resent_lines
 FROM fs WHERE length(coalesce(f[2], '')) > 0 GROUP BY 1"""
+
+FLOW_ARRIVAL_DELAYS_SQL = f"""WITH {SPLIT},
+rec AS (
+  SELECT CAST(received_at AS TIMESTAMP) AS received_at, make_timestamp({_int('f[1]')} * 1000) AS event_time
+  FROM fs WHERE {_PARSEABLE} AND abs({_int('f[1]')}) <= 9000000000000000
+)
+SELECT CAST(received_at AS DATE) AS arrival_day, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count_if(received_at > event_time + INTERVAL 1 DAY) AS BIGINT) AS late_lines,
+       max(epoch_us(received_at) - epoch_us(event_time)) / 3600000000.0 AS max_delay_hours
+FROM rec GROUP BY 1"""

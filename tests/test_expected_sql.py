@@ -18,6 +18,8 @@ CASES = {
     "flow_top_phones": (jobs.flow_top_phones, traffic_sql.FLOW_TOP_PHONES_SQL),
     "flow_resend_audit": (jobs.flow_resend_audit, traffic_sql.FLOW_RESEND_AUDIT_SQL),
     "hotel_star_labels": (jobs.hotel_star_labels, hotels_sql.HOTEL_STAR_LABELS_SQL),
+    "hotel_city_variants": (jobs.hotel_city_variants, hotels_sql.HOTEL_CITY_VARIANTS_SQL),
+    "flow_arrival_delays": (jobs.flow_arrival_delays, traffic_sql.FLOW_ARRIVAL_DELAYS_SQL),
     "city_stats": (jobs.city_stats, hotels_sql.CITY_STATS_SQL),
     "city_stats_text": (jobs.city_stats_text, hotels_sql.CITY_STATS_TEXT_SQL),
     "city_spotlight": (jobs.city_spotlight, hotels_sql.CITY_SPOTLIGHT_SQL),

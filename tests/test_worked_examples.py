@@ -340,3 +340,22 @@ def test_heavy_words_include_an_exact_one_percent_share(spark):
     heavy = {r.word: r.n_est for r in words.approx_top_words(text_df(spark, lines), share=0.01).collect()}
     assert heavy == {"w": 1, "x": 49, "y": 25, "z": 25}
     assert {r.word for r in words.approx_top_words(text_df(spark, lines), share=0.3).collect()} == {"x"}
+
+
+def test_arrival_delays(spark):
+    rows = [
+        (1, dt.datetime(2026, 9, 1, 0, 30), "1788220800000\t1\tm\ti\th\tc\t1\t1\t1\t1"),
+        (2, dt.datetime(2026, 9, 3, 6, 0), "1788220800000\t1\tm\ti\th\tc\t1\t1\t1\t1"),
+        (3, dt.datetime(2026, 9, 3, 6, 0), "x\t1\tm\ti\th\tc\t1\t1\t1\t1"),
+        (4, dt.datetime(2026, 9, 3, 7, 0), "short"),
+    ]
+    df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, line string")
+    got = {str(r.arrival_day): (r.lines, r.late_lines, r.max_delay_hours) for r in traffic.flow_arrival_delays(df).collect()}
+    assert got == {"2026-09-01": (1, 0, 0.5), "2026-09-03": (1, 1, 54.0)}
+
+
+def test_city_variants(spark):
+    base = "h,x,x,p,{city},x,x,五星,x,1,x,4,1,x,1"
+    lines = [base.format(city=c) for c in ["北京市", "北京市", "北京", "北京市 ", "上海市", ""]]
+    got = {r.city_key: (r.spellings, r.lines, r.main_spelling) for r in hotels.hotel_city_variants(hotel_df(spark, lines)).collect()}
+    assert got == {"北京": (3, 4, "北京市"), "上海": (1, 1, "上海市")}
