@@ -202,13 +202,13 @@ def test_bad_and_empty_numbers_are_missing(spark):
 
 
 def test_word_count_buckets_written_in_order(spark, scratch_dir):
-    lines = ["hello world", "hello  hadoop ", "", "   ", " Hello,world map", "😀😀😀 数据"]
+    lines = ["hello world", "hello  harbor ", "", "   ", " Hello,world map", "😀😀😀 数据"]
     counts = words.word_count(text_df(spark, lines))
     out = os.path.join(scratch_dir, "wc")
     words.write_word_count(counts, out)
     assert read_text_folder(os.path.join(out, "bucket=0")) == [
         "Hello,world\t1",
-        "hadoop\t1",
+        "harbor\t1",
         "hello\t2",
         "world\t1",
         "😀😀😀\t1",
