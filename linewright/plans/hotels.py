@@ -10,8 +10,11 @@ line per row, headers and blank lines included.  Fields are read by position
 also have a fraction or be ``NaN``.  Anything else, and an empty or absent
 field, is a missing value.
 
-Every keep/drop rule here depends only on the line text, so the jobs that work
-on distinct lines deduplicate first and split each distinct line once.
+Every keep/drop rule here depends only on the line text, so it commutes with
+deduplication.  Jobs that output distinct kept lines filter first and then
+deduplicate only the survivors, so the shuffle carries kept lines only; the
+audits, which count over all distinct lines, deduplicate first and split each
+distinct line once.
 """
 
 from __future__ import annotations
@@ -234,8 +237,8 @@ def hotel_validate(hotel_lines: DataFrame, inclusive: bool = False) -> DataFrame
     A grade of exactly 5 is dropped without being counted as bad unless
     ``inclusive``; NaN and missing grades are never kept; there is no lower bound.
     """
-    kept = distinct_lines(hotel_lines).filter(~is_header() & star_ok() & grade_ok(inclusive=inclusive))
-    return kept.select("line")
+    kept = with_fields(hotel_lines).filter(~is_header() & star_ok() & grade_ok(inclusive=inclusive))
+    return kept.select("line").distinct()
 
 
 def hotel_validate_inclusive(hotel_lines: DataFrame) -> DataFrame:
@@ -272,12 +275,12 @@ def clean_lines(hotel_lines: DataFrame) -> DataFrame:
     """The clean-chain result: distinct lines that pass sparse, required and validation rules.
 
     The rules run in sequence (sparse rows, required fields, headers, distinct
-    lines, star and grade) and each depends only on the line text, so they are
-    evaluated once per distinct line.
+    lines, star and grade); each depends only on the line text, so all are
+    applied before deduplication and only surviving lines are shuffled.
     """
-    flags = _chain_flags(hotel_lines)
-    keep = F.col("_sparse") & F.col("_required") & ~F.col("_header") & F.col("_star") & F.col("_grade_ok")
-    return flags.filter(keep).select("line", "fields")
+    keep = sparse_ok() & required_ok() & ~is_header() & star_ok() & grade_ok()
+    survivors = with_fields(hotel_lines).filter(keep).select("line").distinct()
+    return with_fields(survivors)
 
 
 def hotel_clean_chain(hotel_lines: DataFrame) -> DataFrame:
