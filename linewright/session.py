@@ -39,13 +39,21 @@ def build_session(
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder named by ``spark.checkpoint.dir``, or None when it is not set."""
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if value:
         return value
-    jsc_dir = spark.sparkContext.getCheckpointDir()
-    return jsc_dir or None
+    context = _context(spark)
+    return (context.getCheckpointDir() if context is not None else None) or None
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
@@ -62,6 +70,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and return it with its lineage cut."""
     spark = df.sparkSession
     folder = require_checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
