@@ -10,14 +10,13 @@ from linewright.functions.fields import (
     grade_decimal,
     is_blank,
     is_integer_text,
-    is_present,
     parse_grade,
     parse_integer,
     split_fields,
     utf16_length,
     utf16_order_key,
 )
-from linewright.functions.render import double_text, integer_text, java_double_string, join_text
+from linewright.functions.render import double_text, java_double_string, join_text
 
 __all__ = [
     "DECIMAL_PATTERN",
@@ -28,10 +27,8 @@ __all__ = [
     "field",
     "field_text",
     "grade_decimal",
-    "integer_text",
     "is_blank",
     "is_integer_text",
-    "is_present",
     "java_double_string",
     "join_text",
     "parse_grade",

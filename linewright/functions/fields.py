@@ -52,11 +52,6 @@ def field_text(fields: Column | str, i: int) -> Column:
     return F.coalesce(field(fields, i), F.lit(""))
 
 
-def is_present(fields: Column | str, i: int) -> Column:
-    """True when field ``i`` exists and has non-zero length (spaces count as present)."""
-    return F.length(field_text(fields, i)) > 0
-
-
 def empty_to_null(c: Column) -> Column:
     """NULL for an empty or absent text value, the text otherwise."""
     return F.when(F.length(c) > 0, c)

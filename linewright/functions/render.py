@@ -105,12 +105,6 @@ def double_text(c: Column | str) -> Column:
     )
 
 
-def integer_text(c: Column | str) -> Column:
-    """An integer column in plain decimal text; NULL stays NULL."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast("string")
-
-
 def join_text(sep: str, *parts: Column) -> Column:
     """Concatenate parts with ``sep``; a NULL part is written as empty text.
 
