@@ -15,9 +15,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-text patterns for numbers written as plain decimal ASCII.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Whole-text patterns for numbers written as plain decimal ASCII.  \z is the
+# absolute end: a JVM "$" would also accept a trailing line terminator ("12\r").
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 NAN_TEXT = "NaN"
 
 

@@ -16,8 +16,8 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 
 # Field values are made up for these tests; several are malformed on purpose.
 HOTEL_VALUES = ["", " ", "x", "grade", "NaN", "4.5", "4.50", "5", "5.0", "-1", "+3", "7.25", "暂无", "约120",
-                "n/a", "12", "0042", "五星", "五星 ", "三星", "经济型", "北京市", "北京", "上海市 "]
-FLOW_VALUES = ["", "-", "x", "0", "7", "+12", "-3", "2147483647", "1788224341226", "138", "1.5", " 4"]
+                "n/a", "12", "0042", "9\r", "4.5\n", "五星", "五星 ", "三星", "经济型", "北京市", "北京", "上海市 "]
+FLOW_VALUES = ["", "-", "x", "0", "7", "+12", "-3", "2147483647", "1788224341226", "138", "1.5", " 4", "5\r"]
 
 INT = re.compile(r"[+-]?[0-9]+")
 DEC = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
