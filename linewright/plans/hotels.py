@@ -336,7 +336,7 @@ def hotel_city_variants(hotel_lines: DataFrame) -> DataFrame:
     city fields are left out.
     """
     spelled = records(hotel_lines).select(field_text("fields", CITY).alias("city")).filter(F.length("city") > 0)
-    key = F.regexp_replace(F.trim(F.col("city")), CITY_SUFFIX + "$", "")
+    key = F.regexp_replace(F.trim(F.col("city")), CITY_SUFFIX + r"\z", "")
     per_spelling = summarize(spelled.withColumn("city_key", key), ["city_key", "city"], {"lines": F.count(F.lit(1))})
     return summarize(
         per_spelling,
