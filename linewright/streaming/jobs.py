@@ -16,6 +16,7 @@ stopped job restarts from its checkpoint without losing or repeating lines.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -154,13 +155,23 @@ def rejects_path(table_root: str) -> str:
 
 
 def stored_flow_rejects(spark: SparkSession, table_root: str) -> DataFrame:
-    """line_id, line of every traffic line the stream could not parse."""
-    return spark.read.parquet(rejects_path(table_root))
+    """line_id, line of every traffic line the stream could not parse (empty before any arrives)."""
+    try:
+        return spark.read.parquet(rejects_path(table_root)).select("line_id", "line")
+    except AnalysisException:
+        return spark.createDataFrame([], "line_id bigint, line string")
+
+
+def _current(table: KeyedTable, empty_schema: str) -> DataFrame:
+    """The stored rows, or an empty table with ``empty_schema`` while nothing is committed."""
+    rows = table.read()
+    return table.spark.createDataFrame([], empty_schema) if rows is None else rows
 
 
 def stored_flow_totals(table: KeyedTable) -> DataFrame:
     """The current per-phone totals of a :func:`flow_totals_stream` table."""
-    return table.read().select("phone", *traffic.COUNTERS)
+    schema = "phone string, " + ", ".join(f"{name} bigint" for name in traffic.COUNTERS)
+    return _current(table, schema).select("phone", *traffic.COUNTERS)
 
 
 # Hotel lines
@@ -185,7 +196,8 @@ def hotel_dedupe_stream(
 
 
 def stored_hotel_dedupe(table: KeyedTable) -> DataFrame:
-    return table.read().select("line", "copies", "first_line_id")
+    """line, copies, first_line_id of every distinct hotel line seen so far."""
+    return _current(table, "line string, copies bigint, first_line_id bigint").select("line", "copies", "first_line_id")
 
 
 def city_stats_incremental(
@@ -212,7 +224,11 @@ def city_stats_incremental(
 
 def stored_city_stats(table: KeyedTable) -> DataFrame:
     """seq, city, total_bookings, avg_grade, total_reviews from the stored per-city totals."""
-    return hotels.number_cities(hotels.city_from_sums(table.read()))
+    schema = (
+        "city string, total_bookings bigint, grade_sum decimal(38,12), grade_rows bigint, "
+        "any_nan boolean, total_reviews bigint"
+    )
+    return hotels.number_cities(hotels.city_from_sums(_current(table, schema)))
 
 
 # Word counts
@@ -239,5 +255,5 @@ def word_count_stream(
 
 def stored_word_count(table: KeyedTable) -> DataFrame:
     """word, n, bucket from the stored token counts."""
-    counts = table.read()
+    counts = _current(table, "word string, n bigint")
     return counts.select("word", "n", length_bucket("word", words.BUCKET_THRESHOLD).alias("bucket"))

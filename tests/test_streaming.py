@@ -131,3 +131,14 @@ def test_continuous_run_keeps_the_table_current(spark, scratch_dir):
     finally:
         for q in running:
             q.stop()
+
+
+def test_readers_before_anything_arrives(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "nothing")
+    assert streaming.stored_flow_totals(KeyedTable(spark, f"{root}/totals", ["phone"])).count() == 0
+    assert streaming.stored_flow_rejects(spark, root).columns == ["line_id", "line"]
+    assert streaming.stored_city_stats(KeyedTable(spark, f"{root}/city", ["city"])).columns == [
+        "seq", "city", "total_bookings", "avg_grade", "total_reviews"
+    ]
+    assert streaming.stored_word_count(KeyedTable(spark, f"{root}/w", ["word"])).count() == 0
+    assert streaming.stored_hotel_dedupe(KeyedTable(spark, f"{root}/h", ["line"])).count() == 0
