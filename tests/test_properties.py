@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import struct
 
 from hypothesis import HealthCheck, given, settings
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from linewright.functions import double_text, java_double_string, split_fields, utf16_length, utf16_order_key
 from linewright.operators import number_rows, removal_audit, sparse_keep
-from linewright.plans import hotels
+from linewright.plans import hotels, pairs, traffic, words
+from tests.conftest import data_root
 
 SLOW = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 ALPHABET = st.sampled_from([",", ",", "a", "Z", " ", "\t", "\r", "é", "数", "😀", "Ａ", ""])
@@ -112,10 +114,6 @@ def test_dedupe_is_idempotent(spark):
 
 
 def test_results_do_not_depend_on_partition_count(spark):
-    import os
-
-    from tests.conftest import data_root
-
     data_dir = os.path.join(data_root(), "sf0.001")
     lines = spark.read.parquet(os.path.join(data_dir, "hotel_lines.parquet"))
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -138,3 +136,31 @@ def test_spark_double_text_matches_rule(spark, values):
     for i, v in enumerate(values):
         expected = "Infinity" if v == math.inf else "-Infinity" if v == -math.inf else java_double_string(v)
         assert got[i] == expected
+
+
+def test_more_jobs_do_not_depend_on_partitioning(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+
+    def table(name, parts):
+        return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).repartition(parts)
+
+    cases = [
+        ("flow_lines", traffic.flow_totals),
+        ("flow_lines", traffic.flow_top_phones),
+        ("hotel_lines", hotels.hotel_clean_chain_audit),
+        ("hotel_lines", hotels.city_capacity_ranking),
+        ("hotel_lines", hotels.province_ranking),
+        ("text_lines", words.word_count),
+        ("text_lines", words.top_words),
+        ("pair_lines", pairs.pair_sort),
+    ]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for name, job in cases:
+            results = []
+            for parts in (1, 7):
+                spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+                results.append(sorted(map(repr, job(table(name, parts)).collect())))
+            assert results[0] == results[1], job.__name__
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
