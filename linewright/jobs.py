@@ -295,6 +295,11 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.document_word_count(documents(spark, data_dir))
 
 
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of each word (case and edge punctuation aside) and their occurrences."""
+    return words.word_variants(text_lines(spark, data_dir))
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct tokens."""
     return words.approx_vocabulary_size(text_lines(spark, data_dir))

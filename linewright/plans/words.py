@@ -91,3 +91,24 @@ def approx_top_words(text_lines: DataFrame, share: float = HEAVY_SHARE) -> DataF
     threshold = F.lit(str(share)).cast("decimal(38,18)") * total.cast("decimal(38,0)")
     heavy = counts.filter(F.col("n").cast("decimal(38,0)") >= threshold)
     return heavy.select("word", F.col("n").alias("n_est"))
+
+
+# Punctuation and white space stripped from both ends of a token before comparing spellings.
+EDGE_NOISE = r"^[\p{P}\s]+|[\p{P}\s]+$"
+
+
+def word_variants(text_lines: DataFrame) -> DataFrame:
+    """Per word key (lower case, edge punctuation stripped): spellings, occurrences, commonest spelling.
+
+    The word count compares tokens exactly, so 'Kalo', 'KALO' and 'kalo,' are
+    three words there; this report shows how a word's count is split.
+    Tokens that are nothing but punctuation or white space are left out.
+    """
+    counts = word_count(text_lines).select("word", "n")
+    keyed = counts.withColumn("word_key", F.lower(F.regexp_replace("word", EDGE_NOISE, "")))
+    keyed = keyed.filter(F.length("word_key") > 0)
+    return keyed.groupBy("word_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("spellings"),
+        F.sum("n").cast("bigint").alias("n"),
+        F.max_by("word", F.struct(F.col("n"), F.col("word"))).alias("main_spelling"),
+    )

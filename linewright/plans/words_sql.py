@@ -62,3 +62,12 @@ SELECT word, n AS n_est FROM wc WHERE n >= 0.01 * (SELECT sum(n) FROM wc)"""
 APPROX_VOCABULARY_SIZE_EXACT_SQL = (
     "WITH " + TOKENS + "\nSELECT CAST(count(DISTINCT word) AS DOUBLE) AS distinct_words FROM tok"
 )
+
+WORD_VARIANTS_SQL = (
+    "WITH "
+    + COUNTS
+    + """,
+keyed AS (SELECT word, n, lower(regexp_replace(word, '^[\\p{P}\\s]+|[\\p{P}\\s]+$', '', 'g')) AS word_key FROM wc)
+SELECT word_key, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(n) AS BIGINT) AS n, arg_max(word, (n, word)) AS main_spelling
+FROM keyed WHERE length(word_key) > 0 GROUP BY word_key"""
+)

@@ -57,6 +57,7 @@ CASES = {
     "top_words": (jobs.top_words, words_sql.TOP_WORDS_SQL),
     "word_bucket_summary": (jobs.word_bucket_summary, words_sql.WORD_BUCKET_SUMMARY_SQL),
     "document_word_count": (jobs.document_word_count, words_sql.DOCUMENT_WORD_COUNT_SQL),
+    "word_variants": (jobs.word_variants, words_sql.WORD_VARIANTS_SQL),
     "approx_top_words": (jobs.approx_top_words, words_sql.APPROX_TOP_WORDS_EXACT_SQL),
     "pair_sort": (jobs.pair_sort, pairs_sql.PAIR_SORT_SQL),
     "pair_rejects": (jobs.pair_rejects, pairs_sql.PAIR_REJECTS_SQL),

@@ -359,3 +359,9 @@ def test_city_variants(spark):
     lines = [base.format(city=c) for c in ["北京市", "北京市", "北京", "北京市 ", "上海市", ""]]
     got = {r.city_key: (r.spellings, r.lines, r.main_spelling) for r in hotels.hotel_city_variants(hotel_df(spark, lines)).collect()}
     assert got == {"北京": (3, 4, "北京市"), "上海": (1, 1, "上海市")}
+
+
+def test_word_variants(spark):
+    lines = ["Kalo kalo, KALO", "kalo (kalo) ...", "数据 数据!"]
+    got = {r.word_key: (r.spellings, r.n, r.main_spelling) for r in words.word_variants(text_df(spark, lines)).collect()}
+    assert got == {"kalo": (5, 5, "kalo,"), "数据": (2, 2, "数据!")}
