@@ -37,9 +37,9 @@ def available_jobs() -> dict[str, object]:
 def main(argv: list[str] | None = None) -> int:
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="linewright", description="Run one job over a folder of raw line tables.")
-    parser.add_argument("job", choices=sorted(known))
-    parser.add_argument("data_dir")
-    parser.add_argument("out_dir")
+    parser.add_argument("job", choices=sorted(known), metavar="job", help="one of: " + ", ".join(sorted(known)))
+    parser.add_argument("data_dir", help="folder holding the raw line tables")
+    parser.add_argument("out_dir", help="output folder (must not exist)")
     parser.add_argument("--format", choices=("parquet", "text"), default="parquet")
     parser.add_argument("--start", type=dt.datetime.fromisoformat, help="first arrival time (hotel batch run)")
     parser.add_argument("--end", type=dt.datetime.fromisoformat, help="arrival time bound, exclusive (hotel batch run)")
