@@ -257,11 +257,11 @@ def hotel_validation_audit(hotel_lines: DataFrame) -> DataFrame:
 
 
 def _chain_flags(hotel_lines: DataFrame) -> DataFrame:
+    """Every rule of the cleaning sequence evaluated once per distinct line, with its copy count."""
     lines = distinct_lines(hotel_lines)
     return lines.select(
         "line",
         "copies",
-        "fields",
         sparse_ok().alias("_sparse"),
         required_ok().alias("_required"),
         is_header().alias("_header"),
