@@ -15,6 +15,14 @@ TEXT_LINES = "text_lines"
 PAIR_LINES = "pair_lines"
 DOCUMENTS = "documents"
 
+# Columns of the raw line tables as they are received.
+SCHEMAS = {
+    FLOW_LINES: "line_id bigint, received_at timestamp, line string",
+    HOTEL_LINES: "line_id bigint, file string, line_no int, received_at timestamp, line string",
+    TEXT_LINES: "line_id bigint, source string, line_no int, line string",
+    PAIR_LINES: "line_id bigint, line string",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

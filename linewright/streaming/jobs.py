@@ -24,15 +24,17 @@ from pyspark.sql.types import StructType
 
 from linewright.operators import length_bucket, tokenize
 from linewright.plans import hotels, traffic, words
+from linewright.sources.tables import FLOW_LINES, HOTEL_LINES, SCHEMAS, TEXT_LINES
 from linewright.streaming.stored import KeyedTable, upsert_into
 
 
 def line_stream(
-    spark: SparkSession, source_dir: str, schema: StructType | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, schema: StructType | str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Stream of rows from Parquet files arriving in ``source_dir``, oldest files first."""
-    if schema is None:
-        schema = spark.read.parquet(source_dir).schema
+    """Stream of rows from Parquet files arriving in ``source_dir``, oldest files first.
+
+    The schema is declared, so a stream can start before the first file lands.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -115,7 +117,7 @@ def flow_totals_stream(
     table_root: str,
     checkpoint_root: str,
     max_files_per_trigger: int = 1,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     state_partitions: int | None = None,
     processing_time: str | None = None,
 ) -> KeyedTable:
@@ -124,7 +126,7 @@ def flow_totals_stream(
     Malformed lines are appended to ``<table_root>/rejects`` by a file sink,
     which keeps its own exactly-once log.
     """
-    lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
+    lines = line_stream(spark, source_dir, schema or SCHEMAS[FLOW_LINES], max_files_per_trigger)
     table = KeyedTable(spark, f"{table_root}/totals", ["phone"])
     totals = traffic.totals_by_phone(traffic.phone_counters(lines))
     q_totals = start_upsert(
@@ -183,12 +185,12 @@ def hotel_dedupe_stream(
     table_root: str,
     checkpoint_root: str,
     max_files_per_trigger: int = 1,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     state_partitions: int | None = None,
     processing_time: str | None = None,
 ) -> KeyedTable:
     """Keep one row per distinct hotel line with its copies and smallest line_id."""
-    lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
+    lines = line_stream(spark, source_dir, schema or SCHEMAS[HOTEL_LINES], max_files_per_trigger)
     table = KeyedTable(spark, table_root, ["line"])
     dedupe = hotels.hotel_dedupe_lines(lines)
     _finish(processing_time, _start_table(dedupe, table, checkpoint_root, state_partitions, processing_time))
@@ -206,7 +208,7 @@ def city_stats_incremental(
     table_root: str,
     checkpoint_root: str,
     max_files_per_trigger: int = 1,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     state_partitions: int | None = None,
     processing_time: str | None = None,
 ) -> KeyedTable:
@@ -215,7 +217,7 @@ def city_stats_incremental(
     The stored table keeps additive totals per city; late files simply add to
     the cities they touch.  Means and city numbers are derived when reading.
     """
-    lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
+    lines = line_stream(spark, source_dir, schema or SCHEMAS[HOTEL_LINES], max_files_per_trigger)
     sums = hotels.city_sums(hotels.city_values(hotels.records(lines)))
     table = KeyedTable(spark, table_root, ["city"])
     _finish(processing_time, _start_table(sums, table, checkpoint_root, state_partitions, processing_time))
@@ -240,12 +242,12 @@ def word_count_stream(
     table_root: str,
     checkpoint_root: str,
     max_files_per_trigger: int = 1,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     state_partitions: int | None = None,
     processing_time: str | None = None,
 ) -> KeyedTable:
     """Upsert token counts from arriving text line files."""
-    lines = line_stream(spark, source_dir, schema, max_files_per_trigger)
+    lines = line_stream(spark, source_dir, schema or SCHEMAS[TEXT_LINES], max_files_per_trigger)
     tokens = tokenize(lines, "line")
     counts = tokens.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     table = KeyedTable(spark, table_root, ["word"])

@@ -142,3 +142,13 @@ def test_readers_before_anything_arrives(spark, scratch_dir):
     ]
     assert streaming.stored_word_count(KeyedTable(spark, f"{root}/w", ["word"])).count() == 0
     assert streaming.stored_hotel_dedupe(KeyedTable(spark, f"{root}/h", ["line"])).count() == 0
+
+
+def test_stream_starts_before_any_file_lands(spark, scratch_dir):
+    incoming = os.path.join(scratch_dir, "landing")
+    os.makedirs(incoming)
+    args = (spark, incoming, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c"))
+    assert streaming.stored_word_count(streaming.word_count_stream(*args)).count() == 0
+    arrive(spark, [(0, "s", 1, "a a")], TEXT_SCHEMA, incoming)
+    got = {r.word: r.n for r in streaming.stored_word_count(streaming.word_count_stream(*args)).collect()}
+    assert got == {"a": 2}
