@@ -9,8 +9,9 @@ writes the result table; ``--format text`` writes its ``text`` column, one line
 per row, in ``pos`` order when the result has one.  The batch runs
 (``hotel_batch_run``, ``traffic_batch_run``, ...) write all their outputs into
 the output folder and print the manifest; ``--start`` / ``--end`` (ISO times)
-limit the hotel run to one arrival window.  Jobs that keep numbered rows need
-``spark.checkpoint.dir`` set to a shared folder.
+limit the hotel run to one arrival window.  ``city_stats`` and the hotel
+cleaning jobs also print their report (spotlight cities, rows removed).  Jobs
+that keep numbered rows need ``spark.checkpoint.dir`` set to a shared folder.
 """
 
 from __future__ import annotations
@@ -25,6 +26,16 @@ from pyspark.sql import SparkSession
 from linewright import jobs
 
 
+# Jobs whose run also prints a report to the console: job -> report job.
+REPORTS = {
+    "city_stats": "city_spotlight",
+    "hotel_drop_sparse": "hotel_sparse_audit",
+    "hotel_require_fields": "hotel_required_audit",
+    "hotel_validate": "hotel_validation_audit",
+    "hotel_clean_chain": "hotel_clean_chain_audit",
+}
+
+
 def available_jobs() -> dict[str, object]:
     """Job name -> function taking (spark, data_dir)."""
     return {
@@ -60,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
         ordered.select("text").write.mode("errorifexists").text(args.out_dir)
     else:
         result.write.mode("errorifexists").parquet(args.out_dir)
+    if args.job in REPORTS:
+        known[REPORTS[args.job]](spark, args.data_dir).show(truncate=False)
     return 0
 
 

@@ -37,3 +37,10 @@ def test_batch_run_writes_into_the_output_folder(spark, scratch_dir):
     window = os.path.join(scratch_dir, "window")
     assert main(["hotel_batch_run", data_dir, window, "--start", "2030-01-01T00:00:00"]) == 0
     assert spark.read.text(os.path.join(window, "drop_sparse")).count() == 0
+
+
+def test_cleaning_job_prints_its_report(spark, scratch_dir, capsys):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    assert main(["hotel_drop_sparse", data_dir, os.path.join(scratch_dir, "kept")]) == 0
+    printed = capsys.readouterr().out
+    assert "rows_in" in printed and "rows_removed" in printed
