@@ -2,7 +2,9 @@
 
 A run writes, under ``out_dir``, one folder per output: text lines in the
 jobs' formats, Parquet tables (typed records and quarantined lines), and
-reports (JSON records).  Every output folder must not exist yet, so a run
+reports (JSON records).  The run's input is split once (or counted once, for
+words) and kept in memory and on local disk for all its outputs, so it is
+scanned once per run; it is released when the run ends.  Every output folder must not exist yet, so a run
 never replaces an earlier run's results.  Independent outputs are written by
 concurrent Spark jobs.  A run returns a lazy manifest with one row per output
 (output, kind, path, rows).  The hotel run can be limited to the export files
@@ -15,6 +17,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +72,7 @@ def run_hotel_batch(
     parallel_jobs: int = 4,
 ) -> DataFrame:
     """Run every hotel job over one arrival window, writing each output and report under ``out_dir``."""
-    lines = arrival_window(hotel_lines, start, end)
+    lines = hotels.with_fields(arrival_window(hotel_lines, start, end)).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = [
         ("drop_sparse", "lines", _lines(hotels.write_sorted_lines, hotels.hotel_drop_sparse(lines))),
         ("sparse_audit", "report", _report(hotels.hotel_sparse_audit(lines))),
@@ -89,28 +92,39 @@ def run_hotel_batch(
         ("province_index", "lines", _lines(hotels.write_province_lines, hotels.province_reject_index(lines))),
         ("province_ranking", "lines", lambda path: hotels.write_province_lines(hotels.province_ranking(lines), path)),
     ]
-    return _run_outputs(hotel_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+    try:
+        return _run_outputs(hotel_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+    finally:
+        lines.unpersist()
 
 
 def run_traffic_batch(flow_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Typed records, quarantined lines, per-phone totals lines and the top-phones report."""
+    lines = traffic.with_fields(flow_lines).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = [
-        ("records", "table", _table(traffic.flow_records(flow_lines))),
-        ("rejects", "table", _table(traffic.flow_rejects(flow_lines))),
-        ("totals", "lines", _lines(traffic.write_flow_totals, traffic.flow_totals(flow_lines))),
-        ("top_phones", "report", _report(traffic.flow_top_phones(flow_lines))),
+        ("records", "table", _table(traffic.flow_records(lines))),
+        ("rejects", "table", _table(traffic.flow_rejects(lines))),
+        ("totals", "lines", _lines(traffic.write_flow_totals, traffic.flow_totals(lines))),
+        ("top_phones", "report", _report(traffic.flow_top_phones(lines))),
     ]
-    return _run_outputs(flow_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+    try:
+        return _run_outputs(flow_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+    finally:
+        lines.unpersist()
 
 
 def run_word_batch(text_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Word counts routed to ``bucket=0`` / ``bucket=1`` folders, the top words and bucket sizes."""
+    counts = words.word_count(text_lines).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = [
-        ("word_count", "lines", _lines(words.write_word_count, words.word_count(text_lines))),
-        ("top_words", "report", _report(words.top_words(text_lines))),
-        ("bucket_summary", "report", _report(words.word_bucket_summary(text_lines))),
+        ("word_count", "lines", _lines(words.write_word_count, counts)),
+        ("top_words", "report", _report(words.top_of_counts(counts))),
+        ("bucket_summary", "report", _report(words.bucket_sizes(counts))),
     ]
-    return _run_outputs(text_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+    try:
+        return _run_outputs(text_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+    finally:
+        counts.unpersist()
 
 
 def run_pair_batch(pair_lines: DataFrame, out_dir: str, parallel_jobs: int = 2) -> DataFrame:

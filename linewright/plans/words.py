@@ -48,20 +48,28 @@ def write_word_count(counts: DataFrame, path: str) -> None:
     write_routed(counts, path, "bucket", text=join_text("\t", F.col("word"), F.col("n")), order_by=["word"])
 
 
+def top_of_counts(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of a word count, pos 1..k, ties by word."""
+    return top_k(counts.select("word", "n"), [F.col("n").desc(), F.col("word")], k)
+
+
 def top_words(text_lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent tokens, pos 1..k, ties by word."""
-    counts = word_count(text_lines).select("word", "n")
-    return top_k(counts, [F.col("n").desc(), F.col("word")], k)
+    return top_of_counts(word_count(text_lines), k)
 
 
-def word_bucket_summary(text_lines: DataFrame) -> DataFrame:
-    """Per length bucket: distinct words and token occurrences."""
-    counts = word_count(text_lines)
+def bucket_sizes(counts: DataFrame) -> DataFrame:
+    """Per length bucket of a word count: distinct words and token occurrences."""
     return counts.groupBy("bucket").agg(
         F.count(F.lit(1)).cast("bigint").alias("words"), F.sum("n").cast("bigint").alias("tokens")
     )
 
 
+def word_bucket_summary(text_lines: DataFrame) -> DataFrame:
+    """Per length bucket: distinct words and token occurrences."""
+    return bucket_sizes(word_count(text_lines))
+
+
 def document_lines(documents: DataFrame) -> DataFrame:
     """One row per line of each document's text, split on line feeds; NULL text gives none."""
     return documents.select(F.explode(F.split(F.col("text"), "\n", -1)).alias("line"))

@@ -45,8 +45,11 @@ def with_fields(lines: DataFrame, sep: str, line: str = "line", name: str = "fie
     The split runs inside a one-row generator rather than a projection.  A
     later filter on the fields then reads the materialized array; through a
     projection, the optimizer would push the filter down and repeat the split
-    in every predicate that touches a field.
+    in every predicate that touches a field.  Lines that already carry
+    ``name`` (split once and reused by several jobs) are returned unchanged.
     """
+    if name in lines.columns:
+        return lines
     return lines.select("*", F.inline(F.array(F.struct(split_fields(line, sep).alias(name)))))
 
 
