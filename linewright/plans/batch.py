@@ -2,13 +2,14 @@
 
 A run writes, under ``out_dir``, one folder per output: text lines in the
 jobs' formats, Parquet tables (typed records and quarantined lines), and
-reports (JSON records).  The run's input is split once (or counted once, for
-words) and kept in memory and on local disk for all its outputs, so it is
-scanned once per run; it is released when the run ends.  Every output folder must not exist yet, so a run
-never replaces an earlier run's results.  Independent outputs are written by
-concurrent Spark jobs.  A run returns a lazy manifest with one row per output
-(output, kind, path, rows).  The hotel run can be limited to the export files
-received in ``[start, end)``.
+reports (JSON records of at most a few rows).  The run's input is split once
+(or counted once, for words) and kept in memory and on local disk for all its
+outputs, so it is scanned once per run; it is released when the run ends.
+Every output folder must not exist yet, so a run never replaces an earlier
+run's results.  Independent outputs are written by concurrent Spark jobs.  A
+run returns a lazy manifest with one row per output (output, kind, path,
+rows).  The hotel run can be limited to the export files received in
+``[start, end)``.
 """
 
 from __future__ import annotations
