@@ -24,6 +24,8 @@ from linewright.operators import (
     validation_audit,
 )
 
+# The rows and lines below are made up for these tests, some malformed on purpose.
+
 
 def test_fill_missing_keeps_nan(spark):
     df = spark.createDataFrame([(1, None, None), (2, float("nan"), 3)], "id int, g double, n int")

@@ -15,6 +15,7 @@ from linewright.operators import number_rows, removal_audit, sparse_keep
 from linewright.plans import hotels, pairs, traffic, words
 from tests.conftest import data_root
 
+# Lines and values below are generated for these tests, many malformed on purpose.
 SLOW = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 ALPHABET = st.sampled_from([",", ",", "a", "Z", " ", "\t", "\r", "é", "数", "😀", "Ａ", ""])
 LINES = st.lists(st.text(ALPHABET, max_size=12), min_size=1, max_size=40)
