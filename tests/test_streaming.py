@@ -152,3 +152,14 @@ def test_stream_starts_before_any_file_lands(spark, scratch_dir):
     arrive(spark, [(0, "s", 1, "a a")], TEXT_SCHEMA, incoming)
     got = {r.word: r.n for r in streaming.stored_word_count(streaming.word_count_stream(*args)).collect()}
     assert got == {"a": 2}
+
+
+def test_folder_without_commit_marker_is_ignored(spark, scratch_dir):
+    table = KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"], compact_every=0)
+    table.commit(spark.createDataFrame([("a", 1)], "k string, n bigint"), 0)
+    # A batch that died after writing its rows but before publishing them.
+    orphan = os.path.join(scratch_dir, "t", "deltas", "000000000001-crashed")
+    spark.createDataFrame([("a", 99, 1)], "k string, n bigint, _version bigint").write.parquet(orphan)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1)]
+    table.commit(spark.createDataFrame([("a", 2)], "k string, n bigint"), 1)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2)]
