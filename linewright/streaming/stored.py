@@ -36,7 +36,11 @@ _VERSION = "_version"
 
 
 class KeyedTable:
-    """A table of one row per key, stored under ``root`` as base and delta folders plus commit markers."""
+    """A table of one row per key, stored under ``root`` as base and delta folders plus commit markers.
+
+    ``keys`` are the key columns; ``compact_every`` batches the deltas are folded
+    into a new base (0 turns compaction off).
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 16):
         self.spark = spark
