@@ -69,3 +69,9 @@ def test_global_numbering_is_range_partitioned(spark, data_dir):
     text = plan_text(df)
     assert "BroadcastHashJoin" in text
     assert "Window" in text
+
+
+@pytest.mark.parametrize("name", ["flow_records", "flow_rejects", "hotel_records", "pair_rejects"])
+def test_line_split_runs_inside_whole_stage_codegen(spark, data_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, data_dir))
+    assert "* Generate" in text and "* Filter" in text
