@@ -218,8 +218,9 @@ def traffic_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def word_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Routed word counts, top words and bucket sizes; returns the manifest."""
-    return batch.run_word_batch(text_lines(spark, data_dir), _run_folder(spark, out_dir, "word-batch"))
+    """Routed word counts of the text corpus and of the documents, top words and bucket sizes."""
+    folder = _run_folder(spark, out_dir, "word-batch")
+    return batch.run_word_batch(text_lines(spark, data_dir), folder, documents=documents(spark, data_dir))
 
 
 def pair_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

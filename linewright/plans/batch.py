@@ -114,14 +114,23 @@ def run_traffic_batch(flow_lines: DataFrame, out_dir: str, parallel_jobs: int =
         lines.unpersist()
 
 
-def run_word_batch(text_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
-    """Word counts routed to ``bucket=0`` / ``bucket=1`` folders, the top words and bucket sizes."""
+def run_word_batch(
+    text_lines: DataFrame, out_dir: str, parallel_jobs: int = 4, documents: DataFrame | None = None
+) -> DataFrame:
+    """Word counts routed to ``bucket=0`` / ``bucket=1`` folders, the top words and bucket sizes.
+
+    With ``documents``, the document corpus's word count is routed the same way
+    into ``document_word_count``.
+    """
     counts = words.word_count(text_lines).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = [
         ("word_count", "lines", _lines(words.write_word_count, counts)),
         ("top_words", "report", _report(words.top_of_counts(counts))),
         ("bucket_summary", "report", _report(words.bucket_sizes(counts))),
     ]
+    if documents is not None:
+        doc_counts = words.document_word_count(documents)
+        outputs.append(("document_word_count", "lines", _lines(words.write_word_count, doc_counts)))
     try:
         return _run_outputs(text_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
     finally:

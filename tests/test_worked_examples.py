@@ -365,3 +365,12 @@ def test_word_variants(spark):
     lines = ["Kalo kalo, KALO", "kalo (kalo) ...", "数据 数据!"]
     got = {r.word_key: (r.spellings, r.n, r.main_spelling) for r in words.word_variants(text_df(spark, lines)).collect()}
     assert got == {"kalo": (5, 5, "kalo,"), "数据": (2, 2, "数据!")}
+
+
+def test_word_batch_routes_document_counts(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "abcdef b\nb")], "doc_id bigint, text string")
+    out = os.path.join(scratch_dir, "words")
+    manifest = {r.output: r.rows for r in batch.run_word_batch(text_df(spark, ["a"]), out, documents=docs).collect()}
+    assert manifest["document_word_count"] == 2
+    assert read_text_folder(os.path.join(out, "document_word_count", "bucket=0")) == ["abcdef\t1"]
+    assert read_text_folder(os.path.join(out, "document_word_count", "bucket=1")) == ["b\t2"]
