@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -143,39 +143,40 @@ def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _passes(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Cut a list of sets into runs of at most PASS_SHINGLES shingles (one set at least)."""
-    start = held = 0
-    for i, s in enumerate(sets):
-        if i > start and held + len(s) > PASS_SHINGLES:
-            yield start, i
-            start, held = i, 0
-        held += len(s)
-    if start < len(sets):
-        yield start, len(sets)
+def _passes(ids: Iterable, sets: Iterable[np.ndarray]) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Runs of ids and their sets with at most PASS_SHINGLES shingles together (one set at least)."""
+    part: tuple[list, list[np.ndarray]] = ([], [])
+    held = 0
+    for id_, shingles in zip(ids, sets):
+        if part[0] and held + len(shingles) > PASS_SHINGLES:
+            yield part
+            part, held = ([], []), 0
+        part[0].append(id_)
+        part[1].append(shingles)
+        held += len(shingles)
+    if part[0]:
+        yield part
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = list(shingle_sets(batch["text"]))
-        for start, end in _passes(sets):
-            part = sets[start:end]
-            owner = np.repeat(np.arange(len(part)), [len(s) for s in part])
-            keys = band_keys(super_minhash(np.concatenate(part), owner, len(part)))
+        for ids, sets in _passes(batch["id"], shingle_sets(batch["text"])):
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            keys = band_keys(super_minhash(np.concatenate(sets), owner, len(sets)))
             yield pd.DataFrame(
                 {
-                    "id": batch["id"].iloc[start:end].to_numpy(),
-                    "n_shingles": [len(s) for s in part],
-                    "content": [xxhash.xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in part],
-                    "bands": [k if len(s) else None for k, s in zip(keys, part)],
+                    "id": ids,
+                    "n_shingles": [len(s) for s in sets],
+                    "content": [xxhash.xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets],
+                    "bands": [k if len(s) else None for k, s in zip(keys, sets)],
                 }
             )
 
 
 def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(batch["text"])]
-        yield pd.DataFrame({"id": batch["id"].to_numpy(), "shingles": sets})
+        for ids, sets in _passes(batch["id"], shingle_sets(batch["text"])):
+            yield pd.DataFrame({"id": ids, "shingles": [s.view(np.int64) for s in sets]})
 
 
 def connected(scratch: Scratch, links: DataFrame) -> DataFrame:

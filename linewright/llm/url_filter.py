@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,27 +18,27 @@ GRAMS = (3, 4, 5)
 
 # Urls made up to show what to block: pill shops, gambling, adult pages, spam, ad and click trackers.
 BLOCKED_URLS = (
-    "http://cheap-pills.example/buy",
-    "http://pills-online.example/order/12",
-    "https://www.discount-pharmacy.example/viagra",
+    "http://cheap-pills.example/en/245.html",
+    "http://pills-online.example/de/12",
+    "https://www.discount-pharmacy.example/en/viagra",
     "https://meds-no-prescription.example/cheap",
-    "https://casino-royal.example/win",
-    "http://online-casino.example/jackpot",
-    "https://win-big-slots.example/play",
-    "http://free-bets.example/odds",
-    "https://www.sports-betting.example/bets/today",
+    "https://casino-royal.example/fr/510",
+    "http://online-casino.example/en/jackpot/",
+    "https://win-big-slots.example/es/533/",
+    "http://free-bets.example/en/702?page=2&ref=x",
+    "https://www.sports-betting.example/en/853/",
     "https://poker-bonus.example/free",
-    "http://adult-videos.example/watch/3",
-    "https://adult-x.example/cams",
+    "http://adult-videos.example/en/3.html",
+    "https://adult-x.example/de/612#top",
     "http://xxx-porn.example/1",
     "https://hot-escorts.example/city",
-    "http://spam-farm.example/links/9",
-    "https://link-farm.example/seo-spam",
+    "http://spam-farm.example/en/9",
+    "https://link-farm.example/fr/144.html",
     "http://buy-backlinks.example/cheap",
     "https://replica-watches.example/sale",
-    "https://ads-track.example/pixel",
-    "http://click-ads.example/banner?id=4",
-    "https://ad-tracker.example/t",
+    "https://ads-track.example/en/584",
+    "http://click-ads.example/es/4.html",
+    "https://ad-tracker.example/en/118?utm_source=feed",
     "http://popup-ads.example/go",
     "https://fast-payday-loans.example/apply",
     "http://get-rich-quick.example/crypto-win",
@@ -75,6 +76,10 @@ ALLOWED_URLS = (
 )
 
 
+# Subdomains and paths that say nothing about a site; every example is also learned in each of these forms.
+PLAIN_FORMS = (("", "/en/1"), ("www.", "/de/1.html"), ("m.", "/fr/1/"), ("blog.", "/es/1"))
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; '' without ``://`` or url."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
@@ -86,22 +91,26 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _features(host: str, path: str) -> np.ndarray:
-    """Numbers of the hashed character n-grams of the host's labels and of the path."""
-    grams = {f"{kind}{part[i : i + n]}" for kind, text in (("h", host), ("p", path)) for part in _parts(kind, text) for n in GRAMS for i in range(len(part) - n + 1)}
-    return np.array(sorted({xxhash.xxh3_64_intdigest(g) % FEATURES for g in grams}), np.int64)
+def _grams(kind: str, parts: Sequence[str]) -> set[str]:
+    marked = [f"^{part}$" for part in parts if part]
+    return {f"{kind} {m[i : i + n]}" for m in marked for n in GRAMS for i in range(len(m) - n + 1)}
 
 
-def _parts(kind: str, text: str) -> list[str]:
-    return [f"^{part}$" for part in text.split("." if kind == "h" else "/") if part]
+def _features(host: str, path: str) -> np.ndarray:
+    """Numbers of the hashed character n-grams of the host's labels and the path's parts; all numbers read as 0."""
+    grams = _grams("host", host.split(".")) | _grams("path", re.sub(r"\d+", "0", path).split("/"))
+    return np.array(sorted({xxhash.xxh3_64_intdigest(g) % FEATURES for g in grams}), np.int64)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Logistic regression; a positive sum means block."""
+    """Logistic regression; a positive sum means block.
+
+    The bias is fixed below zero, so a url without telling n-grams is allowed.
+    """
 
     weights: np.ndarray
-    bias: float
+    bias: float = -2.0
 
     def blocks(self, host: str, path: str) -> bool:
         found = _features(host, path)
@@ -110,16 +119,18 @@ class UrlModel:
 
 def fit_urls(urls: Sequence[tuple[str, str]], blocked: Sequence[bool], rounds: int = 600) -> UrlModel:
     """Fit on (host, path) pairs by gradient steps on the logistic loss with a small weight penalty."""
+    sites = [re.sub(r"^(www|m|blog)\.", "", host) for host, _ in urls]
+    urls = [*urls, *((prefix + site, path) for prefix, path in PLAIN_FORMS for site in sites)]
+    blocked = [*blocked] * (len(PLAIN_FORMS) + 1)
     x = np.zeros((len(urls), FEATURES), np.float32)
     for row, url in zip(x, urls):
         found = _features(*url)
         row[found] = max(len(found), 1) ** -0.5
-    y, weights, bias = np.asarray(blocked, np.float32), np.zeros(FEATURES, np.float32), 0.0
+    y, weights, bias = np.asarray(blocked, np.float32), np.zeros(FEATURES, np.float32), UrlModel.bias
     for _ in range(rounds):
         error = y - 1 / (1 + np.exp(-(x @ weights + bias)))
         weights += 2.0 * (error @ x / len(y) - 1e-4 * weights)
-        bias += 0.5 * float(error.mean())
-    return UrlModel(weights, bias)
+    return UrlModel(weights)
 
 
 def judge_urls(
