@@ -4,9 +4,11 @@
     python -m linewright word_count /data/raw /out/words --format parquet
 
 The data folder holds the raw tables (``flow_lines.parquet``, ``hotel_lines.parquet``,
-...).  The output folder must not exist.  ``--format parquet`` (the default)
-writes the result table; ``--format text`` writes its ``text`` column, one line
-per row, in ``pos`` order when the result has one.  The batch runs
+...).  With ``--input text`` it is a text file, folder or glob of raw lines
+instead, and the result is written as text.  The output folder must not exist.
+``--format parquet`` (the default) writes the result table; ``--format text``
+writes the job's own line format in its own order, or else the result's ``text``
+column, in ``pos`` order when it has one.  The batch runs
 (``hotel_batch_run``, ``traffic_batch_run``, ...) write all their outputs into
 the output folder and print the manifest; ``--start`` / ``--end`` (ISO times)
 limit the hotel run to one arrival window.  ``city_stats`` and the hotel
@@ -24,15 +26,44 @@ import sys
 from pyspark.sql import SparkSession
 
 from linewright import jobs
+from linewright.plans import hotels, pairs, traffic, words
+from linewright.sources import read_line_files
+from linewright.sources.tables import FLOW_LINES, HOTEL_LINES, PAIR_LINES, TEXT_LINES, read_table
 
+# Jobs from raw lines to text lines: job -> (table of raw lines, what to compute, how to write it).
+LINE_JOBS = {
+    "word_count": (TEXT_LINES, words.word_count, words.write_word_count),
+    "pair_sort": (PAIR_LINES, lambda lines: lines, pairs.write_pairs),
+    "flow_totals": (FLOW_LINES, traffic.flow_totals, traffic.write_flow_totals),
+    "hotel_drop_sparse": (HOTEL_LINES, hotels.hotel_drop_sparse, hotels.write_sorted_lines),
+    "hotel_require_fields": (HOTEL_LINES, hotels.hotel_require_fields, hotels.write_sorted_lines),
+    "hotel_validate": (HOTEL_LINES, hotels.hotel_validate, hotels.write_sorted_lines),
+    "hotel_clean_chain": (HOTEL_LINES, hotels.hotel_clean_chain, hotels.write_sorted_lines),
+    "city_stats": (HOTEL_LINES, hotels.city_stats, hotels.write_city_stats),
+    "city_extremes": (HOTEL_LINES, hotels.city_stats, hotels.write_city_stats),
+    "clean_city_stats": (HOTEL_LINES, hotels.clean_city_stats, hotels.write_city_stats),
+    "city_capacity": (HOTEL_LINES, hotels.city_capacity, hotels.write_capacity),
+    "city_capacity_ranking": (HOTEL_LINES, hotels.city_capacity_ranking, hotels.write_capacity),
+    "clean_capacity_ranking": (HOTEL_LINES, hotels.clean_capacity_ranking, hotels.write_capacity),
+    "province_reject_index": (HOTEL_LINES, hotels.province_reject_index, hotels.write_province_lines),
+    "province_ranking": (HOTEL_LINES, hotels.province_ranking, hotels.write_province_lines),
+}
+# The same results under the names of their text renderings.
+LINE_JOBS |= {
+    "flow_totals_text": LINE_JOBS["flow_totals"],
+    "city_stats_text": LINE_JOBS["city_stats"],
+    "city_capacity_text": LINE_JOBS["city_capacity"],
+    "province_reject_text": LINE_JOBS["province_reject_index"],
+}
 
-# Jobs whose run also prints a report to the console: job -> report job.
+# Jobs whose run also prints a report to the console: job -> report over the same lines.
 REPORTS = {
-    "city_stats": "city_spotlight",
-    "hotel_drop_sparse": "hotel_sparse_audit",
-    "hotel_require_fields": "hotel_required_audit",
-    "hotel_validate": "hotel_validation_audit",
-    "hotel_clean_chain": "hotel_clean_chain_audit",
+    "city_stats": hotels.city_spotlight,
+    "city_extremes": hotels.city_extremes,
+    "hotel_drop_sparse": hotels.hotel_sparse_audit,
+    "hotel_require_fields": hotels.hotel_required_audit,
+    "hotel_validate": hotels.hotel_validation_audit,
+    "hotel_clean_chain": hotels.hotel_clean_chain_audit,
 }
 
 
@@ -51,13 +82,27 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(known), metavar="job", help="one of: " + ", ".join(sorted(known)))
     parser.add_argument("data_dir", help="folder holding the raw line tables")
     parser.add_argument("out_dir", help="output folder (must not exist)")
-    parser.add_argument("--format", choices=("parquet", "text"), default="parquet")
+    parser.add_argument("--input", choices=("tables", "text"), default="tables", help="what data_dir holds")
+    parser.add_argument("--format", choices=("parquet", "text"), help="default: parquet for tables, text for text")
     parser.add_argument("--start", type=dt.datetime.fromisoformat, help="first arrival time (hotel batch run)")
     parser.add_argument("--end", type=dt.datetime.fromisoformat, help="arrival time bound, exclusive (hotel batch run)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"linewright-{args.job}").getOrCreate()
     job = known[args.job]
+    if args.job in LINE_JOBS:
+        table, compute, write = LINE_JOBS[args.job]
+        lines = read_line_files(spark, args.data_dir) if args.input == "text" else read_table(spark, args.data_dir, table)
+        if (args.format or args.input) == "text":
+            write(compute(lines), args.out_dir)
+        else:
+            result = compute(lines) if args.input == "text" else job(spark, args.data_dir)
+            result.write.mode("errorifexists").parquet(args.out_dir)
+        if args.job in REPORTS:
+            REPORTS[args.job](lines).show(truncate=False)
+        return 0
+    if args.input == "text":
+        parser.error(f"{args.job} reads tables; --input text is for: {', '.join(sorted(LINE_JOBS))}")
     params = inspect.signature(job).parameters
     if "out_dir" in params:
         window = {k: v for k, v in (("start", args.start), ("end", args.end)) if k in params and v is not None}
@@ -71,8 +116,6 @@ def main(argv: list[str] | None = None) -> int:
         ordered.select("text").write.mode("errorifexists").text(args.out_dir)
     else:
         result.write.mode("errorifexists").parquet(args.out_dir)
-    if args.job in REPORTS:
-        known[REPORTS[args.job]](spark, args.data_dir).show(truncate=False)
     return 0
 
 

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # absolute end: a JVM "$" would also accept a trailing line terminator ("12\r").
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# Decimals that a decimal(38,12) holds exactly.
+SHORT_DECIMAL_PATTERN = r"^[+-]?[0-9]{1,20}(\.[0-9]{1,12})?\z"
 NAN_TEXT = "NaN"
 
 
@@ -96,9 +98,10 @@ def parse_grade(c: Column) -> Column:
 def grade_decimal(c: Column, scale: int = 12) -> Column:
     """A rating's exact decimal value, for sums that do not depend on row order.
 
-    NULL for ``NaN`` and for anything :func:`parse_grade` treats as missing.
+    NULL for ``NaN``, for anything :func:`parse_grade` treats as missing, and for
+    numbers with more than 20 digits before or 12 after the point.
     """
-    ok = F.coalesce(c.rlike(DECIMAL_PATTERN), F.lit(False))
+    ok = F.coalesce(c.rlike(SHORT_DECIMAL_PATTERN), F.lit(False))
     return F.when(ok, c.try_cast(f"decimal(38,{scale})"))
 
 

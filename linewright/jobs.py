@@ -57,6 +57,16 @@ def flow_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.flow_arrival_delays(flow_lines(spark, data_dir))
 
 
+def flow_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and site category: requests, phones, bytes and failures."""
+    return traffic.flow_category_days(flow_lines(spark, data_dir))
+
+
+def flow_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each phone's sessions, separated by more than 30 minutes without a request."""
+    return traffic.flow_sessions(flow_lines(spark, data_dir))
+
+
 def approx_phone_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct phones."""
     return traffic.approx_phone_count(flow_lines(spark, data_dir))
@@ -213,19 +223,41 @@ def hotel_batch_run(
 
 
 def traffic_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Traffic records, quarantined lines, totals lines and top phones; returns the manifest."""
-    return batch.run_traffic_batch(flow_lines(spark, data_dir), _run_folder(spark, out_dir, "traffic-batch"))
+    """Traffic records, quarantined lines, totals lines and top phones; returns what was written."""
+    manifest = batch.run_traffic_batch(flow_lines(spark, data_dir), _run_folder(spark, out_dir, "traffic-batch"))
+    return manifest.select("output", "rows")
 
 
 def word_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Routed word counts of the text corpus and of the documents, top words and bucket sizes."""
-    folder = _run_folder(spark, out_dir, "word-batch")
-    return batch.run_word_batch(text_lines(spark, data_dir), folder, documents=documents(spark, data_dir))
+    """Word counts of the text corpus in two outputs by length, top words and bucket sizes; returns what was written."""
+    manifest = batch.run_word_batch(text_lines(spark, data_dir), _run_folder(spark, out_dir, "word-batch"))
+    return manifest.select("output", "rows")
 
 
 def pair_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sorted pair lines and quarantined lines; returns the manifest."""
-    return batch.run_pair_batch(pair_lines(spark, data_dir), _run_folder(spark, out_dir, "pair-batch"))
+    """Sorted pair lines and quarantined lines; returns what was written."""
+    manifest = batch.run_pair_batch(pair_lines(spark, data_dir), _run_folder(spark, out_dir, "pair-batch"))
+    return manifest.select("output", "rows")
+
+
+def hotel_drop_sparse_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed hotel records that miss at most three of nine columns."""
+    return hotels.hotel_drop_sparse_records(hotel_lines(spark, data_dir))
+
+
+def hotel_sparse_records_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed hotel records read, kept and removed by that rule."""
+    return hotels.hotel_sparse_records_audit(hotel_lines(spark, data_dir))
+
+
+def hotel_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel: its latest line and its history in the exports."""
+    return hotels.hotel_current_listings(hotel_lines(spark, data_dir))
+
+
+def city_top_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated hotels of every city, from clean lines."""
+    return hotels.city_top_hotels(hotel_lines(spark, data_dir))
 
 
 def clean_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +333,11 @@ def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_variants(text_lines(spark, data_dir))
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word and source: occurrences, first line and weight."""
+    return words.word_index(text_lines(spark, data_dir))
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct tokens."""
     return words.approx_vocabulary_size(text_lines(spark, data_dir))

@@ -7,11 +7,13 @@ from linewright.operators.quality import (
     below,
     dedupe_rows,
     drop_header_rows,
+    drop_sparse_records,
     drop_sparse_rows,
     fill_missing,
     is_label,
     keep_allowed,
     keep_below,
+    missing_values,
     present_keep,
     removal_audit,
     require_fields,
@@ -27,6 +29,7 @@ __all__ = [
     "below",
     "dedupe_rows",
     "drop_header_rows",
+    "drop_sparse_records",
     "drop_sparse_rows",
     "exact_mean",
     "extremes",
@@ -35,6 +38,7 @@ __all__ = [
     "keep_allowed",
     "keep_below",
     "length_bucket",
+    "missing_values",
     "number_rows",
     "present_keep",
     "rank_descending",

@@ -125,3 +125,13 @@ def validation_audit(distinct_rows: DataFrame, rules: Mapping[str, Column], copi
     aggs = [F.count_if(F.coalesce(rule, F.lit(False))).cast("bigint").alias(name) for name, rule in rules.items()]
     aggs.append(F.coalesce(F.sum(F.col(copies) - 1), F.lit(0)).cast("bigint").alias("duplicates"))
     return distinct_rows.agg(*aggs)
+
+
+def missing_values(cols: Sequence[str]) -> Column:
+    """How many of the named columns are NULL, wherever they stand in the record."""
+    return sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+
+
+def drop_sparse_records(df: DataFrame, cols: Sequence[str], max_missing: int = 3, name: str = "missing") -> DataFrame:
+    """Keep typed rows that miss at most ``max_missing`` of ``cols``; ``name`` says how many."""
+    return df.withColumn(name, missing_values(cols)).filter(F.col(name) <= max_missing)

@@ -7,7 +7,7 @@ reports (JSON records of at most a few rows).  The run's input is split once
 outputs, so it is scanned once per run; it is released when the run ends.
 Every output folder must not exist yet, so a run never replaces an earlier
 run's results.  Independent outputs are written by concurrent Spark jobs.  A
-run returns a lazy manifest with one row per output (output, kind, path,
+run stores and returns a manifest with one row per output (output, kind, path,
 rows).  The hotel run can be limited to the export files received in
 ``[start, end)``.
 """
@@ -19,38 +19,60 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewright.plans import hotels, pairs, traffic, words
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def arrival_window(hotel_lines: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
-    """Rows whose file arrived in ``[start, end)``; an open bound is unbounded."""
+    """Rows whose file arrived in ``[start, end)``; an open bound is unbounded, a time without a zone is UTC."""
     rows = hotel_lines
     if start is not None:
-        rows = rows.filter(F.col("received_at") >= F.lit(start))
+        rows = rows.filter(F.col("received_at") >= _instant(start))
     if end is not None:
-        rows = rows.filter(F.col("received_at") < F.lit(end))
+        rows = rows.filter(F.col("received_at") < _instant(end))
     return rows
 
 
+def _instant(time: dt.datetime) -> Column:
+    time = time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((time - EPOCH) // dt.timedelta(microseconds=1)))
+
+
 def _run_outputs(spark, base: str, outputs, parallel_jobs: int) -> DataFrame:
-    """Write every (name, kind, write) output under ``base`` and return the manifest."""
-    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        for done in [pool.submit(write, f"{base}/{name}") for name, _, write in outputs]:
-            done.result()
-    counts = []
-    for name, kind, _ in outputs:
-        path = f"{base}/{name}"
-        # Reports are JSON lines, one per row, so they are counted as text lines like the line outputs.
-        written = spark.read.parquet(path) if kind == "table" else spark.read.text(path)
-        counts.append(
-            written.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("output"), F.lit(kind).alias("kind"), F.lit(path).alias("path"), "rows"
+    """Write every (name, kind, write) output and the manifest under ``base``; return the manifest.
+
+    ``base`` must not exist.  If an output fails, what this run wrote there is
+    removed again, so the run can be repeated.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(base)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder):
+        raise FileExistsError(f"{base} exists already")
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            for done in [pool.submit(write, f"{base}/{name}") for name, _, write in outputs]:
+                done.result()
+        counts = []
+        for name, kind, _ in outputs:
+            path = f"{base}/{name}"
+            # A record ends at a line feed only; it may hold other control characters.
+            written = spark.read.parquet(path) if kind == "table" else spark.read.text(path, lineSep="\n")
+            counts.append(
+                written.agg(F.count(F.lit(1)).alias("rows")).select(
+                    F.lit(name).alias("output"), F.lit(kind).alias("kind"), F.lit(path).alias("path"), "rows"
+                )
             )
-        )
-    return reduce(DataFrame.unionByName, counts)
+        manifest = reduce(DataFrame.unionByName, counts)
+        manifest.coalesce(1).write.json(f"{base}/manifest")
+    except BaseException:
+        files.delete(folder, True)
+        raise
+    return spark.read.schema(manifest.schema).json(f"{base}/manifest")
 
 
 def _lines(write, rows: DataFrame):
@@ -92,6 +114,8 @@ def run_hotel_batch(
         ("city_capacity_ranking", "lines", lambda p: hotels.write_capacity(hotels.city_capacity_ranking(lines), p)),
         ("province_index", "lines", _lines(hotels.write_province_lines, hotels.province_reject_index(lines))),
         ("province_ranking", "lines", lambda path: hotels.write_province_lines(hotels.province_ranking(lines), path)),
+        ("clean_city_stats", "lines", lambda path: hotels.write_city_stats(hotels.clean_city_stats(lines), path)),
+        ("clean_capacity_ranking", "lines", lambda p: hotels.write_capacity(hotels.clean_capacity_ranking(lines), p)),
     ]
     try:
         return _run_outputs(hotel_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
@@ -103,10 +127,10 @@ def run_traffic_batch(flow_lines: DataFrame, out_dir: str, parallel_jobs: int =
     """Typed records, quarantined lines, per-phone totals lines and the top-phones report."""
     lines = traffic.with_fields(flow_lines).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = [
-        ("records", "table", _table(traffic.flow_records(lines))),
-        ("rejects", "table", _table(traffic.flow_rejects(lines))),
-        ("totals", "lines", _lines(traffic.write_flow_totals, traffic.flow_totals(lines))),
-        ("top_phones", "report", _report(traffic.flow_top_phones(lines))),
+        ("flow_records", "table", _table(traffic.flow_records(lines))),
+        ("flow_rejects", "table", _table(traffic.flow_rejects(lines))),
+        ("flow_totals", "lines", _lines(traffic.write_flow_totals, traffic.flow_totals(lines))),
+        ("flow_top_phones", "report", _report(traffic.flow_top_phones(lines))),
     ]
     try:
         return _run_outputs(flow_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
@@ -117,16 +141,17 @@ def run_traffic_batch(flow_lines: DataFrame, out_dir: str, parallel_jobs: int =
 def run_word_batch(
     text_lines: DataFrame, out_dir: str, parallel_jobs: int = 4, documents: DataFrame | None = None
 ) -> DataFrame:
-    """Word counts routed to ``bucket=0`` / ``bucket=1`` folders, the top words and bucket sizes.
+    """Word counts in two outputs by word length, each sorted by word, the top words and bucket sizes.
 
-    With ``documents``, the document corpus's word count is routed the same way
-    into ``document_word_count``.
+    With ``documents``, the document corpus's word count is routed into
+    ``bucket=0`` / ``bucket=1`` folders of ``document_word_count``.
     """
     counts = words.word_count(text_lines).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = [
-        ("word_count", "lines", _lines(words.write_word_count, counts)),
+        ("bucket_0", "lines", _lines(words.write_words, counts.filter("bucket = 0"))),
+        ("bucket_1", "lines", _lines(words.write_words, counts.filter("bucket = 1"))),
         ("top_words", "report", _report(words.top_of_counts(counts))),
-        ("bucket_summary", "report", _report(words.bucket_sizes(counts))),
+        ("word_bucket_summary", "report", _report(words.bucket_sizes(counts))),
     ]
     if documents is not None:
         doc_counts = words.document_word_count(documents)
@@ -140,7 +165,7 @@ def run_word_batch(
 def run_pair_batch(pair_lines: DataFrame, out_dir: str, parallel_jobs: int = 2) -> DataFrame:
     """Sorted pair lines and the quarantined lines without a valid number."""
     outputs = [
-        ("sorted", "lines", lambda path: pairs.write_pairs(pairs.pair_sort(pair_lines), path)),
-        ("rejects", "table", _table(pairs.pair_rejects(pair_lines))),
+        ("pair_sort", "lines", _lines(pairs.write_pairs, pair_lines)),
+        ("pair_rejects", "table", _table(pairs.pair_rejects(pair_lines))),
     ]
     return _run_outputs(pair_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)

@@ -19,7 +19,7 @@ distinct line once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewright.functions import (
@@ -40,12 +40,14 @@ from linewright.operators import (
     below,
     dedupe_rows,
     drop_header_rows,
+    drop_sparse_records,
     drop_sparse_rows,
     exact_mean,
     extremes,
     fill_missing,
     is_label,
     keep_allowed,
+    missing_values,
     number_rows,
     present_keep,
     rank_descending,
@@ -64,6 +66,7 @@ SEP = ","
 
 # Field positions (0-based) in a hotel export line.
 HOTEL_CODE = 0
+NAME = 1
 PROVINCE = 3
 CITY = 4
 STAR = 7
@@ -349,6 +352,61 @@ def hotel_city_variants(hotel_lines: DataFrame) -> DataFrame:
     )
 
 
+# Columns of a typed record that should be filled in.
+LISTING_COLUMNS = ("hotel_code", "province", "city", "star", "rooms", "grade", "reviews", "bookings", "rejected")
+
+
+def hotel_drop_sparse_records(hotel_lines: DataFrame) -> DataFrame:
+    """Typed records that miss at most three of the listing columns, with how many they miss."""
+    typed = hotel_records(hotel_lines).select("line_id", *LISTING_COLUMNS)
+    return drop_sparse_records(typed, LISTING_COLUMNS, MAX_EMPTY)
+
+
+def hotel_sparse_records_audit(hotel_lines: DataFrame) -> DataFrame:
+    """rows_in, rows_kept, rows_removed of the rule for typed records."""
+    return removal_audit(hotel_records(hotel_lines), missing_values(LISTING_COLUMNS) <= MAX_EMPTY)
+
+
+def hotel_current_listings(hotel_lines: DataFrame) -> DataFrame:
+    """Per hotel code: its latest line, when it was first and last exported, and its exports and versions.
+
+    Copies of a line are combined first, so only distinct lines meet per hotel.
+    """
+    coded = records(hotel_lines).select(field_text("fields", HOTEL_CODE).alias("hotel_code"), "line_id", "line", "received_at")
+    newest = F.struct("received_at", "line_id")
+    versions = coded.filter(F.length("hotel_code") > 0).groupBy("hotel_code", "line").agg(
+        F.max(newest).alias("newest"), F.min("received_at").alias("first_seen"), F.count(F.lit(1)).alias("copies")
+    )
+    listings = versions.groupBy("hotel_code").agg(
+        F.max("newest").alias("newest"),
+        F.max_by("line", "newest").alias("line"),
+        F.min("first_seen").alias("first_seen"),
+        F.sum("copies").cast("bigint").alias("exported"),
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+    )
+    last = F.col("newest.received_at").alias("last_seen")
+    return listings.select("hotel_code", "newest.line_id", "line", "first_seen", last, "exported", "versions")
+
+
+def city_top_hotels(hotel_lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-rated clean lines of every city, ties by reviews and then by line.
+
+    Each task keeps only its own best ``k`` lines of a city before the shuffle.
+    """
+    f = F.col("fields")
+    rated = clean_lines(hotel_lines).select(
+        field_text(f, CITY).alias("city"),
+        "line",
+        empty_to_null(field(f, HOTEL_CODE)).alias("hotel_code"),
+        empty_to_null(field(f, NAME)).alias("name"),
+        parse_grade(field(f, GRADE)).alias("grade"),
+        parse_integer(field(f, REVIEWS)).alias("reviews"),
+    )
+    best = Window.partitionBy("city").orderBy(F.desc("grade"), F.desc_nulls_last("reviews"), "line")
+    ranked = rated.filter(F.length("city") > 0).withColumn("pos", F.row_number().over(best)).filter(F.col("pos") <= k)
+    return ranked.select("city", "pos", "hotel_code", "name", "grade", "reviews")
+
+
 # ---------------------------------------------------------------------------
 # City statistics
 
@@ -362,6 +420,8 @@ def city_values(lines_with_fields: DataFrame) -> DataFrame:
         F.coalesce(parse_integer(field(f, BOOKINGS)), F.lit(0)).alias("bookings"),
         F.coalesce(parse_integer(field(f, REVIEWS)), F.lit(0)).alias("reviews"),
         F.coalesce(grade_decimal(grade_text), F.lit(0).cast("decimal(38,12)")).alias("grade"),
+        # Numbers too long for the exact sum are added up apart, as doubles.
+        F.when(grade_decimal(grade_text).isNull() & (grade_text != "NaN"), parse_grade(grade_text)).alias("long_grade"),
         F.coalesce(grade_text == "NaN", F.lit(False)).alias("grade_nan"),
     )
     return values.filter(F.length("city") > 0)
@@ -375,6 +435,7 @@ def city_sums(values: DataFrame) -> DataFrame:
         {
             "total_bookings": F.sum("bookings").cast("bigint"),
             "grade_sum": F.sum("grade"),
+            "long_grade_sum": F.coalesce(F.sum("long_grade"), F.lit(0.0)),
             "grade_rows": F.count(F.lit(1)).cast("bigint"),
             "any_nan": F.max("grade_nan"),
             "total_reviews": F.sum("reviews").cast("bigint"),
@@ -387,7 +448,10 @@ def city_from_sums(sums: DataFrame) -> DataFrame:
     return sums.select(
         "city",
         "total_bookings",
-        exact_mean(F.col("grade_sum"), F.col("grade_rows"), F.col("any_nan")).alias("avg_grade"),
+        (
+            exact_mean(F.col("grade_sum"), F.col("grade_rows"), F.col("any_nan"))
+            + F.col("long_grade_sum") / F.col("grade_rows")
+        ).alias("avg_grade"),
         "total_reviews",
     )
 

@@ -349,3 +349,31 @@ sp AS (
 SELECT city_key, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(lines) AS BIGINT) AS lines,
        arg_max(city, (lines, city)) AS main_spelling
 FROM sp GROUP BY city_key"""
+
+HOTEL_CURRENT_LISTINGS_SQL = f"""WITH {RECORDS}
+SELECT f[1] AS hotel_code, arg_max(line_id, (received_at, line_id)) AS line_id,
+       arg_max(line, (received_at, line_id)) AS line, CAST(min(received_at) AS TIMESTAMP) AS first_seen,
+       CAST(max(received_at) AS TIMESTAMP) AS last_seen, CAST(count(*) AS BIGINT) AS exported,
+       CAST(count(DISTINCT line) AS BIGINT) AS versions
+FROM rec WHERE {_present('f[1]')} GROUP BY 1"""
+
+HOTEL_DROP_SPARSE_RECORDS_SQL = f"""WITH typed AS ({HOTEL_RECORDS_SQL}),
+counted AS (
+  SELECT line_id, hotel_code, province, city, star, rooms, grade, reviews, bookings, rejected,
+         CAST(9 - (count(hotel_code) + count(province) + count(city) + count(star) + count(rooms) + count(grade)
+                   + count(reviews) + count(bookings) + count(rejected)) AS INTEGER) AS missing
+  FROM typed GROUP BY ALL
+)
+SELECT * FROM counted WHERE missing <= 3"""
+
+CITY_TOP_HOTELS_SQL = f"""WITH {_CLEAN},
+fields AS (SELECT line, string_split(rtrim(line, ','), ',') AS f FROM clean),
+rated AS (
+  SELECT f[5] AS city, line, nullif(f[1], '') AS hotel_code, nullif(f[2], '') AS name, {_grade('f[12]')} AS grade,
+         {_int('f[13]')} AS reviews
+  FROM fields WHERE {_present('f[5]')}
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY grade DESC, reviews DESC NULLS LAST, line) AS pos FROM rated
+)
+SELECT city, CAST(pos AS INTEGER) AS pos, hotel_code, name, grade, reviews FROM placed WHERE pos <= 10"""

@@ -50,6 +50,7 @@ def pair_sort(pair_lines: DataFrame) -> DataFrame:
     return number_rows(keyed, ["_key", "second", "line_id"]).select("pos", "first", "second")
 
 
-def write_pairs(sorted_pairs: DataFrame, path: str) -> None:
-    """Write ``first<TAB>second`` lines in pos order; fails if ``path`` exists."""
-    write_delimited(sorted_pairs, path, ["first", "second"], SEP, order_by=["pos"])
+def write_pairs(pair_lines: DataFrame, path: str) -> None:
+    """Write the valid pairs as ``first<TAB>second`` lines, sorted once; fails if ``path`` exists."""
+    order = [utf16_order_key("first"), "second", "line_id"]
+    write_delimited(pairs(pair_lines), path, ["first", "second"], SEP, order_by=order)

@@ -14,7 +14,7 @@ one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewright.functions import (
@@ -41,8 +41,12 @@ COUNTERS = {"up_flow": 6, "down_flow": 7, "up_count_flow": 8, "down_count_flow":
 STATUS = 10
 # A parseable record has at least this many fields.
 MIN_FIELDS = 10
-# Largest epoch-millisecond value that still converts to a timestamp.
-MAX_EPOCH_MILLIS = 9_000_000_000_000_000 // 1000
+# Largest epoch-millisecond value that still converts to a timestamp (64-bit microseconds).
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+# Event times from 1970 to 9999, the range that reports by day or session use.
+REPORTED_MILLIS = (0, 253_402_300_799_999)
+SESSION_GAP_MILLIS = 30 * 60 * 1000
+HOUR_MILLIS = 60 * 60 * 1000
 
 
 def with_fields(flow_lines: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def is_parseable(fields: Column | str = "fields") -> Column:
 
 def _epoch_millis(text: Column) -> Column:
     millis = parse_integer(text)
-    return F.when(F.abs(millis) <= MAX_EPOCH_MILLIS, F.timestamp_millis(millis))
+    return F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
 
 
 def flow_records(flow_lines: DataFrame) -> DataFrame:
@@ -168,10 +172,90 @@ def flow_resend_audit(flow_lines: DataFrame) -> DataFrame:
 
 
 # A line counts as late when it reaches the collector more than this long after its event time.
-LATE_AFTER = "1 day"
+LATE_AFTER_MICROS = 24 * 3_600_000_000
 MICROS_PER_HOUR = 3_600_000_000.0
 
 
+def utc_day(millis: Column) -> Column:
+    """The UTC date of an epoch-millisecond value, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(millis / F.lit(24 * HOUR_MILLIS)).cast("int"))
+
+
+def distinct_events(flow_lines: DataFrame) -> DataFrame:
+    """Parseable records with an event time from 1970 to 9999, re-sent lines counted once.
+
+    Copies are recognised by a digest of the line, so whole lines are not shuffled.
+    """
+    f = F.col("fields")
+    events = (
+        with_fields(flow_lines)
+        .filter(is_parseable())
+        .select(
+            F.sha2(F.col("line"), 256).alias("digest"),
+            parse_integer(field(f, EVENT_TIME)).alias("millis"),
+            field(f, PHONE).alias("phone"),
+            field_text(f, CATEGORY).alias("category"),
+            *[parse_integer(field(f, COUNTERS[name])).alias(name) for name in ("up_count_flow", "down_count_flow")],
+            parse_integer(field(f, STATUS), "int").alias("status"),
+        )
+        .filter(F.col("millis").between(*REPORTED_MILLIS))
+    )
+    return events.dropDuplicates(["digest"])
+
+
+def flow_category_days(flow_lines: DataFrame) -> DataFrame:
+    """Per UTC day of the event and site category: requests, distinct phones, bytes up and down, failed requests."""
+    events = distinct_events(flow_lines).withColumn("event_day", utc_day(F.col("millis")))
+    return summarize(
+        events,
+        ["event_day", "category"],
+        {
+            "requests": F.count(F.lit(1)).cast("bigint"),
+            "phones": F.count_distinct("phone").cast("bigint"),
+            "up_count_flow": F.sum("up_count_flow").cast("bigint"),
+            "down_count_flow": F.sum("down_count_flow").cast("bigint"),
+            "failed": F.count_if(F.col("status").between(400, 599)).cast("bigint"),
+        },
+    )
+
+
+def flow_sessions(flow_lines: DataFrame) -> DataFrame:
+    """Per phone, runs of requests at most 30 minutes apart: start, end, requests and bytes.
+
+    Requests are ordered inside each (phone, hour), so a phone with a large share
+    of the log is spread over its hours.  One summary row per phone and hour then
+    tells each hour where the one before it ended and how many sessions came
+    earlier.
+    """
+    events = distinct_events(flow_lines).select(
+        "phone",
+        "millis",
+        F.floor(F.col("millis") / HOUR_MILLIS).alias("hour"),
+        (F.col("up_count_flow") + F.col("down_count_flow")).alias("bytes"),
+    )
+    inside = Window.partitionBy("phone", "hour").orderBy("millis")
+    starts = F.coalesce((F.col("millis") - F.lag("millis").over(inside) > SESSION_GAP_MILLIS).cast("int"), F.lit(0))
+    events = events.withColumn("starts", starts).withColumn("step", F.sum("starts").over(inside))
+
+    hours = events.groupBy("phone", "hour").agg(
+        F.min("millis").alias("first"), F.max("millis").alias("last"), F.sum("starts").alias("inner")
+    )
+    by_hour = Window.partitionBy("phone").orderBy("hour")
+    opens = F.coalesce((F.col("first") - F.lag("last").over(by_hour) > SESSION_GAP_MILLIS).cast("int"), F.lit(0))
+    earlier = F.coalesce(F.sum("inner").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    hours = hours.withColumn("opens", opens).select(
+        "phone", "hour", (earlier + F.sum("opens").over(by_hour)).alias("before")
+    )
+    numbered = events.join(hours, ["phone", "hour"]).withColumn("session", F.col("before") + F.col("step"))
+    sessions = numbered.groupBy("phone", "session").agg(
+        F.timestamp_millis(F.min("millis")).alias("started_at"),
+        F.timestamp_millis(F.max("millis")).alias("ended_at"),
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.sum("bytes").cast("bigint").alias("total_bytes"),
+    )
+    return sessions.drop("session")
+
+
 def flow_arrival_delays(flow_lines: DataFrame) -> DataFrame:
     """Per arrival day (UTC): parseable lines, lines late by more than a day, and the largest delay in hours.
 
@@ -181,9 +265,10 @@ def flow_arrival_delays(flow_lines: DataFrame) -> DataFrame:
     """
     records = flow_records(flow_lines).filter(F.col("event_time").isNotNull())
     delay_micros = F.unix_micros("received_at") - F.unix_micros("event_time")
-    late = F.col("received_at") > F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}")
     per_day = records.select(
-        F.to_date(F.col("received_at")).alias("arrival_day"), late.alias("late"), delay_micros.alias("delay")
+        utc_day(F.unix_millis("received_at")).alias("arrival_day"),
+        (delay_micros > LATE_AFTER_MICROS).alias("late"),
+        delay_micros.alias("delay"),
     )
     return summarize(
         per_day,

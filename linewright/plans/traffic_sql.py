@@ -61,7 +61,7 @@ FROM ranked ORDER BY pos LIMIT 10"""
 
 FLOW_RECORDS_SQL = f"""WITH {SPLIT}
 SELECT line_id, CAST(received_at AS TIMESTAMP) AS received_at,
-       CASE WHEN abs({_int('f[1]')}) <= 9000000000000000 THEN make_timestamp({_int('f[1]')} * 1000) END AS event_time,
+       CASE WHEN abs({_int('f[1]')}) <= 9223372036854775 THEN make_timestamp({_int('f[1]')} * 1000) END AS event_time,
        f[2] AS phone, f[3] AS mac, f[4] AS ip, nullif(f[5], '') AS host, nullif(f[6], '') AS category,
        {_int('f[7]')} AS up_flow, {_int('f[8]')} AS down_flow, {_int('f[9]')} AS up_count_flow,
        {_int('f[10]')} AS down_count_flow, {_int('f[11]', 'INTEGER')} AS status
@@ -80,9 +80,35 @@ FROM fs WHERE length(coalesce(f[2], '')) > 0 GROUP BY 1"""
 FLOW_ARRIVAL_DELAYS_SQL = f"""WITH {SPLIT},
 rec AS (
   SELECT CAST(received_at AS TIMESTAMP) AS received_at, make_timestamp({_int('f[1]')} * 1000) AS event_time
-  FROM fs WHERE {_PARSEABLE} AND abs({_int('f[1]')}) <= 9000000000000000
+  FROM fs WHERE {_PARSEABLE} AND abs({_int('f[1]')}) <= 9223372036854775
 )
 SELECT CAST(received_at AS DATE) AS arrival_day, CAST(count(*) AS BIGINT) AS lines,
        CAST(count_if(received_at > event_time + INTERVAL 1 DAY) AS BIGINT) AS late_lines,
        max(epoch_us(received_at) - epoch_us(event_time)) / 3600000000.0 AS max_delay_hours
 FROM rec GROUP BY 1"""
+
+_EVENTS = f"""{SPLIT},
+ev AS (
+  SELECT DISTINCT line, {_int('f[1]')} AS millis, f[2] AS phone, coalesce(f[6], '') AS category,
+         {_int('f[9]')} AS up_bytes, {_int('f[10]')} AS down_bytes, {_int('f[11]', 'INTEGER')} AS status
+  FROM fs WHERE {_PARSEABLE} AND {_int('f[1]')} BETWEEN 0 AND 253402300799999
+)"""
+
+FLOW_CATEGORY_DAYS_SQL = f"""WITH {_EVENTS}
+SELECT CAST(make_timestamp(millis * 1000) AS DATE) AS event_day, category, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(DISTINCT phone) AS BIGINT) AS phones, CAST(sum(up_bytes) AS BIGINT) AS up_count_flow,
+       CAST(sum(down_bytes) AS BIGINT) AS down_count_flow,
+       CAST(count_if(status BETWEEN 400 AND 599) AS BIGINT) AS failed
+FROM ev GROUP BY 1, 2"""
+
+FLOW_SESSIONS_SQL = f"""WITH {_EVENTS},
+marked AS (
+  SELECT *, CASE WHEN millis - lag(millis) OVER (PARTITION BY phone ORDER BY millis) <= 1800000 THEN 0 ELSE 1 END AS new
+  FROM ev
+),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY phone ORDER BY millis ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT phone, make_timestamp(min(millis) * 1000) AS started_at, make_timestamp(max(millis) * 1000) AS ended_at,
+       CAST(count(*) AS BIGINT) AS requests, CAST(sum(up_bytes + down_bytes) AS BIGINT) AS total_bytes
+FROM numbered GROUP BY phone, session"""

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from linewright.functions import join_text
 from linewright.operators import length_bucket, tokenize, top_k
-from linewright.sources import write_routed
+from linewright.sources import write_delimited, write_routed
 
 # Words at least this many UTF-16 code units long go to bucket 0, shorter ones to bucket 1.
 BUCKET_THRESHOLD = 5
 # approx_top_words reports tokens holding at least this share of all token occurrences.
 HEAVY_SHARE = 0.01
+# Tokens that a sketch of frequent tokens follows.
+TRACKED_WORDS = 20_000
 
 
 def word_tokens(text_lines: DataFrame) -> DataFrame:
@@ -48,6 +50,11 @@ def write_word_count(counts: DataFrame, path: str) -> None:
     write_routed(counts, path, "bucket", text=join_text("\t", F.col("word"), F.col("n")), order_by=["word"])
 
 
+def write_words(counts: DataFrame, path: str) -> None:
+    """Write ``word<TAB>n`` lines sorted by word; fails if ``path`` exists."""
+    write_delimited(counts, path, ["word", "n"], "\t", order_by=["word"])
+
+
 def top_of_counts(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of a word count, pos 1..k, ties by word."""
     return top_k(counts.select("word", "n"), [F.col("n").desc(), F.col("word")], k)
@@ -87,18 +94,36 @@ def approx_vocabulary_size(text_lines: DataFrame, rsd: float = 0.015) -> DataFra
 
 
 def approx_top_words(text_lines: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Tokens holding at least ``share`` of all token occurrences, with their counts.
+    """Tokens holding at least ``share`` of all token occurrences, with estimated counts.
 
-    Counts come from the partially aggregated word count, so every reported
-    count is exact (well within the promised error).  The corpus total is a
-    scalar subquery over the same counts, not a join.
+    Every task keeps a sketch of TRACKED_WORDS frequent tokens, and only the
+    sketches are merged, so the vocabulary is never shuffled.  A count is never
+    too low and at most about 0.02 % of all occurrences too high, so no token is
+    missed and one that close below the share may be reported too.
     """
-    counts = word_count(text_lines).select("word", "n")
-    total = counts.select(F.sum("n")).scalar()
+    most = 2 * int(1 / share)
+    sketch = tokenize(text_lines, "line").agg(
+        F.expr(f"approx_top_k(token, {most}, {TRACKED_WORDS})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    found = sketch.select("total", F.explode("top").alias("t"))
     # Compared in exact decimals: a word holding exactly the share must not be lost to rounding.
-    threshold = F.lit(str(share)).cast("decimal(38,18)") * total.cast("decimal(38,0)")
-    heavy = counts.filter(F.col("n").cast("decimal(38,0)") >= threshold)
-    return heavy.select("word", F.col("n").alias("n_est"))
+    heavy = found.filter(F.col("t.count") >= F.lit(str(share)).cast("decimal(18,12)") * F.col("total"))
+    return heavy.select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("n_est"))
+
+
+def word_index(text_lines: DataFrame) -> DataFrame:
+    """Per word and source: occurrences, first line, sources holding the word, and the word's weight there.
+
+    The weight is the occurrences times the logarithm of all sources over those
+    holding the word, so a word found everywhere weighs nothing.
+    """
+    tokens = tokenize(text_lines, "line", keep=("source", "line_no")).filter(F.length("token") > 0)
+    places = tokens.groupBy(F.col("token").alias("word"), "source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.min("line_no").alias("first_line")
+    )
+    spread = places.groupBy("word").agg(F.count(F.lit(1)).cast("bigint").alias("sources"))
+    everywhere = text_lines.select(F.count_distinct("source")).scalar()
+    return places.join(spread, "word").withColumn("weight", F.col("n") * F.log(everywhere / F.col("sources")))
 
 
 # Punctuation and white space stripped from both ends of a token before comparing spellings.

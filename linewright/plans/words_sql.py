@@ -71,3 +71,13 @@ keyed AS (SELECT word, n, lower(regexp_replace(word, '^[\\p{P}\\s]+|[\\p{P}\\s]+
 SELECT word_key, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(n) AS BIGINT) AS n, arg_max(word, (n, word)) AS main_spelling
 FROM keyed WHERE length(word_key) > 0 GROUP BY word_key"""
 )
+
+WORD_INDEX_SQL = f"""WITH tok AS (SELECT source, line_no, unnest({_tokens('line')}) AS word FROM text_lines),
+places AS (
+  SELECT word, source, CAST(count(*) AS BIGINT) AS n, min(line_no) AS first_line
+  FROM tok WHERE word <> '' GROUP BY ALL
+),
+spread AS (SELECT *, count(*) OVER (PARTITION BY word) AS sources FROM places)
+SELECT word, source, n, first_line, CAST(sources AS BIGINT) AS sources,
+       n * ln((SELECT count(DISTINCT source) FROM text_lines) / sources) AS weight
+FROM spread"""

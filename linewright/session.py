@@ -8,19 +8,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "linewright", **conf: str
+    master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "linewright", **conf: str
 ) -> SparkSession:
     """A session with adaptive execution on, UTC time, RocksDB streaming state, and no web UI.
 
-    On a cluster leave ``master`` to the launcher and size ``shuffle_partitions``
-    so that one shuffle partition holds roughly 128-256 MB of data; adaptive
-    execution merges smaller ones.  Extra settings are passed as keyword
+    ``master`` and ``shuffle_partitions`` are left to the launcher and the cluster's
+    settings unless given.  Size the latter so that one shuffle partition holds
+    roughly 128-256 MB of data; adaptive execution merges smaller ones.  Extra settings are passed as keyword
     arguments with ``__`` for ``.`` (``spark__checkpoint__dir="hdfs:///shared"``).
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -34,6 +32,10 @@ def build_session(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
     )
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

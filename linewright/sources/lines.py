@@ -45,12 +45,17 @@ def with_fields(lines: DataFrame, sep: str, line: str = "line", name: str = "fie
     The split runs inside a one-row generator rather than a projection.  A
     later filter on the fields then reads the materialized array; through a
     projection, the optimizer would push the filter down and repeat the split
-    in every predicate that touches a field.  Lines that already carry
-    ``name`` (split once and reused by several jobs) are returned unchanged.
+    in every predicate that touches a field.  Lines that were already split
+    on the same separator are returned unchanged; any other column called
+    ``name`` is replaced.
     """
+    mark = {"separator": sep}
     if name in lines.columns:
-        return lines
-    return lines.select("*", F.inline(F.array(F.struct(split_fields(line, sep).alias(name)))))
+        if lines.schema[name].metadata == mark:
+            return lines
+        lines = lines.drop(name)
+    split = lines.select("*", F.inline(F.array(F.struct(split_fields(line, sep).alias(name)))))
+    return split.withMetadata(name, mark)
 
 
 def typed_field(fields: Column, position: int, type_name: str, on_error: str = "null") -> Column:
@@ -58,18 +63,21 @@ def typed_field(fields: Column, position: int, type_name: str, on_error: str = "
 
     Integers must be plain decimal ASCII with an optional sign.  ``on_error``
     is ``"null"`` to turn malformed numbers into NULL or ``"fail"`` to stop the
-    job on them with an ANSI cast error.
+    job on them; both use the same rules.
     """
     text = empty_to_null(field(fields, position))
     if type_name == "string":
         return text
-    if on_error == "fail":
-        return text.cast(type_name)
     if type_name in ("int", "bigint", "smallint", "tinyint"):
-        return parse_integer(text, type_name)
-    if type_name == "double":
-        return parse_grade(text)
-    return text.try_cast(type_name)
+        value = parse_integer(text, type_name)
+    elif type_name == "double":
+        value = parse_grade(text)
+    else:
+        value = text.try_cast(type_name)
+    if on_error == "fail":
+        problem = F.raise_error(F.concat(F.lit(f"field {position} is not a valid {type_name}: "), text))
+        return F.when(text.isNotNull() & value.isNull(), problem.cast(type_name)).otherwise(value)
+    return value
 
 
 def read_delimited(

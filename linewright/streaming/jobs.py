@@ -28,17 +28,25 @@ from linewright.sources.tables import FLOW_LINES, HOTEL_LINES, SCHEMAS, TEXT_LIN
 from linewright.streaming.stored import KeyedTable, upsert_into
 
 
+# Files of one micro-batch, at most.
+MAX_FILES = 1000
+# Spark passes over files older than this behind the newest one; a hundred years means none.
+MAX_FILE_AGE = "36500d"
+
+
 def line_stream(
-    spark: SparkSession, source_dir: str, schema: StructType | str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, schema: StructType | str, max_files_per_trigger: int = MAX_FILES
 ) -> DataFrame:
     """Stream of rows from Parquet files arriving in ``source_dir``, oldest files first.
 
     The schema is declared, so a stream can start before the first file lands.
+    A file counts however old it is: moving a finished export keeps its old time.
     """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source_dir)
     )
 
@@ -116,7 +124,7 @@ def flow_totals_stream(
     source_dir: str,
     table_root: str,
     checkpoint_root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MAX_FILES,
     schema: StructType | str | None = None,
     state_partitions: int | None = None,
     processing_time: str | None = None,
@@ -184,7 +192,7 @@ def hotel_dedupe_stream(
     source_dir: str,
     table_root: str,
     checkpoint_root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MAX_FILES,
     schema: StructType | str | None = None,
     state_partitions: int | None = None,
     processing_time: str | None = None,
@@ -207,7 +215,7 @@ def city_stats_incremental(
     source_dir: str,
     table_root: str,
     checkpoint_root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MAX_FILES,
     schema: StructType | str | None = None,
     state_partitions: int | None = None,
     processing_time: str | None = None,
@@ -227,7 +235,7 @@ def city_stats_incremental(
 def stored_city_stats(table: KeyedTable) -> DataFrame:
     """seq, city, total_bookings, avg_grade, total_reviews from the stored per-city totals."""
     schema = (
-        "city string, total_bookings bigint, grade_sum decimal(38,12), grade_rows bigint, "
+        "city string, total_bookings bigint, grade_sum decimal(38,12), long_grade_sum double, grade_rows bigint, "
         "any_nan boolean, total_reviews bigint"
     )
     return hotels.number_cities(hotels.city_from_sums(_current(table, schema)))
@@ -241,7 +249,7 @@ def word_count_stream(
     source_dir: str,
     table_root: str,
     checkpoint_root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MAX_FILES,
     schema: StructType | str | None = None,
     state_partitions: int | None = None,
     processing_time: str | None = None,

@@ -4,10 +4,12 @@ Each micro-batch of an ``update``-mode streaming aggregate holds the full
 current value of every key it touched.  The batch is written as a *delta*
 folder tagged with its batch number, and then a small commit marker naming
 it, so a folder is visible only once it is complete.  Reading takes, for every
-key, the row of the newest batch.  Every ``compact_every`` batches the deltas
-are folded into a *base* folder, so readers never scan more than that many
-deltas.  A batch therefore costs work in proportion to the batch, not to the
-table.
+key, the row of the newest batch.  ``compact`` folds the deltas into a *base*
+folder, outside the stream, so a batch costs work in proportion to the batch,
+not to the table.
+
+Batch numbers belong to one stream.  The table remembers which one writes it and
+refuses any other, such as the same job started with a new checkpoint.
 
 When Spark replays a batch after a failure, the replay writes a second folder
 for the same batch number with the same rows; readers use one folder per
@@ -38,11 +40,11 @@ _VERSION = "_version"
 class KeyedTable:
     """A table of one row per key, stored under ``root`` as base and delta folders plus commit markers.
 
-    ``keys`` are the key columns; ``compact_every`` batches the deltas are folded
-    into a new base (0 turns compaction off).
+    ``keys`` are the key columns.  Call :meth:`compact` on a schedule of your own;
+    with ``compact_every`` the stream itself does so after that many batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
@@ -76,8 +78,18 @@ class KeyedTable:
             self.compact(version)
         return path
 
-    def compact(self, version: int) -> str | None:
-        """Fold everything committed up to ``version`` into a new base folder."""
+    def claim(self, stream_id: str) -> None:
+        """Make ``stream_id`` the table's only writer; fails if another stream wrote it before."""
+        writers = {path for _, kind, path in self._markers() if kind == "writer"}
+        if not writers:
+            self._publish(-1, "writer", stream_id, stream_id)
+        elif writers != {stream_id}:
+            raise ValueError(f"{self.root} is written by stream {writers.pop()}; use its checkpoint or a new table folder")
+
+    def compact(self, version: int | None = None) -> str | None:
+        """Fold everything committed up to ``version`` (default: the newest batch) into a new base folder."""
+        if version is None:
+            version = max((v for v, kind, _ in self._markers() if kind == "delta"), default=-1)
         current = self._merged(up_to=version)
         if current is None:
             return None
@@ -110,7 +122,13 @@ class KeyedTable:
 def upsert_into(table: KeyedTable):
     """A ``foreachBatch`` function storing each batch's updated keys in ``table``."""
 
+    claimed = []
+
     def store(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream_id and not claimed:
+            table.claim(stream_id)
+            claimed.append(stream_id)
         table.commit(batch, batch_id)
 
     return store

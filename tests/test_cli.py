@@ -29,11 +29,33 @@ def test_runs_a_job_as_parquet_and_text(spark, scratch_dir):
         main(["city_stats", data_dir, out])
 
 
+def test_text_in_text_out(spark, scratch_dir):
+    """Raw text files in, the job's own lines out, in the job's order."""
+
+    def run(job, lines):
+        source, out = os.path.join(scratch_dir, f"{job}.txt"), os.path.join(scratch_dir, job)
+        with open(source, "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        assert main([job, source, out, "--input", "text"]) == 0
+        parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+        return "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in parts).splitlines()
+
+    assert run("pair_sort", ["b\t007\tx", "a\t5", "b\t-1", "bad"]) == ["a\t5", "b\t-1", "b\t7"]
+    flows = ["e\t2\tm\ti\th\tc\t1\t2\t3\t4", "e\t1\tm\ti\th\tc\t5\t6\t7\t8", "e\t2\tm\ti\th\tc\t1\t1\t1\t1"]
+    assert run("flow_totals", flows) == ["1\t5\t6\t7\t8", "2\t2\t3\t4\t5"]
+    hotels = ["b,x,x,p,c,x,x,五星,x,10,x,4.5,3,x,2", "a,x,x,p,b,x,x,三星,x,20,x,3,1,x,1", "a,,,,,x"]
+    assert run("hotel_drop_sparse", hotels) == [hotels[1], hotels[0]]
+    assert run("city_stats", hotels) == ["1,b,\t1,3.0,1", "2,c,\t2,4.5,3"]
+    assert run("city_capacity_ranking", hotels[:2]) == ["p b,1,20", "p c,1,10"]
+    with pytest.raises(SystemExit):
+        main(["hotel_records", scratch_dir, os.path.join(scratch_dir, "none"), "--input", "text"])
+
+
 def test_batch_run_writes_into_the_output_folder(spark, scratch_dir):
     data_dir = os.path.join(data_root(), "sf0.001")
     out = os.path.join(scratch_dir, "run")
     assert main(["pair_batch_run", data_dir, out]) == 0
-    assert sorted(os.listdir(out)) == ["rejects", "sorted"]
+    assert sorted(os.listdir(out)) == ["manifest", "pair_rejects", "pair_sort"]
     window = os.path.join(scratch_dir, "window")
     assert main(["hotel_batch_run", data_dir, window, "--start", "2030-01-01T00:00:00"]) == 0
     assert spark.read.text(os.path.join(window, "drop_sparse")).count() == 0

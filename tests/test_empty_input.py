@@ -12,6 +12,7 @@ from tests.conftest import TABLES, data_root
 
 ONE_ROW = {
     "hotel_sparse_audit",
+    "hotel_sparse_records_audit",
     "hotel_required_audit",
     "hotel_validation_audit",
     "hotel_clean_chain_audit",

@@ -59,6 +59,12 @@ CASES = {
     "document_word_count": (jobs.document_word_count, words_sql.DOCUMENT_WORD_COUNT_SQL),
     "word_variants": (jobs.word_variants, words_sql.WORD_VARIANTS_SQL),
     "approx_top_words": (jobs.approx_top_words, words_sql.APPROX_TOP_WORDS_EXACT_SQL),
+    "flow_category_days": (jobs.flow_category_days, traffic_sql.FLOW_CATEGORY_DAYS_SQL),
+    "flow_sessions": (jobs.flow_sessions, traffic_sql.FLOW_SESSIONS_SQL),
+    "hotel_current_listings": (jobs.hotel_current_listings, hotels_sql.HOTEL_CURRENT_LISTINGS_SQL),
+    "hotel_drop_sparse_records": (jobs.hotel_drop_sparse_records, hotels_sql.HOTEL_DROP_SPARSE_RECORDS_SQL),
+    "city_top_hotels": (jobs.city_top_hotels, hotels_sql.CITY_TOP_HOTELS_SQL),
+    "word_index": (jobs.word_index, words_sql.WORD_INDEX_SQL),
     "pair_sort": (jobs.pair_sort, pairs_sql.PAIR_SORT_SQL),
     "pair_rejects": (jobs.pair_rejects, pairs_sql.PAIR_REJECTS_SQL),
 }

@@ -239,7 +239,7 @@ def test_pair_sort_order_and_rejects(spark, scratch_dir):
     lines = ["b\t3", "a\t10", "a\t9", "a\t9", "B\t007\textra", "a\t-1", "x\t1.5", "y\t", "", "z\t+5", "Ａ\t1", "\U0001f600\t1"]
     df = pair_df(spark, lines)
     out = os.path.join(scratch_dir, "pairs")
-    pairs.write_pairs(pairs.pair_sort(df), out)
+    pairs.write_pairs(df, out)
     assert read_text_folder(out) == [
         "B\t7",
         "a\t-1",
@@ -324,15 +324,15 @@ def test_star_labels(hotel_lines):
 def test_area_batch_runs(spark, scratch_dir):
     flows = flow_df(spark, ["e\t100\tm\ti\th\tc\t1\t2\t3\t4", "short\t100", ""])
     manifest = {r.output: r.rows for r in batch.run_traffic_batch(flows, os.path.join(scratch_dir, "t")).collect()}
-    assert manifest == {"records": 1, "rejects": 2, "totals": 1, "top_phones": 1}
+    assert manifest == {"flow_records": 1, "flow_rejects": 2, "flow_totals": 1, "flow_top_phones": 1}
     texts = text_df(spark, ["a b", "abcdef a"])
     manifest = {r.output: r.rows for r in batch.run_word_batch(texts, os.path.join(scratch_dir, "w")).collect()}
-    assert manifest == {"word_count": 3, "top_words": 3, "bucket_summary": 2}
-    assert read_text_folder(os.path.join(scratch_dir, "w", "word_count", "bucket=1")) == ["a\t2", "b\t1"]
+    assert manifest == {"bucket_0": 1, "bucket_1": 2, "top_words": 3, "word_bucket_summary": 2}
+    assert read_text_folder(os.path.join(scratch_dir, "w", "bucket_1")) == ["a\t2", "b\t1"]
     pairs_in = pair_df(spark, ["b\t2", "a\t1", "x"])
     manifest = {r.output: r.rows for r in batch.run_pair_batch(pairs_in, os.path.join(scratch_dir, "p")).collect()}
-    assert manifest == {"sorted": 2, "rejects": 1}
-    assert read_text_folder(os.path.join(scratch_dir, "p", "sorted")) == ["a\t1", "b\t2"]
+    assert manifest == {"pair_sort": 2, "pair_rejects": 1}
+    assert read_text_folder(os.path.join(scratch_dir, "p", "pair_sort")) == ["a\t1", "b\t2"]
 
 
 def test_heavy_words_include_an_exact_one_percent_share(spark):
