@@ -221,7 +221,9 @@ def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, percent: int
     both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
     common = both.select("a", "b", (F.size("a_set") + F.size("b_set")).alias("sizes"), F.size(F.array_intersect("a_set", "b_set")).alias("shared"))
     similar = common.filter(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared")))
-    return scratch.store(similar.select("a", "b").distinct())
+    links = scratch.store(similar.select("a", "b").distinct())
+    scratch.drop(sets)
+    return links
 
 
 def near_duplicates(
