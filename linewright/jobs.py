@@ -222,6 +222,11 @@ def hotel_batch_run(
     return batch.run_hotel_batch(hotel_lines(spark, data_dir), folder, start, end)
 
 
+def hotel_batch_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The hotel batch run for each arrival day by itself; what each day's run read, removed and wrote."""
+    return batch.run_hotel_days(hotel_lines(spark, data_dir), _run_folder(spark, out_dir, "hotel-days"))
+
+
 def traffic_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Traffic records, quarantined lines, totals lines and top phones; returns what was written."""
     manifest = batch.run_traffic_batch(flow_lines(spark, data_dir), _run_folder(spark, out_dir, "traffic-batch"))

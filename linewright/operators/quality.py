@@ -103,11 +103,15 @@ def dedupe_rows(df: DataFrame, keys: Sequence[str], first_id: str | None = None)
     return df.groupBy(*keys).agg(*aggs)
 
 
-def removal_audit(df: DataFrame, keep: Column) -> DataFrame:
-    """One row: rows_in, rows_kept, rows_removed for the keep rule ``keep``."""
+def removal_audit(df: DataFrame, keep: Column, copies: str | None = None) -> DataFrame:
+    """One row: rows_in, rows_kept, rows_removed for the keep rule ``keep``.
+
+    ``copies`` names the column that says how many rows each row of ``df`` stands for.
+    """
+    weight = F.lit(1) if copies is None else F.col(copies)
     counted = df.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.coalesce(F.count_if(F.coalesce(keep, F.lit(False))), F.lit(0)).alias("rows_kept"),
+        F.coalesce(F.sum(weight), F.lit(0)).alias("rows_in"),
+        F.coalesce(F.sum(F.when(keep, weight)), F.lit(0)).alias("rows_kept"),
     )
     return counted.select(
         F.col("rows_in").cast("bigint"),

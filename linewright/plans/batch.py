@@ -2,19 +2,22 @@
 
 A run writes, under ``out_dir``, one folder per output: text lines in the
 jobs' formats, Parquet tables (typed records and quarantined lines), and
-reports (JSON records of at most a few rows).  The run's input is split once
-(or counted once, for words) and kept in memory and on local disk for all its
-outputs, so it is scanned once per run; it is released when the run ends.
-Every output folder must not exist yet, so a run never replaces an earlier
-run's results.  Independent outputs are written by concurrent Spark jobs.  A
+reports (JSON records of at most a few rows).  Outputs that rest on the same
+totals share them: those small tables are computed once and kept in the shared
+checkpoint folder.  Raw lines are never kept; each output of whole lines reads
+its input for itself.  Independent outputs are written by concurrent Spark jobs.
+
+``out_dir`` must not exist: a run never replaces an earlier run's results.  It
+appears when everything is written, so a failed run can simply be repeated.  A
 run stores and returns a manifest with one row per output (output, kind, path,
 rows).  The hotel run can be limited to the export files received in
-``[start, end)``.
+``[start, end)``, or repeated for every arrival day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -22,8 +25,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewright.operators import removal_audit
 from linewright.plans import hotels, pairs, traffic, words
-
+from linewright.session import materialize
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -46,31 +50,34 @@ def _instant(time: dt.datetime) -> Column:
 def _run_outputs(spark, base: str, outputs, parallel_jobs: int) -> DataFrame:
     """Write every (name, kind, write) output and the manifest under ``base``; return the manifest.
 
-    ``base`` must not exist.  If an output fails, what this run wrote there is
-    removed again, so the run can be repeated.
+    All is written to a new folder beside ``base`` and moved there at the end.
+    If an output fails, that new folder is removed again.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(base)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(folder):
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    target, working = path_of(base), path_of(f"{base}.{uuid.uuid4().hex}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
         raise FileExistsError(f"{base} exists already")
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-            for done in [pool.submit(write, f"{base}/{name}") for name, _, write in outputs]:
+            for done in [pool.submit(write, f"{working}/{name}") for name, _, write in outputs]:
                 done.result()
         counts = []
         for name, kind, _ in outputs:
-            path = f"{base}/{name}"
+            path = f"{working}/{name}"
             # A record ends at a line feed only; it may hold other control characters.
             written = spark.read.parquet(path) if kind == "table" else spark.read.text(path, lineSep="\n")
             counts.append(
                 written.agg(F.count(F.lit(1)).alias("rows")).select(
-                    F.lit(name).alias("output"), F.lit(kind).alias("kind"), F.lit(path).alias("path"), "rows"
+                    F.lit(name).alias("output"), F.lit(kind).alias("kind"), F.lit(f"{base}/{name}").alias("path"), "rows"
                 )
             )
         manifest = reduce(DataFrame.unionByName, counts)
-        manifest.coalesce(1).write.json(f"{base}/manifest")
+        manifest.coalesce(1).write.json(f"{working}/manifest")
+        if files.exists(target) or not files.rename(working, target):
+            raise FileExistsError(f"{base} was created by someone else during the run")
     except BaseException:
-        files.delete(folder, True)
+        files.delete(working, True)
         raise
     return spark.read.schema(manifest.schema).json(f"{base}/manifest")
 
@@ -94,48 +101,91 @@ def run_hotel_batch(
     end: dt.datetime | None = None,
     parallel_jobs: int = 4,
 ) -> DataFrame:
-    """Run every hotel job over one arrival window, writing each output and report under ``out_dir``."""
-    lines = hotels.with_fields(arrival_window(hotel_lines, start, end)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Run every hotel job over one arrival window, writing each output and report under ``out_dir``.
+
+    The lines are read once for all audits, once for all city, capacity and
+    province outputs, and once for the clean lines and their statistics.
+    """
+    lines = arrival_window(hotel_lines, start, end)
+    rules = materialize(hotels.line_rules(lines))
+    places = materialize(hotels.place_totals(hotels.records(lines)))
+    clean = materialize(hotels.clean_lines(lines))
+    clean_places = materialize(hotels.place_totals(hotels.with_fields(clean)))
+    cities, capacity, provinces = hotels.cities_of(places), hotels.capacity_of(places), hotels.provinces_of(places)
+
+    def kept(rule: str) -> DataFrame:
+        return removal_audit(rules, F.col(rule), copies="copies")
+
     outputs = [
         ("drop_sparse", "lines", _lines(hotels.write_sorted_lines, hotels.hotel_drop_sparse(lines))),
-        ("sparse_audit", "report", _report(hotels.hotel_sparse_audit(lines))),
+        ("sparse_audit", "report", _report(kept("sparse_ok"))),
         ("require_fields", "lines", _lines(hotels.write_sorted_lines, hotels.hotel_require_fields(lines))),
-        ("required_audit", "report", _report(hotels.hotel_required_audit(lines))),
+        ("required_audit", "report", _report(kept("required_ok"))),
         ("validate", "lines", _lines(hotels.write_sorted_lines, hotels.hotel_validate(lines))),
-        ("validation_audit", "report", _report(hotels.hotel_validation_audit(lines))),
-        ("clean_chain", "lines", _lines(hotels.write_sorted_lines, hotels.hotel_clean_chain(lines))),
-        ("clean_chain_audit", "report", _report(hotels.hotel_clean_chain_audit(lines))),
+        ("validation_audit", "report", _report(hotels.validation_counts(rules))),
+        ("clean_chain", "lines", _lines(hotels.write_sorted_lines, clean)),
+        ("clean_chain_audit", "report", _report(hotels.clean_chain_counts(rules))),
         ("records", "table", _table(hotels.hotel_records(lines))),
         ("parse_rejects", "table", _table(hotels.hotel_parse_rejects(lines))),
-        ("city_stats", "lines", lambda path: hotels.write_city_stats(hotels.city_stats(lines), path)),
-        ("city_spotlight", "report", _report(hotels.city_spotlight(lines))),
-        ("city_extremes", "report", _report(hotels.city_extremes(lines))),
-        ("city_capacity", "lines", _lines(hotels.write_capacity, hotels.city_capacity(lines))),
-        ("city_capacity_ranking", "lines", lambda p: hotels.write_capacity(hotels.city_capacity_ranking(lines), p)),
-        ("province_index", "lines", _lines(hotels.write_province_lines, hotels.province_reject_index(lines))),
-        ("province_ranking", "lines", lambda path: hotels.write_province_lines(hotels.province_ranking(lines), path)),
-        ("clean_city_stats", "lines", lambda path: hotels.write_city_stats(hotels.clean_city_stats(lines), path)),
-        ("clean_capacity_ranking", "lines", lambda p: hotels.write_capacity(hotels.clean_capacity_ranking(lines), p)),
+        ("city_stats", "lines", lambda path: hotels.write_city_stats(hotels.number_cities(cities), path)),
+        ("city_spotlight", "report", _report(hotels.spotlight_cities(cities))),
+        ("city_extremes", "report", _report(hotels.seeded_extremes(cities))),
+        ("city_capacity", "lines", _lines(hotels.write_capacity, capacity)),
+        ("city_capacity_ranking", "lines", lambda path: hotels.write_capacity(hotels.rank_capacity(capacity), path)),
+        ("province_index", "lines", _lines(hotels.write_province_lines, provinces)),
+        ("province_ranking", "lines", lambda path: hotels.write_province_lines(hotels.rank_provinces(provinces), path)),
+        (
+            "clean_city_stats",
+            "lines",
+            lambda path: hotels.write_city_stats(hotels.number_cities(hotels.cities_of(clean_places)), path),
+        ),
+        (
+            "clean_capacity_ranking",
+            "lines",
+            lambda path: hotels.write_capacity(hotels.rank_capacity(hotels.capacity_of(clean_places)), path),
+        ),
     ]
-    try:
-        return _run_outputs(hotel_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
-    finally:
-        lines.unpersist()
+    return _run_outputs(hotel_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+
+
+DAY_REPORT = (
+    "arrival_day date, rows_in bigint, removed_sparse bigint, removed_required bigint, bad_grade bigint, bad_star bigint, "
+    "duplicates bigint, valid_lines bigint, clean_lines bigint, cities bigint, city_pairs bigint, provinces bigint"
+)
+
+
+def run_hotel_days(hotel_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
+    """The hotel run for every arrival day (UTC) by itself, into ``<out_dir>/arrival_day=<date>``.
+
+    Returns one row per day: what its run read, removed and wrote.
+    """
+    spark = hotel_lines.sparkSession
+    day = traffic.utc_day(F.unix_millis("received_at")).alias("day")
+    found = hotel_lines.filter("received_at is not null").select(day).distinct()
+    report = []
+    for (date,) in sorted(found.collect()):  # one small row per calendar day
+        folder = f"{out_dir.rstrip('/')}/arrival_day={date}"
+        start = dt.datetime.combine(date, dt.time(), dt.timezone.utc)
+        written = run_hotel_batch(hotel_lines, folder, start, start + dt.timedelta(days=1), parallel_jobs)
+        rows = {r.output: r.rows for r in written.collect()}
+        sparse, required, valid = (
+            spark.read.json(f"{folder}/{name}").first() for name in ("sparse_audit", "required_audit", "validation_audit")
+        )
+        counted = [rows[name] for name in ("validate", "clean_chain", "city_stats", "city_capacity", "province_index")]
+        removed = (sparse.rows_in, sparse.rows_removed, required.rows_removed)
+        report.append((date, *removed, valid.bad_grade, valid.bad_star, valid.duplicates, *counted))
+    return spark.createDataFrame(report, DAY_REPORT)
 
 
 def run_traffic_batch(flow_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Typed records, quarantined lines, per-phone totals lines and the top-phones report."""
-    lines = traffic.with_fields(flow_lines).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = [
-        ("flow_records", "table", _table(traffic.flow_records(lines))),
-        ("flow_rejects", "table", _table(traffic.flow_rejects(lines))),
-        ("flow_totals", "lines", _lines(traffic.write_flow_totals, traffic.flow_totals(lines))),
-        ("flow_top_phones", "report", _report(traffic.flow_top_phones(lines))),
+        ("flow_records", "table", _table(traffic.flow_records(flow_lines))),
+        ("flow_rejects", "table", _table(traffic.flow_rejects(flow_lines))),
+        ("flow_totals", "lines", _lines(traffic.write_flow_totals, traffic.flow_totals(flow_lines))),
+        ("flow_top_phones", "report", _report(traffic.flow_top_phones(flow_lines))),
     ]
-    try:
-        return _run_outputs(flow_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
-    finally:
-        lines.unpersist()
+    return _run_outputs(flow_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
 
 
 def run_word_batch(

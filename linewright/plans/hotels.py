@@ -13,8 +13,8 @@ field, is a missing value.
 Every keep/drop rule here depends only on the line text, so it commutes with
 deduplication.  Jobs that output distinct kept lines filter first and then
 deduplicate only the survivors, so the shuffle carries kept lines only; the
-audits, which count over all distinct lines, deduplicate first and split each
-distinct line once.
+audits, which count over all distinct lines, shuffle a digest of each line with
+the rules' verdicts on it.
 """
 
 from __future__ import annotations
@@ -229,9 +229,21 @@ def hotel_dedupe_lines(hotel_lines: DataFrame) -> DataFrame:
     return dedupe_rows(hotel_lines, ["line"], first_id="line_id")
 
 
-def distinct_lines(hotel_lines: DataFrame) -> DataFrame:
-    """Distinct line texts with ``copies`` and their ``fields``; split once per distinct line."""
-    return with_fields(dedupe_rows(hotel_lines, ["line"]))
+def line_rules(hotel_lines: DataFrame) -> DataFrame:
+    """Every cleaning rule's verdict once per distinct line, with its copy count.
+
+    Lines are told apart by their SHA-256, so no line text is shuffled.
+    """
+    verdicts = with_fields(hotel_lines).select(
+        F.unhex(F.sha2(F.col("line"), 256)).alias("digest"),
+        sparse_ok().alias("sparse_ok"),
+        required_ok().alias("required_ok"),
+        is_header().alias("header"),
+        star_ok().alias("star_ok"),
+        grade_ok().alias("grade_ok"),
+        grade_bad().alias("grade_bad"),
+    )
+    return dedupe_rows(verdicts, verdicts.columns)
 
 
 def hotel_validate(hotel_lines: DataFrame, inclusive: bool = False) -> DataFrame:
@@ -249,29 +261,18 @@ def hotel_validate_inclusive(hotel_lines: DataFrame) -> DataFrame:
     return hotel_validate(hotel_lines, inclusive=True)
 
 
+def validation_counts(rules: DataFrame) -> DataFrame:
+    """bad_grade, bad_star and duplicates from the verdicts of :func:`line_rules`."""
+    return validation_audit(rules.filter(~F.col("header")), {"bad_grade": F.col("grade_bad"), "bad_star": ~F.col("star_ok")})
+
+
 def hotel_validation_audit(hotel_lines: DataFrame) -> DataFrame:
     """bad_grade, bad_star and duplicates among non-header lines, as validation reports them.
 
     Bad counts are over distinct lines and a line can count in both;
     duplicates are non-header rows minus distinct non-header lines.
     """
-    lines = distinct_lines(hotel_lines).filter(~is_header())
-    return validation_audit(lines, {"bad_grade": grade_bad(), "bad_star": ~star_ok()})
-
-
-def _chain_flags(hotel_lines: DataFrame) -> DataFrame:
-    """Every rule of the cleaning sequence evaluated once per distinct line, with its copy count."""
-    lines = distinct_lines(hotel_lines)
-    return lines.select(
-        "line",
-        "copies",
-        sparse_ok().alias("_sparse"),
-        required_ok().alias("_required"),
-        is_header().alias("_header"),
-        star_ok().alias("_star"),
-        grade_ok().alias("_grade_ok"),
-        grade_bad().alias("_grade_bad"),
-    )
+    return validation_counts(line_rules(hotel_lines))
 
 
 def clean_lines(hotel_lines: DataFrame) -> DataFrame:
@@ -282,36 +283,38 @@ def clean_lines(hotel_lines: DataFrame) -> DataFrame:
     applied before deduplication and only surviving lines are shuffled.
     """
     keep = sparse_ok() & required_ok() & ~is_header() & star_ok() & grade_ok()
-    survivors = with_fields(hotel_lines).filter(keep).select("line").distinct()
-    return with_fields(survivors)
+    return with_fields(hotel_lines).filter(keep).select("line").distinct()
 
 
 def hotel_clean_chain(hotel_lines: DataFrame) -> DataFrame:
     """Distinct clean lines after the whole cleaning sequence."""
-    return clean_lines(hotel_lines).select("line")
+    return clean_lines(hotel_lines)
 
 
-def hotel_clean_chain_audit(hotel_lines: DataFrame) -> DataFrame:
-    """What each stage of the cleaning sequence removed or flagged, in one row."""
-    flags = _chain_flags(hotel_lines)
-    passed = F.col("_sparse") & F.col("_required")
-    considered = passed & ~F.col("_header")
+def clean_chain_counts(rules: DataFrame) -> DataFrame:
+    """The cleaning sequence's audit row from the verdicts of :func:`line_rules`."""
+    considered = F.col("sparse_ok") & F.col("required_ok") & ~F.col("header")
     copies = F.col("copies")
 
     def total(c: Column) -> Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
-    return flags.agg(
+    return rules.agg(
         total(copies).alias("rows_in"),
-        total(F.when(~F.col("_sparse"), copies)).alias("removed_sparse"),
-        total(F.when(F.col("_sparse") & ~F.col("_required"), copies)).alias("removed_required"),
+        total(F.when(~F.col("sparse_ok"), copies)).alias("removed_sparse"),
+        total(F.when(F.col("sparse_ok") & ~F.col("required_ok"), copies)).alias("removed_required"),
         total(F.when(considered, copies - 1)).alias("duplicates"),
-        F.count_if(considered & F.col("_grade_bad")).cast("bigint").alias("bad_grade"),
-        F.count_if(considered & ~F.col("_star")).cast("bigint").alias("bad_star"),
-        F.count_if(considered & F.col("_star") & F.col("_grade_ok")).cast("bigint").alias("rows_out"),
+        F.count_if(considered & F.col("grade_bad")).cast("bigint").alias("bad_grade"),
+        F.count_if(considered & ~F.col("star_ok")).cast("bigint").alias("bad_star"),
+        F.count_if(considered & F.col("star_ok") & F.col("grade_ok")).cast("bigint").alias("rows_out"),
     )
 
 
+def hotel_clean_chain_audit(hotel_lines: DataFrame) -> DataFrame:
+    """What each stage of the cleaning sequence removed or flagged, in one row."""
+    return clean_chain_counts(line_rules(hotel_lines))
+
+
 def hotel_star_labels(hotel_lines: DataFrame) -> DataFrame:
     """Per star label of the records (exact text, '' when empty): lines, distinct lines, rated.
 
@@ -394,7 +397,7 @@ def city_top_hotels(hotel_lines: DataFrame, k: int = 10) -> DataFrame:
     Each task keeps only its own best ``k`` lines of a city before the shuffle.
     """
     f = F.col("fields")
-    rated = clean_lines(hotel_lines).select(
+    rated = with_fields(clean_lines(hotel_lines)).select(
         field_text(f, CITY).alias("city"),
         "line",
         empty_to_null(field(f, HOTEL_CODE)).alias("hotel_code"),
@@ -411,12 +414,14 @@ def city_top_hotels(hotel_lines: DataFrame, k: int = 10) -> DataFrame:
 # City statistics
 
 
-def city_values(lines_with_fields: DataFrame) -> DataFrame:
-    """Per line: city, bookings, reviews, exact grade, NaN flag; missing values are 0, empty cities dropped."""
+def _place_values(lines_with_fields: DataFrame) -> DataFrame:
+    """Per line: province, city, rooms, bookings, reviews, exact grade, NaN flag; missing values but rooms are 0."""
     f = F.col("fields")
     grade_text = field(f, GRADE)
-    values = lines_with_fields.select(
+    return lines_with_fields.select(
+        field_text(f, PROVINCE).alias("province"),
         field_text(f, CITY).alias("city"),
+        parse_integer(field(f, ROOMS)).alias("rooms"),
         F.coalesce(parse_integer(field(f, BOOKINGS)), F.lit(0)).alias("bookings"),
         F.coalesce(parse_integer(field(f, REVIEWS)), F.lit(0)).alias("reviews"),
         F.coalesce(grade_decimal(grade_text), F.lit(0).cast("decimal(38,12)")).alias("grade"),
@@ -424,25 +429,56 @@ def city_values(lines_with_fields: DataFrame) -> DataFrame:
         F.when(grade_decimal(grade_text).isNull() & (grade_text != "NaN"), parse_grade(grade_text)).alias("long_grade"),
         F.coalesce(grade_text == "NaN", F.lit(False)).alias("grade_nan"),
     )
-    return values.filter(F.length("city") > 0)
+
+
+def city_values(lines_with_fields: DataFrame) -> DataFrame:
+    """Per line with a city: city, bookings, reviews, exact grade, NaN flag; missing values are 0."""
+    return _place_values(lines_with_fields).drop("province", "rooms").filter(F.length("city") > 0)
+
+
+def _city_totals() -> dict[str, Column]:
+    return {
+        "total_bookings": F.sum("bookings").cast("bigint"),
+        "grade_sum": F.sum("grade"),
+        "long_grade_sum": F.coalesce(F.sum("long_grade"), F.lit(0.0)),
+        "grade_rows": F.count(F.lit(1)).cast("bigint"),
+        "any_nan": F.max("grade_nan"),
+        "total_reviews": F.sum("reviews").cast("bigint"),
+    }
 
 
 def city_sums(values: DataFrame) -> DataFrame:
     """Per city: the additive totals behind the statistics (what an incremental job keeps)."""
+    return summarize(values, ["city"], _city_totals())
+
+
+def place_totals(lines_with_fields: DataFrame) -> DataFrame:
+    """Per (province, city): the additive totals that city statistics, capacity and the province index share.
+
+    A run that needs several of them reads the lines once for this small table.
+    """
     return summarize(
-        values,
-        ["city"],
-        {
-            "total_bookings": F.sum("bookings").cast("bigint"),
-            "grade_sum": F.sum("grade"),
-            "long_grade_sum": F.coalesce(F.sum("long_grade"), F.lit(0.0)),
-            "grade_rows": F.count(F.lit(1)).cast("bigint"),
-            "any_nan": F.max("grade_nan"),
-            "total_reviews": F.sum("reviews").cast("bigint"),
-        },
+        _place_values(lines_with_fields), ["province", "city"], {"total_rooms": F.sum("rooms").cast("bigint"), **_city_totals()}
     )
 
 
+def cities_of(places: DataFrame) -> DataFrame:
+    """Per city: total_bookings, avg_grade, total_reviews from :func:`place_totals`."""
+    sums = {name: F.sum(name) for name in ("total_bookings", "grade_sum", "long_grade_sum", "grade_rows", "total_reviews")}
+    return city_from_sums(summarize(places.filter(F.length("city") > 0), ["city"], {**sums, "any_nan": F.max("any_nan")}))
+
+
+def capacity_of(places: DataFrame) -> DataFrame:
+    """province, city, hotel_count, total_rooms from :func:`place_totals`."""
+    return places.select("province", "city", F.col("grade_rows").alias("hotel_count"), "total_rooms")
+
+
+def provinces_of(places: DataFrame) -> DataFrame:
+    """province, hotel_count, reject_index (room total / 1000) from :func:`place_totals`."""
+    index = (F.sum("total_rooms") / F.lit(INDEX_SCALE)).cast("double")
+    return summarize(places, ["province"], {"hotel_count": F.sum("grade_rows"), "reject_index": index})
+
+
 def city_from_sums(sums: DataFrame) -> DataFrame:
     """city, total_bookings, avg_grade, total_reviews from the per-city totals."""
     return sums.select(
@@ -493,14 +529,18 @@ def city_stats_text(hotel_lines: DataFrame) -> DataFrame:
     return city_stats_lines(city_stats(hotel_lines))
 
 
-def city_spotlight(hotel_lines: DataFrame) -> DataFrame:
-    """Statistics of Beijing, Shanghai and Guangzhou, in that order; an absent city gives no row."""
-    per_city = city_measures(records(hotel_lines))
+def spotlight_cities(per_city: DataFrame) -> DataFrame:
+    """The spotlight rows of per-city statistics."""
     return spotlight(per_city, "city", SPOTLIGHT_CITIES).select(
         "pos", "city", "total_bookings", "avg_grade", "total_reviews"
     )
 
 
+def city_spotlight(hotel_lines: DataFrame) -> DataFrame:
+    """Statistics of Beijing, Shanghai and Guangzhou, in that order; an absent city gives no row."""
+    return spotlight_cities(city_measures(records(hotel_lines)))
+
+
 def _extreme_columns(ext: DataFrame) -> DataFrame:
     return ext.select(
         "max_avg_grade",
@@ -512,10 +552,14 @@ def _extreme_columns(ext: DataFrame) -> DataFrame:
     )
 
 
+def seeded_extremes(per_city: DataFrame) -> DataFrame:
+    """Largest and smallest of per-city statistics, clamped by the report's starting values."""
+    return _extreme_columns(extremes(per_city, ["avg_grade", "total_bookings", "total_reviews"], EXTREME_SEEDS))
+
+
 def city_extremes(hotel_lines: DataFrame) -> DataFrame:
     """Largest and smallest per-city measures, clamped by the report's starting values."""
-    per_city = city_measures(records(hotel_lines))
-    return _extreme_columns(extremes(per_city, ["avg_grade", "total_bookings", "total_reviews"], EXTREME_SEEDS))
+    return seeded_extremes(city_measures(records(hotel_lines)))
 
 
 def city_true_extremes(hotel_lines: DataFrame) -> DataFrame:
@@ -526,7 +570,7 @@ def city_true_extremes(hotel_lines: DataFrame) -> DataFrame:
 
 def clean_city_stats(hotel_lines: DataFrame) -> DataFrame:
     """City statistics over the distinct clean lines, each counted once."""
-    return number_cities(city_measures(clean_lines(hotel_lines)))
+    return number_cities(city_measures(with_fields(clean_lines(hotel_lines))))
 
 
 # ---------------------------------------------------------------------------
@@ -584,7 +628,7 @@ def city_capacity_top10(hotel_lines: DataFrame, k: int = 10) -> DataFrame:
 
 def clean_capacity_ranking(hotel_lines: DataFrame) -> DataFrame:
     """Capacity ranking over the distinct clean lines."""
-    return rank_capacity(capacity(clean_lines(hotel_lines)))
+    return rank_capacity(capacity(with_fields(clean_lines(hotel_lines))))
 
 
 # ---------------------------------------------------------------------------
@@ -625,11 +669,14 @@ def province_reject_text(hotel_lines: DataFrame) -> DataFrame:
     return rows.select("province", text.alias("text"))
 
 
+def rank_provinces(provinces: DataFrame) -> DataFrame:
+    """Province rows numbered by hotel_count descending, then province."""
+    return rank_descending(provinces, "hotel_count", ["province"]).select("pos", "province", "hotel_count", "reject_index")
+
+
 def province_ranking(hotel_lines: DataFrame) -> DataFrame:
     """Provinces numbered by hotel_count descending, then province."""
-    return rank_descending(province_reject_index(hotel_lines), "hotel_count", ["province"]).select(
-        "pos", "province", "hotel_count", "reject_index"
-    )
+    return rank_provinces(province_reject_index(hotel_lines))
 
 
 def province_ranking_by_index(hotel_lines: DataFrame) -> DataFrame:

@@ -377,3 +377,35 @@ placed AS (
   SELECT *, row_number() OVER (PARTITION BY city ORDER BY grade DESC, reviews DESC NULLS LAST, line) AS pos FROM rated
 )
 SELECT city, CAST(pos AS INTEGER) AS pos, hotel_code, name, grade, reviews FROM placed WHERE pos <= 10"""
+
+HOTEL_BATCH_WINDOW_SQL = f"""WITH {SPLIT},
+dated AS (SELECT *, CAST(received_at AS DATE) AS arrival_day FROM hs),
+per_day AS (
+  SELECT arrival_day, count(*) AS rows_in, count_if(NOT {_SPARSE_OK}) AS removed_sparse,
+         count_if(NOT {_REQUIRED_OK}) AS removed_required
+  FROM dated GROUP BY arrival_day
+),
+lines AS (
+  SELECT arrival_day, line, f, {_grade('f[12]')} AS g, {_HEADER} AS header, count(*) AS copies
+  FROM dated GROUP BY arrival_day, line, f
+),
+distinct_per_day AS (
+  SELECT arrival_day, count_if(NOT header AND g > 5 AND NOT isnan(g)) AS bad_grade,
+         count_if(NOT header AND NOT {_STAR_OK}) AS bad_star,
+         coalesce(sum(copies - 1) FILTER (NOT header), 0) AS duplicates,
+         count_if(NOT header AND {_STAR_OK} AND g < 5 AND NOT isnan(g)) AS valid_lines,
+         count_if(NOT header AND {_STAR_OK} AND g < 5 AND NOT isnan(g) AND {_SPARSE_OK} AND {_REQUIRED_OK}) AS clean_lines
+  FROM lines GROUP BY arrival_day
+),
+places AS (
+  SELECT arrival_day, count(DISTINCT nullif(coalesce(f[5], ''), '')) AS cities,
+         count(DISTINCT (coalesce(f[4], ''), coalesce(f[5], ''))) AS city_pairs, count(DISTINCT coalesce(f[4], '')) AS provinces
+  FROM lines WHERE NOT header AND regexp_matches(line, '\\S') GROUP BY arrival_day
+)
+SELECT arrival_day, CAST(rows_in AS BIGINT) AS rows_in, CAST(removed_sparse AS BIGINT) AS removed_sparse,
+       CAST(removed_required AS BIGINT) AS removed_required, CAST(bad_grade AS BIGINT) AS bad_grade,
+       CAST(bad_star AS BIGINT) AS bad_star, CAST(duplicates AS BIGINT) AS duplicates,
+       CAST(valid_lines AS BIGINT) AS valid_lines, CAST(clean_lines AS BIGINT) AS clean_lines,
+       CAST(coalesce(cities, 0) AS BIGINT) AS cities, CAST(coalesce(city_pairs, 0) AS BIGINT) AS city_pairs,
+       CAST(coalesce(provinces, 0) AS BIGINT) AS provinces
+FROM per_day JOIN distinct_per_day USING (arrival_day) LEFT JOIN places USING (arrival_day)"""

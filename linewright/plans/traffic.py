@@ -159,13 +159,14 @@ def flow_resend_audit(flow_lines: DataFrame) -> DataFrame:
     """Per phone: lines, distinct line texts, and re-sent copies (lines minus distinct texts).
 
     The totals count a re-sent line every time it arrives; this report shows
-    how much of each phone's log is such copies.  Lines are grouped by their
-    exact text first (combined inside each task), and only distinct lines are
-    split to find the phone; lines without a phone are left out, as in the totals.
+    how much of each phone's log is such copies.  Copies are recognised by a
+    digest of the line, so whole lines are not shuffled; lines without a phone
+    are left out, as in the totals.
     """
-    copies = flow_lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
-    phones = with_fields(copies).select(field_text("fields", PHONE).alias("phone"), "copies")
-    per_phone = phones.filter(F.length("phone") > 0).groupBy("phone").agg(
+    digest = F.unhex(F.sha2(F.col("line"), 256)).alias("digest")
+    phones = with_fields(flow_lines).select(field_text("fields", PHONE).alias("phone"), digest).filter(F.length("phone") > 0)
+    copies = phones.groupBy("phone", "digest").agg(F.count(F.lit(1)).alias("copies"))
+    per_phone = copies.groupBy("phone").agg(
         F.sum("copies").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("bigint").alias("distinct_lines")
     )
     return per_phone.withColumn("resent_lines", (F.col("lines") - F.col("distinct_lines")).cast("bigint"))

@@ -52,6 +52,7 @@ CASES = {
     "province_top10": (jobs.province_top10, hotels_sql.PROVINCE_TOP10_SQL),
     "province_ranking_by_index": (jobs.province_ranking_by_index, hotels_sql.PROVINCE_RANKING_BY_INDEX_SQL),
     "province_rejected_index": (jobs.province_rejected_index, hotels_sql.PROVINCE_REJECTED_INDEX_SQL),
+    "hotel_batch_window": (jobs.hotel_batch_window, hotels_sql.HOTEL_BATCH_WINDOW_SQL),
     "word_count": (jobs.word_count, words_sql.WORD_COUNT_SQL),
     "word_tokens": (jobs.word_tokens, words_sql.WORD_TOKENS_SQL),
     "top_words": (jobs.top_words, words_sql.TOP_WORDS_SQL),

@@ -301,6 +301,28 @@ def test_batch_run_writes_every_output(spark, hotel_lines, scratch_dir):
     assert {r.output: r.rows for r in later.collect()}["drop_sparse"] == 0
 
 
+def test_every_arrival_day_is_run_by_itself(spark, scratch_dir):
+    line = "h{},x,x,p,c,x,x,五星,x,{},x,4.0,1,x,1"
+    late = dt.datetime(2026, 10, 2, 23, 59, 59, 999999)
+    rows = [(T0, line.format(1, 5)), (T0, line.format(1, 5)), (T0, line.format(2, 7)), (late, line.format(1, 5)), (late, "")]
+    lines = spark.createDataFrame(
+        [(i, "a.csv", i, at, text) for i, (at, text) in enumerate(rows)],
+        "line_id bigint, file string, line_no int, received_at timestamp, line string",
+    )
+    got = [tuple(r) for r in batch.run_hotel_days(lines, scratch_dir).collect()]
+    assert got == [
+        (dt.date(2026, 10, 1), 3, 0, 0, 0, 0, 1, 2, 2, 1, 1, 1),
+        (dt.date(2026, 10, 2), 2, 0, 1, 0, 1, 0, 1, 1, 1, 1, 1),
+    ]
+    first, second = (os.path.join(scratch_dir, f"arrival_day=2026-10-0{day}") for day in (1, 2))
+    assert read_text_folder(os.path.join(first, "clean_chain")) == [line.format(1, 5), line.format(2, 7)]
+    assert read_text_folder(os.path.join(first, "city_capacity_ranking")) == ["p c,3,17"]
+    assert read_text_folder(os.path.join(first, "clean_capacity_ranking")) == ["p c,2,12"]
+    assert read_text_folder(os.path.join(second, "province_ranking")) == ["p,1,0.005"]
+    with pytest.raises(FileExistsError):
+        batch.run_hotel_days(lines, scratch_dir)
+
+
 def test_resend_audit_counts_copies(spark):
     lines = ["e\t100\tm\ti\th\tc\t1\t2\t3\t4", "e\t100\tm\ti\th\tc\t1\t2\t3\t4", "f\t100\tm", "e\t101\tm", "", "x\t\t"]
     got = {r.phone: (r.lines, r.distinct_lines, r.resent_lines) for r in traffic.flow_resend_audit(flow_df(spark, lines)).collect()}
