@@ -236,9 +236,9 @@ def near_duplicates(
     threshold miss each other in all bands about once in 200,000 times.  Within a
     bucket of equal bands, members are compared with the most central ones (those
     that share most buckets), so a bucket costs in proportion to its size.  Every
-    link is confirmed on the full shingle sets.  Buckets that still hold several
-    groups are then compared with their next central members, for as long as that
-    links anything.
+    link is confirmed on the full shingle sets.  Where a bucket still holds several
+    groups, the members outside its largest group are then compared with all
+    others, a few in each round, until none is left or a round links nothing.
 
     Returns id_col, n_shingles (size of the set), component_id (smallest id
     reachable over links) and kept (whether the row is that document), one row per
@@ -261,34 +261,46 @@ def near_duplicates(
 
     keys = known.filter("id = first").select("id", "n_shingles", F.explode("bands").alias("key"))
     shared = scratch.store(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
-    members = scratch.store(keys.join(shared, "key"))
-    central = scratch.store(members.groupBy("id").agg(F.sum("members").alias("reach")))
-    members = scratch.store(members.join(central, "id").withColumn("root", F.col("id")))
+    shared_keys = scratch.store(keys.join(shared, "key"))
+    central = scratch.store(shared_keys.groupBy("id").agg(F.sum("members").alias("reach")))
+    members = scratch.store(shared_keys.join(central, "id").withColumns({"root": F.col("id"), "tried": F.lit(False)}))
+    scratch.drop(shared_keys)
 
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("reach"), "id"))
     close = 100 * F.least("n_shingles", "n_pivot") >= similarity_percent * F.greatest("n_shingles", "n_pivot")
-    labels, tried = None, 0
-    while not members.isEmpty():
-        pivots = members.withColumn("place", place).filter(F.col("place") <= tried + PIVOTS)
+    labels, candidates, first_round = None, members, True
+    while not candidates.isEmpty():
         pivots = scratch.store(
-            pivots.filter(F.col("place") > tried).select(
-                "key", F.col("id").alias("pivot"), F.col("n_shingles").alias("n_pivot"), F.col("root").alias("pivot_root")
-            )
+            candidates.withColumn("place", place)
+            .filter(F.col("place") <= PIVOTS)
+            .select("key", F.col("id").alias("pivot"), F.col("n_shingles").alias("n_pivot"), F.col("root").alias("pivot_root"))
         )
         pairs = members.join(pivots, "key").filter((F.col("root") != F.col("pivot_root")) & close)
         pairs = scratch.store(pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
         links = _verified(scratch, texts, pairs, similarity_percent)
-        if links.isEmpty():
+        scratch.drop(pairs)
+        before = members
+        if not links.isEmpty():
+            labels = connected(scratch, links if labels is None else links.unionByName(labels.toDF("a", "b")))
+            members = members.drop("root").join(labels, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        elif not first_round:
             break
-        if labels is not None:
-            links = links.unionByName(labels.toDF("a", "b"))
-        labels = connected(scratch, links)
-        tried += PIVOTS
-        # Go on with the buckets that hold several groups and members not yet compared with all others.
-        members = members.drop("root").join(labels, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        groups = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        several = scratch.store(groups.filter("low != high").select("key"))
-        members = scratch.store(members.filter(F.col("members") > tried + 1).join(several, "key"))
+        first_round = False
+        # Whoever is outside the largest group of a bucket and was no pivot yet may still have a link there.
+        tried = pivots.select("key", F.col("pivot").alias("id")).distinct()
+        members = scratch.store(
+            members.join(tried.withColumn("now", F.lit(True)), ["key", "id"], "left")
+            .withColumn("tried", F.col("tried") | F.col("now").isNotNull())
+            .drop("now")
+        )
+        scratch.drop(before)
+        groups = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+        largest = groups.groupBy("key").agg(F.max(F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+        several = largest.filter("groups > 1").select("key", F.col("largest.root").alias("main"))
+        candidates = scratch.store(members.filter(~F.col("tried")).join(several, "key").filter("root != main").drop("main"))
+        marked = members
+        members = scratch.store(marked.join(candidates.select("key").distinct(), "key", "left_semi"))
+        scratch.drop(marked)
 
     named = known.select("id", "n_shingles", "first")
     if labels is not None:

@@ -59,9 +59,22 @@ def edited_texts(seed: int) -> list[str]:
     return texts
 
 
+def outliers(seed: int) -> list[str]:
+    """Made-up texts: a group of close copies, and texts that resemble only its outermost members."""
+    rng = random.Random(seed)
+    fresh = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    base = fresh(100)
+    texts = [base, *([*base[:at], *fresh(1), *base[at + 1 :]] for at in range(5, 95, 2))]
+    for _ in range(6):
+        edge = base[:88] + fresh(12)
+        texts += [edge, fresh(12) + edge[12:]]
+    return [" ".join(t) for t in texts]
+
+
+@pytest.mark.parametrize("made", [edited_texts, outliers])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_near_groups_match_all_pairs(spark, seed):
-    texts = [*edited_texts(seed), None, "", " \t", "one", "One", "one two"]
+def test_near_groups_match_all_pairs(spark, seed, made):
+    texts = [*made(seed), None, "", " \t", "one", "One", "one two"]
     sets = [shingles(t) for t in texts]
     root = list(range(len(texts)))
     for i in range(len(texts)):
