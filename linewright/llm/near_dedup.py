@@ -268,7 +268,7 @@ def near_duplicates(
 
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("reach"), "id"))
     close = 100 * F.least("n_shingles", "n_pivot") >= similarity_percent * F.greatest("n_shingles", "n_pivot")
-    labels, candidates, first_round = None, members, True
+    labels, compared, candidates, first_round = None, None, members, True
     while not candidates.isEmpty():
         pivots = scratch.store(
             candidates.withColumn("place", place)
@@ -276,9 +276,11 @@ def near_duplicates(
             .select("key", F.col("id").alias("pivot"), F.col("n_shingles").alias("n_pivot"), F.col("root").alias("pivot_root"))
         )
         pairs = members.join(pivots, "key").filter((F.col("root") != F.col("pivot_root")) & close)
-        pairs = scratch.store(pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
+        pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+        # Two members can meet again in another bucket; they are compared once.
+        pairs = scratch.store(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        compared = pairs if compared is None else compared.unionByName(pairs)
         links = _verified(scratch, texts, pairs, similarity_percent)
-        scratch.drop(pairs)
         before = members
         if not links.isEmpty():
             labels = connected(scratch, links if labels is None else links.unionByName(labels.toDF("a", "b")))
