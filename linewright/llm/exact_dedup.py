@@ -77,12 +77,11 @@ def exact_duplicates(
         .select("_id", "_also", "_group", "_length", "_rest")
     )
     while not state.isEmpty():
-        rows = state.withColumn("_digit", F.substring("_rest", 1, width))
-        groups = _shared(scratch, rows.withColumnRenamed("_group", "_of"), ["_of", "_digit"])
+        unsettled = state.withColumn("_digit", F.substring("_rest", 1, width)).withColumnRenamed("_group", "_of")
+        groups = _shared(scratch, unsettled, ["_of", "_digit"])
         at += width
         split = scratch.store(
-            rows.withColumnRenamed("_group", "_of")
-            .join(groups, ["_of", "_digit"], "left")
+            unsettled.join(groups, ["_of", "_digit"], "left")
             .select(
                 "_id",
                 "_also",

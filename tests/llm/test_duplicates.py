@@ -44,6 +44,12 @@ def test_exact_odd_rows(spark):
     assert exact_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_rows_without_id_stay_beside_long_copies(spark):
+    texts = ["same " * 40, "same " * 40, "same " * 40, "short"]
+    rows = exact_duplicates(docs_of(spark, texts, ids=[1, 2, None, None])).collect()
+    assert sorted((r.doc_id or -1, r.keep_id or -1, r.group_size) for r in rows) == [(-1, -1, 1), (-1, -1, 1), (1, 2, 2), (2, 2, 2)]
+
+
 def edited_texts(seed: int) -> list[str]:
     """Made-up texts: unrelated ones, and families of edited copies that form chains."""
     rng = random.Random(seed)
