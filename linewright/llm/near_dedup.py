@@ -21,8 +21,12 @@ SEGMENT = 1 << 19
 PASS_SHINGLES = 1 << 18
 # Members of a bucket that all others are compared with in one round.
 PIVOTS = 4
+# Rounds of pivots go on while more than one of so many pairs is a link.
+WORTHWHILE = 10
 # Buckets of ids that are to be verified: at most this many 8-byte numbers are sent to every executor.
 ID_BUCKETS = 1 << 20
+# Slots in which the texts holding a shingle are counted; the counts are sent to every executor.
+SLOTS = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -226,6 +230,72 @@ def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, percent: int
     return links
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for _, sets in _passes(batch["id"], shingle_sets(batch["text"])):
+            counts += np.bincount(_slots(np.concatenate(sets)), minlength=SLOTS)
+    used = np.flatnonzero(counts)
+    yield pd.DataFrame({"slot": used, "n": counts[used]})
+
+
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of a set, and their places in its order from rare to common.
+
+    They are so many that any set with a similarity of ``percent`` has one of them
+    among its own; those that no other set can have are left out.
+    """
+    known = counts[_slots(shingles)]
+    order = np.lexsort((shingles, known))[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
+    places = np.flatnonzero(known[order] > 1)
+    return shingles[order[places]], places
+
+
+def _rare_pairs(scratch: Scratch, texts: DataFrame, members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of a candidate and a member of another group that can be similar enough.
+
+    Shingles are put in one order, from rare to common.  The first shingle that two
+    similar sets share stands early in both, so only sets that share an early one
+    are paired, and only if enough shingles follow it.  What many texts have in
+    common stands late and pairs nothing.
+    """
+    candidate = candidates.select("id").distinct().withColumn("open", F.lit(True))
+    ids = scratch.store(
+        members.select("id", "root", "n_shingles").distinct().join(candidate, "id", "left").withColumn("open", F.col("open").isNotNull())
+    )
+    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS))
+    wanted = ids.select(bucket.alias("bucket")).distinct()
+    held = texts.withColumn("bucket", bucket).join(F.broadcast(wanted), "bucket", "left_semi").select("id", "text")
+    found = held.mapInPandas(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"]] = found["n"]
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for passed, sets in _passes(batch["id"], shingle_sets(batch["text"])):
+                rare = [rarest_shingles(s, counts, percent) for s in sets]
+                yield pd.DataFrame({"id": passed, "shingle": [s.view(np.int64) for s, _ in rare], "place": [p for _, p in rare]})
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    early = scratch.store(
+        held.mapInPandas(rarest, f"id {id_type}, shingle array<bigint>, place array<int>")
+        .join(ids, "id")
+        .select("id", "root", "open", "n_shingles", F.explode(F.arrays_zip("shingle", "place")).alias("s"))
+        .select("id", "root", "open", "s.shingle", "n_shingles", (F.col("n_shingles") - F.col("s.place")).alias("rest"))
+    )
+    one = early.filter("open").select("shingle", *(F.col(c).alias(f"{c}_1") for c in ("id", "root", "n_shingles", "rest")))
+    similar = (100 + percent) * F.least("rest", "rest_1") >= percent * (F.col("n_shingles") + F.col("n_shingles_1"))
+    once = ~F.col("open") | (F.col("id_1") < F.col("id"))
+    pairs = one.join(early, "shingle").filter((F.col("root") != F.col("root_1")) & similar & once)
+    pairs = scratch.store(pairs.select(F.least("id", "id_1").alias("a"), F.greatest("id", "id_1").alias("b")).distinct())
+    scratch.drop(early)
+    return pairs
+
+
 def near_duplicates(
     docs: DataFrame, similarity_percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -237,8 +307,9 @@ def near_duplicates(
     bucket of equal bands, members are compared with the most central ones (those
     that share most buckets), so a bucket costs in proportion to its size.  Every
     link is confirmed on the full shingle sets.  Where a bucket still holds several
-    groups, the members outside its largest group are then compared with all
-    others, a few in each round, until none is left or a round links nothing.
+    groups, the members outside its largest group become central in turn, as long as
+    that links many; those left then meet every member with which they share one of
+    their rarest shingles, which no similar pair can lack.
 
     Returns id_col, n_shingles (size of the set), component_id (smallest id
     reachable over links) and kept (whether the row is that document), one row per
@@ -268,7 +339,7 @@ def near_duplicates(
 
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("reach"), "id"))
     close = 100 * F.least("n_shingles", "n_pivot") >= similarity_percent * F.greatest("n_shingles", "n_pivot")
-    labels, compared, candidates, first_round = None, None, members, True
+    labels, compared, candidates = None, None, members
     while not candidates.isEmpty():
         pivots = scratch.store(
             candidates.withColumn("place", place)
@@ -281,13 +352,11 @@ def near_duplicates(
         pairs = scratch.store(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
         compared = pairs if compared is None else compared.unionByName(pairs)
         links = _verified(scratch, texts, pairs, similarity_percent)
+        rewarding = WORTHWHILE * links.count() > pairs.count()
         before = members
         if not links.isEmpty():
             labels = connected(scratch, links if labels is None else links.unionByName(labels.toDF("a", "b")))
             members = members.drop("root").join(labels, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        elif not first_round:
-            break
-        first_round = False
         # Whoever is outside the largest group of a bucket and was no pivot yet may still have a link there.
         tried = pivots.select("key", F.col("pivot").alias("id")).distinct()
         members = scratch.store(
@@ -303,6 +372,13 @@ def near_duplicates(
         marked = members
         members = scratch.store(marked.join(candidates.select("key").distinct(), "key", "left_semi"))
         scratch.drop(marked)
+        if not rewarding:
+            break
+    if not candidates.isEmpty():
+        pairs = _rare_pairs(scratch, texts, members, candidates, similarity_percent).join(compared, ["a", "b"], "left_anti")
+        links = _verified(scratch, texts, scratch.store(pairs), similarity_percent)
+        if not links.isEmpty():
+            labels = connected(scratch, links if labels is None else links.unionByName(labels.toDF("a", "b")))
 
     named = known.select("id", "n_shingles", "first")
     if labels is not None:

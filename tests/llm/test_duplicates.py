@@ -77,7 +77,17 @@ def outliers(seed: int) -> list[str]:
     return [" ".join(t) for t in texts]
 
 
-@pytest.mark.parametrize("made", [edited_texts, outliers])
+def shared_passage(seed: int) -> list[str]:
+    """Made-up texts: all hold one long passage that is not quite enough, and two have a little more in common."""
+    rng = random.Random(seed)
+    fresh = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage = fresh(340)
+    texts = [passage + fresh(60) for _ in range(300)]
+    texts[250][340:350] = texts[150][340:350]
+    return [" ".join(t) for t in texts]
+
+
+@pytest.mark.parametrize("made", [edited_texts, outliers, shared_passage])
 @pytest.mark.parametrize("seed", [1, 2])
 def test_near_groups_match_all_pairs(spark, seed, made):
     texts = [*made(seed), None, "", " \t", "one", "One", "one two"]
