@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewright.llm.common import Scratch
-from linewright.llm.decontaminate import benchmark_leaks
+from linewright.llm.decontaminate import benchmark_leaks, text_key
 from linewright.llm.language import language_of, learn_languages
 from linewright.llm.mixing import mix_sources
 from linewright.llm.near_dedup import near_duplicates
@@ -42,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage like an item of the benchmark table."""
-    leaks = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(Scratch(spark).store(leaks), "doc_id", "left_anti").select(docs.columns)
+    leaks = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).select(F.col("text_key").alias("_key")).distinct()
+    return docs.join(Scratch(spark).store(leaks), text_key("doc_id", "text") == F.col("_key"), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def _blocks(fingerprint: str) -> Column:
     )
 
 
+def text_key(id_col: str, text_col: str) -> Column:
+    """Number that tells rows apart by id and text; never null."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -66,26 +71,29 @@ def benchmark_leaks(
     weighted Jaccard similarity of the shingles then decides.
 
     Returns id_col, item_col, first_word (position of the window from 0), words,
-    distance (in bits) and similarity, one row per document and item, with the
-    best window.  Words are split at ASCII white space, A-Z lower-cased.  Null and
+    distance (in bits), similarity and text_key (of the document), one row per
+    document and item, with the best window.  Rows with equal or null ids and
+    different texts are different documents, or items.  Words are split at ASCII white space, A-Z lower-cased.  Null and
     short texts (under five words), on either side, match nothing.  Repeated rows
-    give one result per id; ties go to the earliest window.
+    give one result; ties go to the earliest window.
     """
     scratch = Scratch(docs.sparkSession)
     starts = f"sequence(0, size(words) - {SHINGLE})"
     items = scratch.store(
-        benchmark.select(F.col(item_col).alias("_item"), words_of(ascii_lower(F.col(item_text_col))).alias("words"))
+        benchmark.select(
+            F.col(item_col).alias("_item"), text_key(item_col, item_text_col).alias("_item_key"), words_of(ascii_lower(F.col(item_text_col))).alias("words")
+        )
         .filter(F.size("words") >= SHINGLE)
-        .select("_item", F.expr(f"transform({starts}, i -> {_shingle('words', 'i')})").alias("shingles"))
-        .select("_item", "shingles", F.expr(_weighted("shingles")).alias("elements"))
+        .select("_item", "_item_key", F.expr(f"transform({starts}, i -> {_shingle('words', 'i')})").alias("shingles"))
+        .select("_item", "_item_key", "shingles", F.expr(_weighted("shingles")).alias("elements"))
         .withColumn("fingerprint", _simhash("elements"))
     )
     anchors = items.select(F.size("shingles").alias("length"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
     parts = anchors.count() // BROADCAST_SHINGLES + 1
 
     positions = (
-        docs.select(F.col(id_col).alias("_doc"), words_of(ascii_lower(F.col(text_col))).alias("words"))
-        .select("_doc", "words", F.explode(F.expr(f"if(size(words) < {SHINGLE}, array(), {starts})")).alias("at"))
+        docs.select(F.col(id_col).alias("_doc"), text_key(id_col, text_col).alias("_key"), words_of(ascii_lower(F.col(text_col))).alias("words"))
+        .select("_doc", "_key", "words", F.explode(F.expr(f"if(size(words) < {SHINGLE}, array(), {starts})")).alias("at"))
         .withColumn("shingle", F.expr(_shingle("words", "at")))
     )
     proposed = None
@@ -93,6 +101,7 @@ def benchmark_leaks(
         block = anchors.filter(F.pmod("shingle", F.lit(parts)) == part)
         found = positions.join(F.broadcast(block), "shingle").select(
             "_doc",
+            "_key",
             F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("first"),
             F.least(F.col("at") - F.col("offset") + F.col("length"), F.size("words") - SHINGLE + 1).alias("end"),
             "words",
@@ -101,7 +110,7 @@ def benchmark_leaks(
     window = f"transform(sequence(first, end - 1), i -> {_shingle('words', 'i')})"
     windows = scratch.store(
         proposed.withColumn("shingles", F.expr(window))
-        .groupBy("_doc", "first", "end")
+        .groupBy("_doc", "_key", "first", "end")
         .agg(F.first("shingles").alias("shingles"))
         .withColumn("elements", F.expr(_weighted("shingles")))
         .withColumn("fingerprint", _simhash("elements"))
@@ -110,10 +119,10 @@ def benchmark_leaks(
 
     variants = f"filter(sequence(0, 65535), m -> bit_count(m) <= {radius // BLOCKS})"
     index = (
-        items.select("_item", F.col("elements").alias("item_elements"), F.col("fingerprint").alias("item_fingerprint"))
+        items.select("_item_key", F.col("elements").alias("item_elements"), F.col("fingerprint").alias("item_fingerprint"))
         .select("*", F.explode(_blocks("item_fingerprint")).alias("b"))
-        .select("_item", "item_fingerprint", "b.block", "b.bits", F.explode(F.expr(variants)).alias("flip"))
-        .select("_item", "item_fingerprint", "block", F.col("bits").bitwiseXOR(F.col("flip")).alias("bits"))
+        .select("_item_key", "item_fingerprint", "b.block", "b.bits", F.explode(F.expr(variants)).alias("flip"))
+        .select("_item_key", "item_fingerprint", "block", F.col("bits").bitwiseXOR(F.col("flip")).alias("bits"))
     )
     # A passage that many documents share is looked up once.
     probes = (
@@ -124,24 +133,25 @@ def benchmark_leaks(
         probes.join(index.hint("merge"), ["block", "bits"])
         .withColumn("distance", distance)
         .filter(F.col("distance") <= radius)
-        .select("fingerprint", "_item", "distance")
+        .select("fingerprint", "_item_key", "distance")
         .distinct()
     )
     shared = "size(array_intersect(elements, item_elements))"
     exact = F.expr(f"{shared} / (size(elements) + size(item_elements) - {shared})")
-    item_sets = items.select(F.col("_item"), F.col("elements").alias("item_elements")).dropDuplicates(["_item"])
+    item_sets = items.select("_item", "_item_key", F.col("elements").alias("item_elements")).dropDuplicates(["_item_key"])
     checked = (
         windows.join(scratch.store(near), "fingerprint")
-        .join(item_sets, "_item")
+        .join(item_sets, "_item_key")
         .withColumn("similarity", exact)
         .filter(F.col("similarity") >= similarity)
     )
     best = F.max_by(F.struct("first", "end", "distance", "similarity"), F.struct("similarity", -F.col("first"), -F.col("end")))
-    return checked.groupBy("_doc", "_item").agg(best.alias("w")).select(
+    return checked.groupBy("_doc", "_key", "_item", "_item_key").agg(best.alias("w")).select(
         F.col("_doc").alias(id_col),
         F.col("_item").alias(item_col),
         F.col("w.first").alias("first_word"),
         (F.col("w.end") - F.col("w.first") + SHINGLE - 1).alias("words"),
         F.col("w.distance").alias("distance"),
         F.col("w.similarity").alias("similarity"),
+        F.col("_key").alias("text_key"),
     )

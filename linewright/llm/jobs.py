@@ -85,7 +85,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents holding a passage like a benchmark item, with the place of the passage."""
-    return decontaminate.benchmark_leaks(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return decontaminate.benchmark_leaks(documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text_key")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,12 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert got[3, 3].similarity == pytest.approx(41 / 51)
     assert benchmark_leaks(docs_of(spark, rows), bench.limit(0)).count() == 0
     assert benchmark_leaks(docs_of(spark, []), bench).count() == 0
+
+
+def test_leaks_with_missing_and_repeated_ids(spark):
+    passages = ["alpha beta gamma delta epsilon zeta eta", "one two three four five six seven", "red green blue white black grey pink"]
+    ids = [None, None, 5, 5]
+    docs = docs_of(spark, [(i, t, "s") for i, t in zip(ids, [*passages, "nothing of the kind is in this text"])])
+    bench = spark.createDataFrame([(1, passages[0]), (1, passages[1]), (None, passages[2])], "item_id int, text string")
+    got = [(r.doc_id, r.item_id) for r in benchmark_leaks(docs, bench).collect()]
+    assert sorted(got, key=str) == [(5, None), (None, 1), (None, 1)]
