@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-# Labelled documents that a network is trained on, at most.
-TRAINING_ROWS = 4_000
+# Labelled documents of each language that a network is trained on.
+TRAINING_ROWS = 1_000
 TRAINING_WINDOWS = 4
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -122,15 +122,19 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
-    """Train on windows of at most TRAINING_ROWS labelled documents, chosen by a hash of their id; None without any.
+    """Train on windows of about TRAINING_ROWS documents of every language, chosen by a hash; None without any.
 
+    A language with fewer documents gives all of them, however rare it is.
     Documents without a language or without a letter are passed over.
     """
-    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    labelled = labelled.filter(F.col("lang").isNotNull())
-    chosen = labelled.select("id").distinct().orderBy(F.xxhash64("id")).limit(TRAINING_ROWS)
-    texts = labelled.join(F.broadcast(chosen), "id").filter(F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sample = texts.mapInPandas(_sampled, "lang string, window binary").toPandas()
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    labelled = docs.select(key.alias("key"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # One row per language.
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("size"))
+    place = F.pmod("key", F.lit(1 << 30)) / F.lit(1 << 30)
+    texts = labelled.join(F.broadcast(sizes), "lang").filter(place * F.col("size") < TRAINING_ROWS).select("lang", "text")
+    sample = texts.mapInPandas(_sampled, "lang string, window binary").distinct().toPandas()
     if not len(sample):
         return None
     # Rows arrive in any order; sorting them makes the training repeatable.
