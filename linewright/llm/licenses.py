@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pandas as pd
 import zstandard
@@ -25,8 +27,14 @@ NOTICES: Mapping[str, Sequence[str]] = {
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
     "BSD-3-Clause": (
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -47,11 +55,23 @@ def _tokens(text: str) -> list[str]:
     return TOKEN.findall(text.lower())
 
 
+class Found(NamedTuple):
+    """A notice in a text: character positions, bytes saved, bytes without help, and notice words that the text lacks."""
+
+    start: int
+    end: int
+    license: str
+    saved: int
+    alone: int
+    missing: list[str]
+    words: int
+
+
 class NoticeMatcher:
-    """Compares text blocks with notices: conditional compression ranks them, the wording decides."""
+    """Compares text blocks with notices: the wording must fit, and the notice must help to compress the block."""
 
-    def __init__(self, notices: Mapping[str, Sequence[str]] = NOTICES, tried: int = 5, most_missing: float = 0.2) -> None:
-        self.tried, self.most_missing = tried, most_missing
+    def __init__(self, notices: Mapping[str, Sequence[str]] = NOTICES, most_missing: float = 0.2) -> None:
+        self.most_missing = most_missing
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.known = []
         for license_id, wordings in notices.items():
@@ -60,43 +80,64 @@ class NoticeMatcher:
                 compressor = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False, write_dict_id=False)
                 self.known.append((license_id, _tokens(wording), compressor))
 
-    def best(self, block: str) -> tuple[str, int, int, list[str]] | None:
-        """(license, bytes saved, bytes without help, notice words that the block lacks), or None if no wording fits.
-
-        The notices that save most bytes as a raw dictionary are tried in that
-        order; of those whose wording fits, the one with the fewest missing words
-        wins, then the longer one.
-        """
-        data = block.encode("utf-8", "replace")
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((alone - len(c.compress(data)), i) for i, (_, _, c) in enumerate(self.known)), key=lambda r: (-r[0], r[1]))
-        words, fitting = _tokens(block), []
-        for saved, i in ranked[: self.tried]:
-            license_id, wording, _ = self.known[i]
-            same = [k for m in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() for k in range(m.a, m.a + m.size)]
-            missing = [w for k, w in enumerate(wording) if k not in set(same)]
-            if saved > 0 and len(missing) <= self.most_missing * len(wording) and not set(missing) - COMMON:
-                fitting.append((len(missing) / len(wording), -len(wording), i, saved, missing))
-        if not fitting:
-            return None
-        _, _, i, saved, missing = min(fitting)
-        return self.known[i][0], saved, alone, missing
+    def _places(self, wording: list[str], words: list[str]) -> Iterator[tuple[int, int, list[str]]]:
+        """(first word, end, missing words) of every place where the wording fits."""
+        needed, slack = set(wording) - COMMON, len(wording) // 4 + 6
+        parts = [(0, len(words))]
+        while parts:
+            low, high = parts.pop()
+            if not needed.issubset(words[low:high]):
+                continue
+            core = SequenceMatcher(None, wording, words[low:high], autojunk=False).find_longest_match()
+            if not core.size:
+                continue
+            at = low + core.b
+            first, last = max(at - core.a - slack, low), min(at - core.a + len(wording) + slack, high)
+            same = SequenceMatcher(None, wording, words[first:last], autojunk=False).get_matching_blocks()[:-1]
+            held = {k for m in same for k in range(m.a, m.a + m.size)}
+            missing = [w for k, w in enumerate(wording) if k not in held]
+            if len(missing) <= self.most_missing * len(wording) and needed.isdisjoint(missing):
+                start, end = first + same[0].b, first + same[-1].b + same[-1].size
+                yield start, end, missing
+            else:
+                start, end = at, at + core.size
+            parts += [(low, start), (end, high)]
+
+    def fitting(self, block: str) -> Iterator[Found]:
+        """Every notice whose wording fits somewhere in the block; several can fit the same place."""
+        spans = [(m.start(), m.end()) for m in TOKEN.finditer(block)]
+        words = [block[a:b].lower() for a, b in spans]
+        data, alone = block.encode("utf-8", "replace"), None
+        for license_id, wording, compressor in self.known:
+            for first, end, missing in self._places(wording, words):
+                alone = alone or len(self.plain.compress(data))
+                saved = alone - len(compressor.compress(data))
+                if saved > 0:
+                    yield Found(spans[first][0], spans[end - 1][1], license_id, saved, alone, missing, len(wording))
+
+    def notices(self, text: str) -> list[Found]:
+        """The notices of a whole text in order; of those at one place, that with the fewest missing words, then the longest."""
+        fits = (f._replace(start=f.start + at, end=f.end + at) for at, block in candidate_blocks(text) for f in self.fitting(block))
+        taken: list[Found] = []
+        for found in sorted(fits, key=lambda f: (len(f.missing) / f.words, -f.words, f.end - f.start, f.start)):
+            k = bisect(taken, found.start, key=lambda f: f.start)
+            if (k == 0 or taken[k - 1].end <= found.start) and (k == len(taken) or found.end <= taken[k].start):
+                taken.insert(k, found)
+        return taken
 
 
 def candidate_blocks(text: str, reach: int = 240) -> Iterator[tuple[int, str]]:
-    """(line number from 0, block) around every cue word: its line, at most ``reach`` characters to either side."""
-    for number, line in enumerate(text.split("\n")):
-        end = 0
-        for cue in re.finditer(CUE, line):
-            if cue.start() >= end:
-                end = cue.end() + reach
-                yield number, line[max(cue.start() - reach, 0) : end]
+    """(position, block) around every cue word: at most ``reach`` characters to either side, line feeds read as spaces."""
+    flat = text.replace("\n", " ")
+    for cue in re.finditer(CUE, flat):
+        start = max(cue.start() - reach, 0)
+        yield start, flat[start : cue.end() + reach]
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """License notices of whole texts.
 
-    Returns id_col, line (from 0), license, bytes_saved, bytes_alone and missing
+    Notices may run over several lines.  Returns id_col, line (where the notice begins, from 0), license, bytes_saved, bytes_alone and missing
     (words of the notice that the text lacks), one row per notice found; the same
     license twice on a line is reported once.  Null and empty texts have none;
     repeated rows are reported each.  Only texts with a cue word reach Python.
@@ -108,12 +149,12 @@ def license_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTI
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
-                seen = set()
-                for line, block in candidate_blocks(text):
-                    found = matcher.best(block)
-                    if found and (line, found[0]) not in seen:
-                        seen.add((line, found[0]))
-                        rows.append((doc, line, *found))
+                seen, line, at = set(), 0, 0
+                for found in matcher.notices(text):
+                    line, at = line + text.count("\n", at, found.start), found.start
+                    if (line, found.license) not in seen:
+                        seen.add((line, found.license))
+                        rows.append((doc, line, found.license, found.saved, found.alone, found.missing))
             yield pd.DataFrame(rows, columns=["id", "line", "license", "bytes_saved", "bytes_alone", "missing"])
 
     hinted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").rlike(CUE))
