@@ -26,7 +26,7 @@ WORTHWHILE = 10
 # Buckets of ids that are to be verified: at most this many 8-byte numbers are sent to every executor.
 ID_BUCKETS = 1 << 20
 # Slots in which the texts holding a shingle are counted; the counts are sent to every executor.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -270,9 +270,9 @@ def _rare_pairs(scratch: Scratch, texts: DataFrame, members: DataFrame, candidat
     bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS))
     wanted = ids.select(bucket.alias("bucket")).distinct()
     held = texts.withColumn("bucket", bucket).join(F.broadcast(wanted), "bucket", "left_semi").select("id", "text")
-    found = held.mapInPandas(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = held.mapInPandas(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SLOTS, np.int64)
-    counts[found["slot"]] = found["n"]
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
