@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewright.llm import decontaminate, exact_dedup, language, licenses, mixing, near_dedup, quality, sharding, url_filter, warc
-from linewright.llm.common import Scratch, ascii_lower
+from linewright.llm import (
+    decontaminate,
+    exact_dedup,
+    filter_audit,
+    language,
+    licenses,
+    mixing,
+    near_dedup,
+    personal_data,
+    quality,
+    sharding,
+    source_audit,
+    url_filter,
+    warc,
+)
+from linewright.llm.common import UPPER, Scratch, ascii_lower, words_of
 from linewright.sources import documents
 from linewright.sources.tables import read_table
 
@@ -99,3 +113,45 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document when the sources weigh 1, 2, 3, 1, 2, 3, ..."""
     mix = mixing.mix_sources(documents(spark, data_dir), SOURCE_WEIGHTS)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source's wording is from the other sources of its language, and its most telling terms."""
+    return source_audit.source_divergence(documents(spark, data_dir))
+
+
+def filter_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per language, and how much good and toxic text goes with it.
+
+    The filters are A: fewer than 100 words; B: under 80 % of the words distinct; C: more than
+    10 % capitals A-Z; D: one of the signs ``#$%&*|``; E: a copy of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = words_of(text)
+    capitals = F.length(text) - F.length(F.translate(text, UPPER, ""))
+    judged = documents(spark, data_dir).select(
+        "doc_id",
+        F.coalesce("lang", F.lit("")).alias("lang"),
+        (F.size(words) < 100).alias("A"),
+        (100 * F.size(F.array_distinct(words)) < 80 * F.size(words)).alias("B"),
+        (100 * capitals > 10 * F.length(text)).alias("C"),
+        text.rlike(r"[#$%&*|]").alias("D"),
+        F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"),
+    )
+    judged = filter_audit.mark_later_copies(Scratch(spark).store(judged), "digest", "doc_id", "E")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    marks = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    postings = filter_audit.posting_lists(judged.join(labels, "doc_id", "left"), {f: F.col(f) for f in "ABCDE"}, marks, F.col("lang"))
+    return filter_audit.filter_interactions(postings, "ABCDE", list(marks))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: how much of each kind, and all its places as ``kind:start:end``."""
+    found = personal_data.personal_data(documents(spark, data_dir))
+    kinds = ", ".join(f"'{kind}'" for kind in personal_data.KINDS)
+    places = F.expr(f"transform(spans, s -> concat_ws(':', get(array({kinds}), s.kind), s.start, s.end))")
+    counts = (
+        F.expr(f"cast(size(filter(spans, s -> s.kind = {i})) as bigint)").alias(f"n_{kind}")
+        for i, kind in enumerate(personal_data.KINDS)
+    )
+    return found.select("doc_id", *counts, "base_sha256", F.array_join(places, ",").alias("spans"))
