@@ -197,13 +197,13 @@ def personal_data(
     """
     scratch = Scratch(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
+    # Ids pass through Python as text, which keeps large numbers beside missing ones exact.
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
     spans_type = "array<struct<start: int, kind: int, end: int>>"
     found = scratch.store(
         texts.mapInPandas(
             _searched,
-            f"id {id_type}, hash bigint, spans {spans_type}, base_sha256 string, near array<struct<entity: bigint, term: string, wording: bigint>>",
+            f"id string, hash bigint, spans {spans_type}, base_sha256 string, near array<struct<entity: bigint, term: string, wording: bigint>>",
         )
     )
     near = found.select("id", "hash", F.inline("near"))
@@ -212,13 +212,13 @@ def personal_data(
     revealing = revealing_terms(texts, near, threshold, support)
     bits = None if revealing is None else _filter_of(revealing)
     if bits is not None:
-        places = texts.mapInPandas(_places(bits), f"id {id_type}, hash bigint, term string, start int, end int").distinct()
+        places = texts.mapInPandas(_places(bits), "id string, hash bigint, term string, start int, end int").distinct()
         place = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure")
         terms = places.join(revealing, "term").groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash")).agg(F.collect_list(place).alias("terms"))
         both = F.sort_array(F.concat("spans", F.coalesce("terms", F.array())))
         same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
         based = based.join(terms, same, "left").select("id", "hash", both.alias("spans"), "base_sha256")
-    return based.select(F.col("id").alias(id_col), "spans", "base_sha256", F.col("hash").alias("text_hash"))
+    return based.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "spans", "base_sha256", F.col("hash").alias("text_hash"))
 
 
 def _cleaned(texts: pd.Series, spans: pd.Series, remove_at: float) -> pd.Series:

@@ -187,6 +187,11 @@ def test_words_that_give_an_address_away(spark):
     assert sanitise(docs, found).columns == docs.columns and sanitise(docs, found).count() == len(rows)
 
 
+def test_large_ids_beside_missing_ones(spark):
+    docs = docs_of(spark, [(2**60 + 1, "a@b.cd", "en", "s"), (None, "a", "en", "s")]).coalesce(1)
+    assert {r.doc_id for r in personal_data(docs).collect()} == {2**60 + 1, None}
+
+
 def test_personal_data_of_nothing(spark):
     assert personal_data(docs_of(spark, [(1, "a", "en", "s")]).limit(0)).count() == 0
     assert personal_data(docs_of(spark, [(1, "a", "en", "s")])).select(F.size("spans")).first()[0] == 0
