@@ -103,32 +103,36 @@ def dedupe_rows(df: DataFrame, keys: Sequence[str], first_id: str | None = None)
     return df.groupBy(*keys).agg(*aggs)
 
 
-def removal_audit(df: DataFrame, keep: Column, copies: str | None = None) -> DataFrame:
+def removal_audit(df: DataFrame, keep: Column, copies: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """One row: rows_in, rows_kept, rows_removed for the keep rule ``keep``.
 
-    ``copies`` names the column that says how many rows each row of ``df`` stands for.
+    ``copies`` names the column that says how many rows each row of ``df`` stands for;
+    with ``by`` there is one row per value of those columns.
     """
     weight = F.lit(1) if copies is None else F.col(copies)
-    counted = df.agg(
+    counted = df.groupBy(*by).agg(
         F.coalesce(F.sum(weight), F.lit(0)).alias("rows_in"),
         F.coalesce(F.sum(F.when(keep, weight)), F.lit(0)).alias("rows_kept"),
     )
     return counted.select(
+        *by,
         F.col("rows_in").cast("bigint"),
         F.col("rows_kept").cast("bigint"),
         (F.col("rows_in") - F.col("rows_kept")).cast("bigint").alias("rows_removed"),
     )
 
 
-def validation_audit(distinct_rows: DataFrame, rules: Mapping[str, Column], copies: str = "copies") -> DataFrame:
-    """One row over distinct rows: a count per flag rule, and the surplus copies.
+def validation_audit(
+    distinct_rows: DataFrame, rules: Mapping[str, Column], copies: str = "copies", by: Sequence[str] = ()
+) -> DataFrame:
+    """One row over distinct rows (or one per value of ``by``): a count per flag rule, and the surplus copies.
 
     ``distinct_rows`` carries a ``copies`` column (see :func:`dedupe_rows`); each
     rule counts distinct rows, and ``duplicates`` is the sum of copies beyond one.
     """
     aggs = [F.count_if(F.coalesce(rule, F.lit(False))).cast("bigint").alias(name) for name, rule in rules.items()]
     aggs.append(F.coalesce(F.sum(F.col(copies) - 1), F.lit(0)).cast("bigint").alias("duplicates"))
-    return distinct_rows.agg(*aggs)
+    return distinct_rows.groupBy(*by).agg(*aggs)
 
 
 def missing_values(cols: Sequence[str]) -> Column:

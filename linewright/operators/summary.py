@@ -32,9 +32,12 @@ def extremes(
     df: DataFrame,
     cols: Sequence[str],
     seeds: Mapping[str, tuple[object, object]] | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """One row with ``max_<c>`` and ``min_<c>`` for every column; NaN values are ignored.
 
+    With ``by`` there is one row per value of those columns.
+
     With ``seeds`` = {column: (max_start, min_start)} each maximum starts at
     ``max_start`` and each minimum at ``min_start``, so the results are clamped
     to those values and an empty input yields the seeds themselves.
@@ -50,7 +53,7 @@ def extremes(
             hi = F.greatest(F.lit(start_hi).cast(kind), hi)
             lo = F.least(F.lit(start_lo).cast(kind), lo)
         out += [hi.alias(f"max_{c}"), lo.alias(f"min_{c}")]
-    return df.agg(*out)
+    return df.groupBy(*by).agg(*out)
 
 
 def spotlight(df: DataFrame, key: str, values: Sequence[str], name: str = "pos") -> DataFrame:

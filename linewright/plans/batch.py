@@ -11,7 +11,7 @@ its input for itself.  Independent outputs are written by concurrent Spark jobs.
 appears when everything is written, so a failed run can simply be repeated.  A
 run stores and returns a manifest with one row per output (output, kind, path,
 rows).  The hotel run can be limited to the export files received in
-``[start, end)``, or repeated for every arrival day.
+``[start, end)``, or done for every arrival day by itself.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewright.operators import removal_audit
 from linewright.plans import hotels, pairs, traffic, words
 from linewright.session import materialize
+from linewright.sources import write_routed
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -148,33 +149,80 @@ def run_hotel_batch(
     return _run_outputs(hotel_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
 
 
-DAY_REPORT = (
-    "arrival_day date, rows_in bigint, removed_sparse bigint, removed_required bigint, bad_grade bigint, bad_star bigint, "
-    "duplicates bigint, valid_lines bigint, clean_lines bigint, cities bigint, city_pairs bigint, provinces bigint"
-)
+DAY = "arrival_day"
 
 
 def run_hotel_days(hotel_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
-    """The hotel run for every arrival day (UTC) by itself, into ``<out_dir>/arrival_day=<date>``.
+    """Every hotel job for each arrival day (UTC) by itself, all days in one run.
 
-    Returns one row per day: what its run read, removed and wrote.
+    Writes ``<out_dir>/<output>/arrival_day=<date>/``.  The day is one more grouping key,
+    so the input is read equally often for one day or a thousand;
+    :func:`run_hotel_batch` runs a single window.  ``out_dir`` must not exist.
+
+    Returns one row per day: what was read and removed, and how many rows the outputs have.
     """
-    spark = hotel_lines.sparkSession
-    day = traffic.utc_day(F.unix_millis("received_at")).alias("day")
-    found = hotel_lines.filter("received_at is not null").select(day).distinct()
-    report = []
-    for (date,) in sorted(found.collect()):  # one small row per calendar day
-        folder = f"{out_dir.rstrip('/')}/arrival_day={date}"
-        start = dt.datetime.combine(date, dt.time(), dt.timezone.utc)
-        written = run_hotel_batch(hotel_lines, folder, start, start + dt.timedelta(days=1), parallel_jobs)
-        rows = {r.output: r.rows for r in written.collect()}
-        sparse, required, valid = (
-            spark.read.json(f"{folder}/{name}").first() for name in ("sparse_audit", "required_audit", "validation_audit")
-        )
-        counted = [rows[name] for name in ("validate", "clean_chain", "city_stats", "city_capacity", "province_index")]
-        removed = (sparse.rows_in, sparse.rows_removed, required.rows_removed)
-        report.append((date, *removed, valid.bad_grade, valid.bad_star, valid.duplicates, *counted))
-    return spark.createDataFrame(report, DAY_REPORT)
+    by = [DAY]
+    lines = hotels.with_fields(
+        hotel_lines.filter("received_at is not null").withColumn(DAY, traffic.utc_day(F.unix_millis("received_at")))
+    )
+    rules = materialize(hotels.line_rules(lines, by))
+    places = materialize(hotels.place_totals(hotels.records(lines), by))
+    clean = materialize(lines.filter(hotels.clean_ok()).select(DAY, "line").distinct())
+    clean_places = materialize(hotels.place_totals(hotels.with_fields(clean), by))
+    cities, capacity, provinces = hotels.cities_of(places, by), hotels.capacity_of(places, by), hotels.provinces_of(places, by)
+
+    def numbered(per_city: DataFrame) -> DataFrame:
+        # A day has one row per city, however many lines it has.
+        return per_city.withColumn("seq", F.row_number().over(Window.partitionBy(DAY).orderBy("city")))
+
+    def daily(rows: DataFrame, text: Column | str, *order: Column | str):
+        return lambda path: write_routed(rows, path, DAY, text, order)
+
+    def reports(rows: DataFrame):
+        return lambda path: rows.repartition(DAY).write.partitionBy(DAY).mode("errorifexists").json(path)
+
+    valid = ~hotels.is_header() & hotels.star_ok() & hotels.grade_ok()
+    by_rooms = (F.desc_nulls_last("total_rooms"), "province", "city")
+    sparse = removal_audit(rules, F.col("sparse_ok"), "copies", by)
+    required = removal_audit(rules, F.col("required_ok"), "copies", by)
+    validated, chain = hotels.validation_counts(rules, by), hotels.clean_chain_counts(rules, by)
+    outputs = [
+        ("drop_sparse", "lines", daily(lines.filter(hotels.sparse_ok()), "line", "line", "line_id")),
+        ("sparse_audit", "report", reports(sparse)),
+        ("require_fields", "lines", daily(lines.filter(hotels.required_ok()), "line", "line", "line_id")),
+        ("required_audit", "report", reports(required)),
+        ("validate", "lines", daily(lines.filter(valid).select(DAY, "line").distinct(), "line", "line")),
+        ("validation_audit", "report", reports(validated)),
+        ("clean_chain", "lines", daily(clean, "line", "line")),
+        ("clean_chain_audit", "report", reports(chain)),
+        ("city_stats", "lines", daily(numbered(cities), hotels.city_line(), "seq")),
+        ("city_extremes", "report", reports(hotels.seeded_extremes(cities, by))),
+        ("city_capacity", "lines", daily(capacity, hotels.capacity_text(), "province", "city")),
+        ("city_capacity_ranking", "lines", daily(capacity, hotels.capacity_text(), *by_rooms)),
+        ("province_index", "lines", daily(provinces, hotels.province_line(), "province")),
+        ("province_ranking", "lines", daily(provinces, hotels.province_line(), F.desc("hotel_count"), "province")),
+        ("clean_city_stats", "lines", daily(numbered(hotels.cities_of(clean_places, by)), hotels.city_line(), "seq")),
+        ("clean_capacity_ranking", "lines", daily(hotels.capacity_of(clean_places, by), hotels.capacity_text(), *by_rooms)),
+    ]
+    _run_outputs(hotel_lines.sparkSession, out_dir.rstrip("/"), outputs, parallel_jobs)
+
+    kept = ~F.col("header") & F.col("star_ok") & F.col("grade_ok")
+    read = rules.groupBy(DAY).agg(
+        F.sum("copies").alias("rows_in"),
+        F.sum(F.when(~F.col("sparse_ok"), F.col("copies")).otherwise(0)).alias("removed_sparse"),
+        F.sum(F.when(~F.col("required_ok"), F.col("copies")).otherwise(0)).alias("removed_required"),
+        F.count_if(~F.col("header") & F.col("grade_bad")).alias("bad_grade"),
+        F.count_if(~F.col("header") & ~F.col("star_ok")).alias("bad_star"),
+        F.sum(F.when(~F.col("header"), F.col("copies") - 1).otherwise(0)).alias("duplicates"),
+        F.count_if(kept).alias("valid_lines"),
+        F.count_if(kept & F.col("sparse_ok") & F.col("required_ok")).alias("clean_lines"),
+    )
+    found = places.groupBy(DAY).agg(
+        F.count_distinct(F.nullif("city", F.lit(""))).alias("cities"),
+        F.count(F.lit(1)).alias("city_pairs"),
+        F.count_distinct("province").alias("provinces"),
+    )
+    return read.join(found, DAY, "left").na.fill(0, ["cities", "city_pairs", "provinces"])
 
 
 def run_traffic_batch(flow_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:

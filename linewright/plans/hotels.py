@@ -19,6 +19,8 @@ the rules' verdicts on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -229,12 +231,14 @@ def hotel_dedupe_lines(hotel_lines: DataFrame) -> DataFrame:
     return dedupe_rows(hotel_lines, ["line"], first_id="line_id")
 
 
-def line_rules(hotel_lines: DataFrame) -> DataFrame:
+def line_rules(hotel_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every cleaning rule's verdict once per distinct line, with its copy count.
 
-    Lines are told apart by their SHA-256, so no line text is shuffled.
+    Lines are told apart by their SHA-256, so no line text is shuffled.  Lines that
+    differ in a column of ``by`` are counted apart.
     """
     verdicts = with_fields(hotel_lines).select(
+        *by,
         F.unhex(F.sha2(F.col("line"), 256)).alias("digest"),
         sparse_ok().alias("sparse_ok"),
         required_ok().alias("required_ok"),
@@ -261,9 +265,10 @@ def hotel_validate_inclusive(hotel_lines: DataFrame) -> DataFrame:
     return hotel_validate(hotel_lines, inclusive=True)
 
 
-def validation_counts(rules: DataFrame) -> DataFrame:
+def validation_counts(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """bad_grade, bad_star and duplicates from the verdicts of :func:`line_rules`."""
-    return validation_audit(rules.filter(~F.col("header")), {"bad_grade": F.col("grade_bad"), "bad_star": ~F.col("star_ok")})
+    flags = {"bad_grade": F.col("grade_bad"), "bad_star": ~F.col("star_ok")}
+    return validation_audit(rules.filter(~F.col("header")), flags, by=by)
 
 
 def hotel_validation_audit(hotel_lines: DataFrame) -> DataFrame:
@@ -275,6 +280,11 @@ def hotel_validation_audit(hotel_lines: DataFrame) -> DataFrame:
     return validation_counts(line_rules(hotel_lines))
 
 
+def clean_ok() -> Column:
+    """Whether a split line passes every cleaning rule."""
+    return sparse_ok() & required_ok() & ~is_header() & star_ok() & grade_ok()
+
+
 def clean_lines(hotel_lines: DataFrame) -> DataFrame:
     """The clean-chain result: distinct lines that pass sparse, required and validation rules.
 
@@ -282,8 +292,7 @@ def clean_lines(hotel_lines: DataFrame) -> DataFrame:
     lines, star and grade); each depends only on the line text, so all are
     applied before deduplication and only surviving lines are shuffled.
     """
-    keep = sparse_ok() & required_ok() & ~is_header() & star_ok() & grade_ok()
-    return with_fields(hotel_lines).filter(keep).select("line").distinct()
+    return with_fields(hotel_lines).filter(clean_ok()).select("line").distinct()
 
 
 def hotel_clean_chain(hotel_lines: DataFrame) -> DataFrame:
@@ -291,7 +300,7 @@ def hotel_clean_chain(hotel_lines: DataFrame) -> DataFrame:
     return clean_lines(hotel_lines)
 
 
-def clean_chain_counts(rules: DataFrame) -> DataFrame:
+def clean_chain_counts(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cleaning sequence's audit row from the verdicts of :func:`line_rules`."""
     considered = F.col("sparse_ok") & F.col("required_ok") & ~F.col("header")
     copies = F.col("copies")
@@ -299,7 +308,7 @@ def clean_chain_counts(rules: DataFrame) -> DataFrame:
     def total(c: Column) -> Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
-    return rules.agg(
+    return rules.groupBy(*by).agg(
         total(copies).alias("rows_in"),
         total(F.when(~F.col("sparse_ok"), copies)).alias("removed_sparse"),
         total(F.when(F.col("sparse_ok") & ~F.col("required_ok"), copies)).alias("removed_required"),
@@ -414,11 +423,12 @@ def city_top_hotels(hotel_lines: DataFrame, k: int = 10) -> DataFrame:
 # City statistics
 
 
-def _place_values(lines_with_fields: DataFrame) -> DataFrame:
+def _place_values(lines_with_fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per line: province, city, rooms, bookings, reviews, exact grade, NaN flag; missing values but rooms are 0."""
     f = F.col("fields")
     grade_text = field(f, GRADE)
     return lines_with_fields.select(
+        *by,
         field_text(f, PROVINCE).alias("province"),
         field_text(f, CITY).alias("city"),
         parse_integer(field(f, ROOMS)).alias("rooms"),
@@ -438,12 +448,12 @@ def city_values(lines_with_fields: DataFrame) -> DataFrame:
 
 def _city_totals() -> dict[str, Column]:
     return {
-        "total_bookings": F.sum("bookings").cast("bigint"),
+        "total_bookings": F.try_sum("bookings"),
         "grade_sum": F.sum("grade"),
         "long_grade_sum": F.coalesce(F.sum("long_grade"), F.lit(0.0)),
         "grade_rows": F.count(F.lit(1)).cast("bigint"),
         "any_nan": F.max("grade_nan"),
-        "total_reviews": F.sum("reviews").cast("bigint"),
+        "total_reviews": F.try_sum("reviews"),
     }
 
 
@@ -452,36 +462,40 @@ def city_sums(values: DataFrame) -> DataFrame:
     return summarize(values, ["city"], _city_totals())
 
 
-def place_totals(lines_with_fields: DataFrame) -> DataFrame:
+def place_totals(lines_with_fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (province, city): the additive totals that city statistics, capacity and the province index share.
 
     A run that needs several of them reads the lines once for this small table.
+    Counts are summed as decimals, so that sums over places can still be told
+    from those that leave 64 bits.
     """
-    return summarize(
-        _place_values(lines_with_fields), ["province", "city"], {"total_rooms": F.sum("rooms").cast("bigint"), **_city_totals()}
-    )
+    counts = {f"total_{name}": F.sum(F.col(name).cast("decimal(38,0)")) for name in ("rooms", "bookings", "reviews")}
+    return summarize(_place_values(lines_with_fields, by), [*by, "province", "city"], {**_city_totals(), **counts})
 
 
-def cities_of(places: DataFrame) -> DataFrame:
+def cities_of(places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per city: total_bookings, avg_grade, total_reviews from :func:`place_totals`."""
-    sums = {name: F.sum(name) for name in ("total_bookings", "grade_sum", "long_grade_sum", "grade_rows", "total_reviews")}
-    return city_from_sums(summarize(places.filter(F.length("city") > 0), ["city"], {**sums, "any_nan": F.max("any_nan")}))
+    sums = {name: F.sum(name) for name in ("grade_sum", "long_grade_sum", "grade_rows")}
+    sums |= {name: F.sum(name).try_cast("bigint") for name in ("total_bookings", "total_reviews")}
+    totals = summarize(places.filter(F.length("city") > 0), [*by, "city"], {**sums, "any_nan": F.max("any_nan")})
+    return city_from_sums(totals, by)
 
 
-def capacity_of(places: DataFrame) -> DataFrame:
+def capacity_of(places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """province, city, hotel_count, total_rooms from :func:`place_totals`."""
-    return places.select("province", "city", F.col("grade_rows").alias("hotel_count"), "total_rooms")
+    return places.select(*by, "province", "city", F.col("grade_rows").alias("hotel_count"), F.col("total_rooms").try_cast("bigint").alias("total_rooms"))
 
 
-def provinces_of(places: DataFrame) -> DataFrame:
+def provinces_of(places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """province, hotel_count, reject_index (room total / 1000) from :func:`place_totals`."""
-    index = (F.sum("total_rooms") / F.lit(INDEX_SCALE)).cast("double")
-    return summarize(places, ["province"], {"hotel_count": F.sum("grade_rows"), "reject_index": index})
+    index = (F.sum("total_rooms").try_cast("bigint") / F.lit(INDEX_SCALE)).cast("double")
+    return summarize(places, [*by, "province"], {"hotel_count": F.sum("grade_rows"), "reject_index": index})
 
 
-def city_from_sums(sums: DataFrame) -> DataFrame:
+def city_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """city, total_bookings, avg_grade, total_reviews from the per-city totals."""
     return sums.select(
+        *by,
         "city",
         "total_bookings",
         (
@@ -514,14 +528,18 @@ def city_stats(hotel_lines: DataFrame) -> DataFrame:
     return number_cities(city_measures(records(hotel_lines)))
 
 
-def city_stats_lines(stats: DataFrame) -> DataFrame:
-    """Render city statistics as ``seq,city,<TAB>total_bookings,avg_grade,total_reviews``."""
-    text = F.concat(
+def city_line() -> Column:
+    """``seq,city,<TAB>total_bookings,avg_grade,total_reviews``."""
+    return F.concat(
         join_text(",", F.col("seq"), F.col("city")),
         F.lit(",\t"),
         join_text(",", F.col("total_bookings"), double_text("avg_grade"), F.col("total_reviews")),
     )
-    return stats.select(F.col("seq").alias("pos"), text.alias("text"))
+
+
+def city_stats_lines(stats: DataFrame) -> DataFrame:
+    """pos, text: city statistics as lines."""
+    return stats.select(F.col("seq").alias("pos"), city_line().alias("text"))
 
 
 def city_stats_text(hotel_lines: DataFrame) -> DataFrame:
@@ -541,8 +559,9 @@ def city_spotlight(hotel_lines: DataFrame) -> DataFrame:
     return spotlight_cities(city_measures(records(hotel_lines)))
 
 
-def _extreme_columns(ext: DataFrame) -> DataFrame:
+def _extreme_columns(ext: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return ext.select(
+        *by,
         "max_avg_grade",
         "min_avg_grade",
         F.col("max_total_bookings").cast("bigint").alias("max_bookings"),
@@ -552,9 +571,9 @@ def _extreme_columns(ext: DataFrame) -> DataFrame:
     )
 
 
-def seeded_extremes(per_city: DataFrame) -> DataFrame:
+def seeded_extremes(per_city: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Largest and smallest of per-city statistics, clamped by the report's starting values."""
-    return _extreme_columns(extremes(per_city, ["avg_grade", "total_bookings", "total_reviews"], EXTREME_SEEDS))
+    return _extreme_columns(extremes(per_city, ["avg_grade", "total_bookings", "total_reviews"], EXTREME_SEEDS, by), by)
 
 
 def city_extremes(hotel_lines: DataFrame) -> DataFrame:
@@ -588,7 +607,7 @@ def capacity(lines_with_fields: DataFrame) -> DataFrame:
     return summarize(
         values,
         ["province", "city"],
-        {"hotel_count": F.count(F.lit(1)).cast("bigint"), "total_rooms": F.sum("rooms").cast("bigint")},
+        {"hotel_count": F.count(F.lit(1)).cast("bigint"), "total_rooms": F.try_sum("rooms")},
     )
 
 
@@ -652,7 +671,7 @@ def province_totals(hotel_lines: DataFrame, position: int = ROOMS, missing_as_ze
         ["province"],
         {
             "hotel_count": F.count(F.lit(1)).cast("bigint"),
-            "index": (F.sum("measure") / F.lit(INDEX_SCALE)).cast("double"),
+            "index": (F.try_sum("measure") / F.lit(INDEX_SCALE)).cast("double"),
         },
     )
 
@@ -662,11 +681,14 @@ def province_reject_index(hotel_lines: DataFrame) -> DataFrame:
     return province_totals(hotel_lines).withColumnRenamed("index", "reject_index")
 
 
+def province_line() -> Column:
+    """``province,hotel_count,reject_index`` with JVM double text."""
+    return join_text(",", F.col("province"), F.col("hotel_count"), double_text("reject_index"))
+
+
 def province_reject_text(hotel_lines: DataFrame) -> DataFrame:
-    """province, text: ``province,hotel_count,reject_index`` with JVM double text."""
-    rows = province_reject_index(hotel_lines)
-    text = join_text(",", F.col("province"), F.col("hotel_count"), double_text("reject_index"))
-    return rows.select("province", text.alias("text"))
+    """province, text: the province lines the province job writes."""
+    return province_reject_index(hotel_lines).select("province", province_line().alias("text"))
 
 
 def rank_provinces(provinces: DataFrame) -> DataFrame:
@@ -699,6 +721,33 @@ def province_rejected_index(hotel_lines: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Rankings of lines that an earlier run wrote
+
+
+def rank_capacity_lines(lines: DataFrame) -> DataFrame:
+    """pos, line: written capacity lines by their room total, largest first, then by line.
+
+    Every line stays as it is; one without a room total comes last.
+    """
+    return _rank_lines(lines, parse_integer(field(F.col("fields"), 2)))
+
+
+def rank_province_lines(lines: DataFrame) -> DataFrame:
+    """pos, line: written province lines by their hotel count, largest first, then by line."""
+    return _rank_lines(lines, parse_grade(field(F.col("fields"), 1)))
+
+
+def _rank_lines(lines: DataFrame, measure: Column) -> DataFrame:
+    measured = with_fields(lines).select("line", measure.alias("measure"))
+    return rank_descending(measured, "measure", ["line"]).select("pos", "line")
+
+
+def write_ranked_lines(ranked: DataFrame, path: str) -> None:
+    """Write ranked lines unchanged, in ``pos`` order; fails if ``path`` exists."""
+    write_lines(ranked, path, text="line", order_by=["pos"])
+
+
 # ---------------------------------------------------------------------------
 # Text outputs
 
@@ -727,5 +776,4 @@ def write_capacity(ranked_or_plain: DataFrame, path: str) -> None:
 def write_province_lines(rows: DataFrame, path: str) -> None:
     """Write ``province,hotel_count,reject_index`` lines; in ``pos`` order when ranked."""
     order = ["pos"] if "pos" in rows.columns else ["province"]
-    text = join_text(",", F.col("province"), F.col("hotel_count"), double_text("reject_index"))
-    write_lines(rows.withColumn("text", text), path, order_by=order)
+    write_lines(rows.withColumn("text", province_line()), path, order_by=order)

@@ -6,7 +6,8 @@ Fields by position: 0 event time (epoch milliseconds), 1 phone, 2 MAC,
 packets, 8 ``up_count_flow`` bytes, 9 ``down_count_flow`` bytes, 10 HTTP status.
 
 Counters are summed as 64-bit integers, so a phone's totals never wrap even
-when single counters come near 2^31.  Re-sent lines and late lines count every
+when single counters come near 2^31.  A sum that leaves 64 bits is NULL and
+touches no other phone.  Re-sent lines and late lines count every
 time they appear.  One phone may hold a large share of the log; the grouped
 sums are combined inside each task before the shuffle, so that phone moves as
 one partial row per task.
@@ -109,8 +110,8 @@ def phone_counters(flow_lines: DataFrame) -> DataFrame:
 
 
 def totals_by_phone(counters: DataFrame) -> DataFrame:
-    """Per phone: 64-bit sums of each counter; NULL when a phone has no integer for it."""
-    return summarize(counters, ["phone"], {name: F.sum(name).cast("bigint") for name in COUNTERS})
+    """Per phone: 64-bit sums of each counter; NULL when a phone has no integer for it or the sum is out of range."""
+    return summarize(counters, ["phone"], {name: F.try_sum(name) for name in COUNTERS})
 
 
 def flow_totals(flow_lines: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def write_flow_totals(totals: DataFrame, path: str) -> None:
 def flow_top_phones(flow_lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` phones with the most bytes (up plus down), pos 1..k, ties by phone."""
     totals = flow_totals(flow_lines)
-    total_bytes = (F.coalesce("up_count_flow", F.lit(0)) + F.coalesce("down_count_flow", F.lit(0))).cast("bigint")
+    total_bytes = F.try_add(F.coalesce("up_count_flow", F.lit(0)), F.coalesce("down_count_flow", F.lit(0)))
     ranked = totals.withColumn("total_bytes", total_bytes)
     top = top_k(ranked, [F.col("total_bytes").desc(), F.col("phone")], k)
     return top.select("pos", "phone", "total_bytes", *COUNTERS)
@@ -213,8 +214,8 @@ def flow_category_days(flow_lines: DataFrame) -> DataFrame:
         {
             "requests": F.count(F.lit(1)).cast("bigint"),
             "phones": F.count_distinct("phone").cast("bigint"),
-            "up_count_flow": F.sum("up_count_flow").cast("bigint"),
-            "down_count_flow": F.sum("down_count_flow").cast("bigint"),
+            "up_count_flow": F.try_sum("up_count_flow"),
+            "down_count_flow": F.try_sum("down_count_flow"),
             "failed": F.count_if(F.col("status").between(400, 599)).cast("bigint"),
         },
     )
@@ -232,7 +233,8 @@ def flow_sessions(flow_lines: DataFrame) -> DataFrame:
         "phone",
         "millis",
         F.floor(F.col("millis") / HOUR_MILLIS).alias("hour"),
-        (F.col("up_count_flow") + F.col("down_count_flow")).alias("bytes"),
+        "up_count_flow",
+        "down_count_flow",
     )
     inside = Window.partitionBy("phone", "hour").orderBy("millis")
     starts = F.coalesce((F.col("millis") - F.lag("millis").over(inside) > SESSION_GAP_MILLIS).cast("int"), F.lit(0))
@@ -252,7 +254,7 @@ def flow_sessions(flow_lines: DataFrame) -> DataFrame:
         F.timestamp_millis(F.min("millis")).alias("started_at"),
         F.timestamp_millis(F.max("millis")).alias("ended_at"),
         F.count(F.lit(1)).cast("bigint").alias("requests"),
-        F.sum("bytes").cast("bigint").alias("total_bytes"),
+        F.try_add(F.try_sum("up_count_flow"), F.try_sum("down_count_flow")).alias("total_bytes"),
     )
     return sessions.drop("session")
 

@@ -16,8 +16,15 @@ from linewright.functions import empty_to_null, field, join_text, parse_grade, p
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per text line (column ``line``), blank lines included."""
-    return spark.read.text(paths if isinstance(paths, str) else list(paths)).withColumnRenamed("value", "line")
+    """One row per text line (column ``line``), blank lines included.
+
+    Only a line feed ends a line; a carriage return is part of it.
+    """
+    return _read_text(spark, paths).withColumnRenamed("value", "line")
+
+
+def _read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
 
 
 def read_line_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -29,8 +36,7 @@ def read_line_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     file through one task.  The result feeds the same jobs as the Parquet
     line tables (columns a job does not use may be dropped).
     """
-    raw = spark.read.text(paths if isinstance(paths, str) else list(paths))
-    return raw.select(
+    return _read_text(spark, paths).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file"),
         F.lit(None).cast("int").alias("line_no"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from linewright import jobs
 from linewright.__main__ import available_jobs, main
+from linewright.plans import hotels
 from tests.conftest import data_root
 
 
@@ -51,6 +53,76 @@ def test_text_in_text_out(spark, scratch_dir):
         main(["hotel_records", scratch_dir, os.path.join(scratch_dir, "none"), "--input", "text"])
 
 
+LINES = {
+    "pair": ["b\t007\tx", "a\t5", "b\t-1", "bad", "c\t1\r", "a\t5"],
+    "flow": ["e\t2\tm\ti\th\tc\t1\t2\t3\t4\t200", "e\t1\tm\ti\th\tc\t5\t6\t7\t8\t200", "short\tline", ""],
+    "hotel": ["b,x,x,p,c,x,x,五星,x,10,x,4.5,3,x,2", "a,x,x,p,b,x,x,三星,x,20,x,3,1,x,1", "a,,,,,x", "a,,,,,x"],
+    "text": ["Some words  here", "", "here again\r"],
+}
+SAME_FROM_TEXT = {
+    "pair_sort": "pair",
+    "flow_totals": "flow",
+    "flow_totals_text": "flow",
+    "word_count": "text",
+    "city_stats": "hotel",
+    "city_extremes": "hotel",
+    "city_capacity_text": "hotel",
+    "province_reject_text": "hotel",
+    "hotel_drop_sparse_records": "hotel",
+    "hotel_validate": "hotel",
+}
+
+
+@pytest.fixture(scope="module")
+def same_lines(spark, tmp_path_factory):
+    """The same lines as text files and as tables."""
+    root = str(tmp_path_factory.mktemp("lines"))
+    for kind, lines in LINES.items():
+        with open(os.path.join(root, f"{kind}.txt"), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+        rows = [(i, dt.datetime(2026, 9, 1), "f", i, line) for i, line in enumerate(lines)]
+        table = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, source string, line_no int, line string")
+        table.withColumn("file", table["source"]).write.parquet(os.path.join(root, f"{kind}_lines.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("job", sorted(SAME_FROM_TEXT))
+def test_text_in_gives_the_rows_of_the_tables(spark, same_lines, scratch_dir, job):
+    out = os.path.join(scratch_dir, job)
+    assert main([job, os.path.join(same_lines, f"{SAME_FROM_TEXT[job]}.txt"), out, "--input", "text", "--format", "parquet"]) == 0
+    got, expected = spark.read.parquet(out), getattr(jobs, job)(spark, same_lines)
+    columns = [c for c in expected.columns if c not in ("line_id", "received_at")]
+    assert got.columns == expected.columns and got.count() > 0
+    assert sorted(map(repr, got.select(columns).collect())) == sorted(map(repr, expected.select(columns).collect()))
+
+
+@pytest.mark.parametrize("run, kind", [("traffic_batch_run", "flow"), ("word_batch_run", "text"), ("pair_batch_run", "pair"), ("hotel_batch_run", "hotel")])
+def test_batch_runs_read_text_files(spark, same_lines, scratch_dir, run, kind):
+    out, again = os.path.join(scratch_dir, "text"), os.path.join(scratch_dir, "tables")
+    assert main([run, os.path.join(same_lines, f"{kind}.txt"), out, "--input", "text"]) == 0
+    assert main([run, same_lines, again]) == 0
+    rows = lambda folder: {r.output: r.rows for r in spark.read.json(os.path.join(folder, "manifest")).collect()}
+    from_text, from_tables = rows(out), rows(again)
+    assert {name: n for name, n in from_tables.items() if name in from_text} == from_text
+
+
+def test_written_lines_are_ranked_from_their_files(spark, scratch_dir):
+    written, ranked = os.path.join(scratch_dir, "written"), os.path.join(scratch_dir, "ranked")
+    os.mkdir(written)
+    lines = {"a": ["p b,1,20", "p \rc,1,100", "p d,3,"], "b": ["p a,2,20", "p a,2,20", "", "odd"]}
+    for name, part in lines.items():
+        with open(os.path.join(written, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(part) + "\n")
+    assert main(["rank_capacity_lines", written, ranked]) == 0
+    parts = sorted(p for p in os.listdir(ranked) if p.startswith("part-"))
+    text = "".join(open(os.path.join(ranked, p), encoding="utf-8", newline="").read() for p in parts)
+    assert text.split("\n") == ["p \rc,1,100", "p a,2,20", "p a,2,20", "p b,1,20", "", "odd", "p d,3,", ""]
+    with pytest.raises(Exception, match="exist"):
+        main(["rank_capacity_lines", written, ranked])
+    by_hotels = hotels.rank_province_lines(spark.createDataFrame([("p,2,9.0",), ("q,10,1.0",), ("r,,3",)], "line string"))
+    assert [(r.pos, r.line) for r in by_hotels.orderBy("pos").collect()] == [(1, "q,10,1.0"), (2, "p,2,9.0"), (3, "r,,3")]
+
+
 def test_batch_run_writes_into_the_output_folder(spark, scratch_dir):
     data_dir = os.path.join(data_root(), "sf0.001")
     out = os.path.join(scratch_dir, "run")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import time
 
@@ -11,6 +12,7 @@ import pytest
 from linewright import session, streaming
 from linewright.plans import batch, hotels, traffic
 from linewright.sources import read_delimited, with_fields
+from tests.conftest import data_root
 
 LINE = "{}\t100\tm\ti\th\tc\t1\t2\t3\t4"
 T0 = dt.datetime(2026, 10, 1, 20, 0, tzinfo=dt.timezone.utc)
@@ -112,3 +114,41 @@ def test_session_leaves_cluster_settings_alone(monkeypatch):
     monkeypatch.setattr(session.SparkSession, "builder", Builder())
     assert not {"master", "spark.sql.shuffle.partitions"} & set(session.build_session())
     assert session.build_session("local[2]", shuffle_partitions=3)["master"] == "local[2]"
+
+
+def test_a_total_beyond_64_bits_touches_no_other_phone(spark):
+    line = lambda phone, up: f"1788000000000\t{phone}\tm\ti\th\tc\t{up}\t1\t{up}\t1\t200"
+    lines = spark.createDataFrame([(i, text) for i, text in enumerate([line(1, 2**63 - 1), line(1, 1), line(2, 5), line(2, 6)])], "line_id bigint, line string")
+    totals = {r.phone: r for r in traffic.flow_totals(lines).collect()}
+    assert (totals["1"].up_flow, totals["1"].down_flow, totals["2"].up_flow) == (None, 2, 11)
+    assert {r.phone: r.total_bytes for r in traffic.flow_top_phones(lines).collect()}["2"] == 13
+    assert {r.phone: r.total_bytes for r in traffic.flow_sessions(lines).collect()} == {"1": None, "2": 13}
+    assert traffic.flow_category_days(lines).count() == 1
+
+
+def test_a_hotel_total_beyond_64_bits_touches_no_other_city(spark):
+    line = lambda city, n: f"h,x,x,p,{city},x,x,五星,x,{n},x,4.5,{n},x,{n}"
+    lines = spark.createDataFrame([(line("a", 2**63 - 1),), (line("a", 1),), (line("b", 5),)], "line string")
+    assert {r.city: r.total_bookings for r in hotels.city_stats(lines).collect()} == {"a": None, "b": 5}
+    assert {r.city: r.total_rooms for r in hotels.city_capacity(lines).collect()} == {"a": None, "b": 5}
+    places = hotels.place_totals(hotels.records(lines))
+    assert {r.city: r.total_reviews for r in hotels.cities_of(places).collect()} == {"a": None, "b": 5}
+    assert hotels.provinces_of(places).first().reject_index is None
+
+
+def test_all_days_equal_single_windows(spark, scratch_dir):
+    """Each day's folder holds what a run over that day alone writes."""
+    sample = spark.read.parquet(f"{data_root()}/sf0.001/hotel_lines.parquet")
+    report = batch.run_hotel_days(sample, f"{scratch_dir}/days").orderBy("arrival_day").collect()
+    assert sum(r.rows_in for r in report) == sample.count()
+    day = max(report, key=lambda r: r.clean_lines).arrival_day
+    start = dt.datetime.combine(day, dt.time())
+    batch.run_hotel_batch(sample, f"{scratch_dir}/one", start, start + dt.timedelta(days=1))
+    for output in ("drop_sparse", "require_fields", "validate", "clean_chain", "city_stats", "city_capacity", "city_capacity_ranking", "province_index", "province_ranking", "clean_city_stats", "clean_capacity_ranking"):
+        text = lambda folder: "".join(open(p, encoding="utf-8", newline="").read() for p in sorted(glob.glob(f"{folder}/part-*")))
+        assert text(f"{scratch_dir}/days/{output}/arrival_day={day}") == text(f"{scratch_dir}/one/{output}"), output
+    for output in ("sparse_audit", "required_audit", "validation_audit", "clean_chain_audit", "city_extremes"):
+        same = [spark.read.json(f).first().asDict() for f in (f"{scratch_dir}/days/{output}/arrival_day={day}", f"{scratch_dir}/one/{output}")]
+        assert same[0] == same[1], output
+    with pytest.raises(FileExistsError):
+        batch.run_hotel_days(sample, f"{scratch_dir}/days")
