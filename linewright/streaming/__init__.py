@@ -14,7 +14,7 @@ from linewright.streaming.jobs import (
     stored_word_count,
     word_count_stream,
 )
-from linewright.streaming.stored import KeyedTable, upsert_into
+from linewright.streaming.stored import KeyedTable
 
 __all__ = [
     "KeyedTable",
@@ -29,6 +29,5 @@ __all__ = [
     "stored_flow_totals",
     "stored_hotel_dedupe",
     "stored_word_count",
-    "upsert_into",
     "word_count_stream",
 ]

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from linewright.operators import length_bucket, tokenize
 from linewright.plans import hotels, traffic, words
 from linewright.sources.tables import FLOW_LINES, HOTEL_LINES, SCHEMAS, TEXT_LINES
-from linewright.streaming.stored import KeyedTable, upsert_into
+from linewright.streaming.stored import KeyedTable
 
 
 # Files of one micro-batch, at most.
@@ -66,10 +66,15 @@ def start_upsert(
     ``state_partitions`` fixes how many partitions hold the running totals on a
     query's first start (default: ``spark.sql.shuffle.partitions``); a restart
     keeps the count recorded in its checkpoint.
+
+    Batch numbers and totals belong to the checkpoint, so a table that holds rows is
+    refused when its checkpoint is missing.
     """
+    if table.read() is not None and not _exists(table.spark, checkpoint):
+        raise ValueError(f"{table.root} was written from another checkpoint than {checkpoint}; use that or a new table folder")
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(upsert_into(table))
+        .foreachBatch(table.store)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -79,6 +84,11 @@ def start_upsert(
     return _start(writer, aggregated.sparkSession, state_partitions)
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
     """Start a query; the session's settings are copied into the query when it starts."""
     if state_partitions is None:

@@ -1,134 +1,41 @@
-"""A keyed table kept current by a stream, without a table format library.
+"""A table of one row per key, kept current by a stream as plain Parquet.
 
 Each micro-batch of an ``update``-mode streaming aggregate holds the full
-current value of every key it touched.  The batch is written as a *delta*
-folder tagged with its batch number, and then a small commit marker naming
-it, so a folder is visible only once it is complete.  Reading takes, for every
-key, the row of the newest batch.  ``compact`` folds the deltas into a *base*
-folder, outside the stream, so a batch costs work in proportion to the batch,
-not to the table.
-
-Batch numbers belong to one stream.  The table remembers which one writes it and
-refuses any other, such as the same job started with a new checkpoint.
-
-When Spark replays a batch after a failure, the replay writes a second folder
-for the same batch number with the same rows; readers use one folder per
-batch number, so replays neither lose nor double-count anything.  Nothing is
-overwritten or deleted; older folders stay readable for audit.
+current value of every key it touched.  It is written to one folder per batch
+number, ``<root>/batch_id=<n>``, so a batch costs work in proportion to the
+batch, and one that Spark replays after a failure overwrites itself.  Reading
+takes the newest row of every key.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_MARKER_SCHEMA = StructType(
-    [
-        StructField("version", LongType(), False),
-        StructField("kind", StringType(), False),
-        StructField("path", StringType(), False),
-    ]
-)
-_VERSION = "_version"
+BATCH = "batch_id"
 
 
 class KeyedTable:
-    """A table of one row per key, stored under ``root`` as base and delta folders plus commit markers.
-
-    ``keys`` are the key columns.  Call :meth:`compact` on a schedule of your own;
-    with ``compact_every`` the stream itself does so after that many batches.
-    """
+    """The newest row of every key, stored under ``root``; ``keys`` are the key columns."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 0):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
-        self.compact_every = compact_every
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/commits"
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch; this is a ``foreachBatch`` function."""
+        batch.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
 
-    def _markers(self) -> list[tuple[int, str, str]]:
-        """(version, kind, path) of every committed folder, one folder per (version, kind)."""
+    def read(self) -> DataFrame | None:
+        """The current table, or None while nothing is stored."""
         try:
-            markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self._commits}/*")
+            stored = self.spark.read.parquet(self.root)
         except AnalysisException:
-            return []
-        chosen = markers.groupBy("version", "kind").agg(F.max("path").alias("path"))
-        # One small row per committed batch: bounded by the number of batches since the table began.
-        return [(r.version, r.kind, r.path) for r in chosen.collect()]
-
-    def _publish(self, version: int, kind: str, path: str, tag: str) -> None:
-        marker = self.spark.createDataFrame([(version, kind, path)], _MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/{kind}-{tag}")
-
-    def commit(self, rows: DataFrame, version: int) -> str:
-        """Store the rows of batch ``version`` (full current values of the keys they hold)."""
-        tag = f"{version:012d}-{uuid.uuid4().hex}"
-        path = f"{self.root}/deltas/{tag}"
-        rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.mode("errorifexists").parquet(path)
-        self._publish(version, "delta", path, tag)
-        if self.compact_every and (version + 1) % self.compact_every == 0:
-            self.compact(version)
-        return path
-
-    def claim(self, stream_id: str) -> None:
-        """Make ``stream_id`` the table's only writer; fails if another stream wrote it before."""
-        writers = {path for _, kind, path in self._markers() if kind == "writer"}
-        if not writers:
-            self._publish(-1, "writer", stream_id, stream_id)
-        elif writers != {stream_id}:
-            raise ValueError(f"{self.root} is written by stream {writers.pop()}; use its checkpoint or a new table folder")
-
-    def compact(self, version: int | None = None) -> str | None:
-        """Fold everything committed up to ``version`` (default: the newest batch) into a new base folder."""
-        if version is None:
-            version = max((v for v, kind, _ in self._markers() if kind == "delta"), default=-1)
-        current = self._merged(up_to=version)
-        if current is None:
             return None
-        tag = f"{version:012d}-{uuid.uuid4().hex}"
-        path = f"{self.root}/bases/{tag}"
-        current.withColumn(_VERSION, F.lit(version).cast("bigint")).write.mode("errorifexists").parquet(path)
-        self._publish(version, "base", path, tag)
-        return path
-
-    def _merged(self, up_to: int | None = None) -> DataFrame | None:
-        markers = [m for m in self._markers() if up_to is None or m[0] <= up_to]
-        bases = [m for m in markers if m[1] == "base"]
-        base = max(bases) if bases else None
-        deltas = [m for m in markers if m[1] == "delta" and (base is None or m[0] > base[0])]
-        paths = ([base[2]] if base else []) + [m[2] for m in deltas]
-        if not paths:
-            return None
-        stored = self.spark.read.parquet(*paths)
-        if not deltas:
-            return stored.drop(_VERSION)
-        values = [c for c in stored.columns if c not in self.keys and c != _VERSION]
-        newest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(_VERSION)).alias("_row"))
+        values = [c for c in stored.columns if c not in self.keys and c != BATCH]
+        newest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
         return newest.select(*self.keys, "_row.*")
-
-    def read(self) -> DataFrame | None:
-        """The current table (one row per key), or None while nothing is committed."""
-        return self._merged()
-
-
-def upsert_into(table: KeyedTable):
-    """A ``foreachBatch`` function storing each batch's updated keys in ``table``."""
-
-    claimed = []
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if stream_id and not claimed:
-            table.claim(stream_id)
-            claimed.append(stream_id)
-        table.commit(batch, batch_id)
-
-    return store

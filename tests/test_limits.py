@@ -35,7 +35,7 @@ def test_streams_read_old_files(spark, scratch_dir):
         os.utime(os.path.join(incoming, name), (month_ago, month_ago))
     totals = streaming.flow_totals_stream(spark, incoming, table, checkpoint)
     assert streaming.stored_flow_totals(totals).first().up_flow == 3
-    with pytest.raises(Exception, match="is written by stream"):
+    with pytest.raises(Exception, match="written from another checkpoint"):
         streaming.flow_totals_stream(spark, incoming, table, os.path.join(scratch_dir, "other"))
 
 

@@ -7,7 +7,7 @@ import os
 
 from linewright import streaming
 from linewright.plans import hotels, traffic, words
-from linewright.streaming import KeyedTable, upsert_into
+from linewright.streaming import KeyedTable
 from tests.conftest import assert_same_rows
 
 T0 = dt.datetime(2026, 10, 1, 8, 0, 0)
@@ -89,26 +89,13 @@ def test_word_and_dedupe_streams_match_batch(spark, scratch_dir):
     assert_same_rows(streaming.stored_hotel_dedupe(table).collect(), expected.collect(), "dedupe")
 
 
-def test_replayed_batch_is_not_double_counted(spark, scratch_dir):
-    table = KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"], compact_every=0)
-    store = upsert_into(table)
-    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
-    b1 = spark.createDataFrame([("a", 5), ("c", 1)], "k string, n bigint")
-    store(b0, 0)
-    store(b1, 1)
-    store(b1, 1)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 5), ("b", 2), ("c", 1)]
-
-
-def test_compaction_keeps_the_newest_value_per_key(spark, scratch_dir):
-    table = KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"], compact_every=2)
-    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 4)], [("b", 5)], [("a", 6)]]
-    for version, rows in enumerate(batches):
-        table.commit(spark.createDataFrame(rows, "k string, n bigint"), version)
-        if version == 1:
-            assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 2)]
-    assert sorted(map(tuple, table.read().collect())) == [("a", 6), ("b", 5), ("c", 4)]
-    assert len(os.listdir(os.path.join(scratch_dir, "t", "bases"))) == 2
+def test_replayed_batch_replaces_itself(spark, scratch_dir):
+    table = KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"])
+    batches = [[("a", 1), ("b", 2)], [("a", 5), ("c", 1)], [("c", 4)]]
+    for batch_id in (0, 1, 1, 2):
+        table.store(spark.createDataFrame(batches[batch_id], "k string, n bigint"), batch_id)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 5), ("b", 2), ("c", 4)]
+    assert len([name for name in os.listdir(table.root) if name.startswith("batch_id=")]) == 3
 
 
 def test_continuous_run_keeps_the_table_current(spark, scratch_dir):
@@ -152,14 +139,3 @@ def test_stream_starts_before_any_file_lands(spark, scratch_dir):
     arrive(spark, [(0, "s", 1, "a a")], TEXT_SCHEMA, incoming)
     got = {r.word: r.n for r in streaming.stored_word_count(streaming.word_count_stream(*args)).collect()}
     assert got == {"a": 2}
-
-
-def test_folder_without_commit_marker_is_ignored(spark, scratch_dir):
-    table = KeyedTable(spark, os.path.join(scratch_dir, "t"), ["k"], compact_every=0)
-    table.commit(spark.createDataFrame([("a", 1)], "k string, n bigint"), 0)
-    # A batch that died after writing its rows but before publishing them.
-    orphan = os.path.join(scratch_dir, "t", "deltas", "000000000001-crashed")
-    spark.createDataFrame([("a", 99, 1)], "k string, n bigint, _version bigint").write.parquet(orphan)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 1)]
-    table.commit(spark.createDataFrame([("a", 2)], "k string, n bigint"), 1)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 2)]
