@@ -60,9 +60,10 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Documents that hold a passage like a benchmark item.
 
-    Every document position whose five-word shingle occurs in the benchmark
-    proposes windows as long as the items holding that shingle, aligned with
-    them; a window without any such shingle has similarity 0.  Windows and items
+    Wherever a run of five-word shingles is the same in a document and in an
+    item, it proposes a window as long as the item, aligned with it; a window
+    without any common shingle has similarity 0.  Each window is cut out of its
+    text at once, so no row that is sorted or sent holds more than a window.  Windows and items
     get 64-bit SimHash fingerprints over their weighted shingles (a shingle
     weighs as often as it occurs).  Fingerprints are compared by blocks of 16
     bits: two that differ in at most ``radius`` bits differ in at most
@@ -88,7 +89,11 @@ def benchmark_leaks(
         .select("_item", "_item_key", "shingles", F.expr(_weighted("shingles")).alias("elements"))
         .withColumn("fingerprint", _simhash("elements"))
     )
-    anchors = items.select(F.size("shingles").alias("length"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    anchors = (
+        items.select("shingles", F.posexplode("shingles").alias("offset", "shingle"))
+        .select(F.size("shingles").alias("length"), "offset", "shingle", F.expr("get(shingles, offset - 1)").alias("before"))
+        .distinct()
+    )
     parts = anchors.count() // BROADCAST_SHINGLES + 1
 
     positions = (
@@ -96,25 +101,24 @@ def benchmark_leaks(
         .select("_doc", "_key", "words", F.explode(F.expr(f"if(size(words) < {SHINGLE}, array(), {starts})")).alias("at"))
         .withColumn("shingle", F.expr(_shingle("words", "at")))
     )
+    starts_run = F.expr(f"at = 0 or before is null or before != {_shingle('words', 'at - 1')}")
     proposed = None
     for part in range(parts):
         block = anchors.filter(F.pmod("shingle", F.lit(parts)) == part)
-        found = positions.join(F.broadcast(block), "shingle").select(
-            "_doc",
-            "_key",
-            F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("first"),
-            F.least(F.col("at") - F.col("offset") + F.col("length"), F.size("words") - SHINGLE + 1).alias("end"),
-            "words",
+        found = (
+            positions.join(F.broadcast(block), "shingle")
+            .filter(starts_run)
+            .withColumn("first", F.greatest(F.col("at") - F.col("offset"), F.lit(0)))
+            .withColumn("end", F.least(F.col("at") - F.col("offset") + F.col("length"), F.size("words") - SHINGLE + 1))
+            .select("_doc", "_key", "first", "end", F.expr(f"slice(words, first + 1, end - first + {SHINGLE - 1})").alias("words"))
         )
         proposed = found if proposed is None else proposed.unionByName(found)
-    window = f"transform(sequence(first, end - 1), i -> {_shingle('words', 'i')})"
     windows = scratch.store(
-        proposed.withColumn("shingles", F.expr(window))
-        .groupBy("_doc", "_key", "first", "end")
-        .agg(F.first("shingles").alias("shingles"))
+        scratch.store(proposed)
+        .withColumn("shingles", F.expr(f"transform({starts}, i -> {_shingle('words', 'i')})"))
         .withColumn("elements", F.expr(_weighted("shingles")))
         .withColumn("fingerprint", _simhash("elements"))
-        .drop("shingles")
+        .drop("words", "shingles")
     )
 
     variants = f"filter(sequence(0, 65535), m -> bit_count(m) <= {radius // BLOCKS})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -127,3 +127,37 @@ def test_leaks_with_missing_and_repeated_ids(spark):
     bench = spark.createDataFrame([(1, passages[0]), (1, passages[1]), (None, passages[2])], "item_id int, text string")
     got = [(r.doc_id, r.item_id) for r in benchmark_leaks(docs, bench).collect()]
     assert sorted(got, key=str) == [(5, None), (None, 1), (None, 1)]
+
+
+def test_leaks_match_a_search_over_all_windows(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("klmnopqr", k=3))
+    items = [[word() for _ in range(rng.choice([8, 20, 45]))] for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        passage = list(rng.choice(items))
+        for _ in range(rng.randint(0, 3)):
+            passage[rng.randrange(len(passage))] = word()
+        texts.append([word() for _ in range(rng.randint(0, 30))] + passage + [word() for _ in range(rng.randint(0, 30))])
+    shingles = lambda words: Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    best = {}
+    for i, text in enumerate(texts):
+        for k, item in enumerate(items):
+            for at in range(-len(item), len(text)):
+                window, wanted = shingles(text[max(at, 0) : max(at + len(item), 0)]), shingles(item)
+                shared = (window & wanted).total()
+                best[i, k] = max(best.get((i, k), 0), shared / ((window | wanted).total() or 1))
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks(docs_of(spark, [(i, " ".join(t), "s") for i, t in enumerate(texts)]), bench).collect()}
+    # Windows are aligned with the item, so another place can be a little more similar.
+    assert all(0.75 <= got[pair] <= best[pair] + 1e-9 for pair in got)
+    near = {pair for pair, similarity in best.items() if similarity >= 0.75}
+    assert set(got) <= near and {pair for pair in near if best[pair] == 1} <= set(got) and len(got) > 0.8 * len(near)
+
+
+def test_one_long_text_full_of_a_benchmark_phrase(spark):
+    phrase = "what is the capital of the country where it rains most of the year"
+    text = " ".join(f"{phrase} {i} and so on and on with other words that no question holds {i}" for i in range(8000))
+    bench = spark.createDataFrame([(1, phrase)], "item_id int, text string")
+    (row,) = benchmark_leaks(docs_of(spark, [(1, text, "s"), (2, "other", "s")]), bench).collect()
+    assert (row.doc_id, row.first_word, row.similarity) == (1, 0, 1.0)
