@@ -49,6 +49,7 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
     preference_col: str | None = None,
+    keep_cols: Sequence[str] = (),
 ) -> DataFrame:
     """How often to take every document so that each source reaches its target number of words.
 
@@ -56,10 +57,12 @@ def mix_sources(
     every document.  The remaining share ``f`` is a Pareto order sample: each
     document draws ``u`` from a hash of its id, and those with the smallest
     ``odds(u) / odds(inclusion)`` are taken until their words fill the target.
-    Inclusion is ``f`` times the document's preference (``preference_col``, a
-    positive number around 1, default 1; at most 0.999).
+    Inclusion is ``f`` times the document's preference, at most 0.999.  That is
+    ``preference_col``, a positive number around 1; without it, the square root of
+    the document's size over the mean size in its source, so that long texts are
+    rather taken than fragments.
 
-    Returns id_col, source, size, source_size, target and copies, one row per
+    Returns id_col, source, size, source_size, target, copies and ``keep_cols``, one row per
     input row.  Null texts have size 0; null sources form one source; a null or
     non-positive preference counts as 1.  Repeated ids draw the same ``u`` and are
     ranked by text hash.  Running again gives the same mix.
@@ -70,14 +73,18 @@ def mix_sources(
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         F.xxhash64(text).alias("_hash"),
-        (F.col(preference_col).cast("double") if preference_col else F.lit(1.0)).alias("_liked"),
+        F.col(preference_col).cast("double").alias("_liked") if preference_col else F.lit(None).cast("double").alias("_liked"),
+        F.struct(*(F.col(c).alias(f"k{i}") for i, c in enumerate(keep_cols)), F.lit(0).alias("k")).alias("_kept"),
     )
     scratch = Scratch(docs.sparkSession)
     rows = scratch.store(rows)
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    means = rows.groupBy(F.col("source").alias("_of")).agg(F.avg("size").alias("_mean"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     targets = scratch.store(
         source_targets(sizes, weights, max_repeat)
+        .join(means, F.col("source").eqNullSafe(F.col("_of")))
+        .drop("_of")
         .withColumn("_whole", whole.cast("bigint"))
         .withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size"))
         .withColumnRenamed("source", "_source")
@@ -86,10 +93,11 @@ def mix_sources(
 
     # 52 hash bits, moved off 0 and 1.
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_id"), 12) + F.lit(0.5)) / F.lit(float(2**52))
-    liked = F.when(F.col("_liked") > 0, F.col("_liked")).otherwise(F.lit(1.0))
+    preference = F.col("_liked") if preference_col else F.sqrt(F.col("size") / F.greatest("_mean", F.lit(1e-9)))
+    liked = F.when(preference > 0, preference).otherwise(F.lit(1.0))
     share = F.col("_rest") / F.greatest(F.col("source_size"), F.lit(1))
     inclusion = F.least(F.greatest(share * liked, F.lit(1e-9)), F.lit(0.999))
-    ranked = planned.withColumn("_rank", _odds(draw) / _odds(inclusion)).drop("_liked")
+    ranked = planned.withColumn("_rank", _odds(draw) / _odds(inclusion)).drop("_liked", "_mean")
     placed = running_totals(ranked, ["source", "_rank", "_hash"], {"_before": "size"})
     placed = scratch.store(placed)
     firsts = scratch.store(placed.groupBy(F.col("source").alias("_source")).agg(F.min("_before").alias("_first")))
@@ -101,4 +109,5 @@ def mix_sources(
         "source_size",
         "target",
         (F.col("_whole") + (middle < F.col("_rest")).cast("bigint")).alias("copies"),
+        *(F.col(f"_kept.k{i}").alias(c) for i, c in enumerate(keep_cols)),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from linewright.llm.common import Scratch, running_totals
 ROW_OVERHEAD = 16
 
 
-def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def balanced_shards(
+    docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", keep_cols: Sequence[str] = ()
+) -> DataFrame:
     """Put every row into one of ``shards`` contiguous runs of nearly equal size.
 
     Rows are ordered by a hash of their text, so equal texts stand together.
@@ -21,7 +25,7 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     together would unbalance the shards.
 
     Returns id_col, size (UTF-8 bytes plus 16 for the row), text_crc32, shard
-    (0 to shards - 1) and slot (0, 1, ... inside the shard).  A null text has no
+    (0 to shards - 1), slot (0, 1, ... inside the shard) and ``keep_cols``.  A null text has no
     bytes, a null id is kept, repeated rows each get a slot, and an empty table
     gives no rows.  Other columns of ``docs`` are not used.
     """
@@ -32,6 +36,7 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
         F.crc32(text.cast("binary")).alias("_crc"),
         F.xxhash64(text).alias("_hash"),
         F.lit(1).cast("bigint").alias("_one"),
+        F.struct(*(F.col(c).alias(f"k{i}") for i, c in enumerate(keep_cols)), F.lit(0).alias("k")).alias("_kept"),
     )
     key = ["_hash", "_crc", "_size"]
     scratch = Scratch(docs.sparkSession)
@@ -59,4 +64,5 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
         F.col("_crc").alias("text_crc32"),
         F.col("_shard").alias("shard"),
         (F.col("_rank") - F.col("_first")).alias("slot"),
+        *(F.col(f"_kept.k{i}").alias(c) for i, c in enumerate(keep_cols)),
     )
