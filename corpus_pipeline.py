@@ -42,28 +42,44 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage like an item of the benchmark table."""
-    leaks = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).select(F.col("text_key").alias("_key")).distinct()
-    return docs.join(Scratch(spark).store(leaks), text_key("doc_id", "text") == F.col("_key"), "left_anti")
+    found = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    leaks = Scratch(spark).store(found.select("text_key").distinct())
+    return docs.join(leaks, text_key("doc_id", "text") == leaks["text_key"], "left_anti")
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows, stored with a number of their own, and that column's name.
+
+    The number tells rows apart whatever their columns hold, so each can be found
+    again after its place was worked out without its text.
+    """
+    number = "row"
+    while number in docs.columns:
+        number += "_"
+    return Scratch(spark).store(docs.withColumn(number, F.monotonically_increasing_id())), number
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its target share of the words."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = Scratch(spark).store(copies.filter("_copies > 0"))
-    mixed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns)
+    """Leave out or repeat documents so that each source has its target share of the words.
+
+    Every row is counted for itself, with or without an id.
+    """
+    rows, number = _numbered(spark, docs)
+    mix = mix_sources(rows, SOURCE_WEIGHTS, keep_cols=[number]).filter("copies > 0")
+    taken = mix.select(number, F.expr("sequence(1, copies)").alias("copies"))
+    mixed = rows.join(taken.hint("merge"), number)
+    return mixed.select(*(rows[c] for c in docs.columns), F.explode(taken["copies"])).select(*(rows[c] for c in docs.columns))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add shard and slot to every row; repeated documents get a slot for each copy."""
-    places = balanced_shards(docs, SHARDS).select(
-        F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot")
-    )
-    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    distinct = docs.withColumn("_text_crc", crc).dropDuplicates(["doc_id", "_text_crc"])
-    placed = distinct.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_crc") == F.col("_crc")))
-    others = [c for c in docs.columns if c not in ("shard", "slot")]
-    return placed.select(*others, F.col("_shard").alias("shard"), F.col("_slot").alias("slot"))
+    """Add shard and slot to every row; repeated rows get a slot each.
+
+    Columns called shard or slot are replaced.
+    """
+    rows, number = _numbered(spark, docs)
+    places = balanced_shards(rows, SHARDS, keep_cols=[number]).select(number, "shard", "slot")
+    others = [rows[c] for c in docs.columns if c not in ("shard", "slot")]
+    return rows.join(places.hint("merge"), number).select(*others, places["shard"], places["slot"])
 
 
 STAGES = [
