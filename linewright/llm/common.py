@@ -13,6 +13,9 @@ from linewright.session import materialize, require_checkpoint_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Bytes of a text as bytes of terms, which are runs of ASCII letters (lower-cased) and characters beyond ASCII; all else is a space.
+TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+
 # monotonically_increasing_id() holds the partition index above this bit.
 _ROW_BITS = 33
 

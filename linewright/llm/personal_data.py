@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-import zlib
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewright.llm.common import Scratch
+from linewright.llm.common import TERM_BYTES, Scratch
 
 # Kinds of spans, in the order in which spans with one start are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -29,7 +29,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?
 _IP = re.compile(r"([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++)|[0-9]++(?:\.[0-9]++)*+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TERM = re.compile(r"[^\W\d_]{3,}")
+_TERM = re.compile(r"[a-z\x80-\U0010FFFF]+")
 _NOT_DIGITS = str.maketrans("", "", " ().+-")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -66,9 +66,9 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _free_terms(text: str, spans: list[Span]) -> Iterator[re.Match]:
-    """Words of a text outside the spans, in order."""
+    """Words of a text outside the spans, in order, with A-Z lower-cased."""
     at, covered = 0, 0
-    for m in _TERM.finditer(text):
+    for m in _TERM.finditer(text.encode().lower().decode()):
         while at < len(spans) and spans[at][0] < m.end():
             covered = max(covered, spans[at][2])
             at += 1
@@ -89,8 +89,8 @@ def _neighbours(text: str, spans: list[Span]) -> dict[tuple[int, str], int]:
         value = text[start:end].lower() if kind < 2 else text[start:end].translate(_NOT_DIGITS)
         entity = xxhash.xxh3_64_intdigest(f"{kind}:{value}") >> 1
         at = bisect_left(starts, start)
-        words = {m[0].lower() for m in terms[max(at - NEAR, 0) : at + NEAR]}
-        marks = sorted((xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")) >> 1, word) for word in words)
+        words = {m[0] for m in terms[max(at - NEAR, 0) : at + NEAR]}
+        marks = sorted((xxhash.xxh3_64_intdigest(word.encode()) >> 1, word) for word in words)
         for word in words:
             wording = next((mark for mark, other in marks if other != word), 0)
             found[entity, word] = min(wording, found.get((entity, word), wording))
@@ -113,29 +113,27 @@ def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _slot(term: str) -> int:
-    return zlib.crc32(term.encode("utf-8", "replace")) >> (32 - FILTER_BITS)
-
-
-def _filter_of(terms: DataFrame) -> bytes | None:
-    """One bit per slot that holds a term; None if there is no term."""
-    slots = terms.select(F.shiftrightunsigned(F.crc32(F.encode("term", "UTF-8")), 32 - FILTER_BITS).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()
+def _filter_of(terms: DataFrame) -> bytes:
+    """One bit per slot, set if a term has that slot."""
+    slot = F.shiftrightunsigned(F.crc32(F.col("term").cast("binary")), 32 - FILTER_BITS)
     bits = np.zeros(1 << FILTER_BITS, bool)
-    bits[slots] = True
-    return np.packbits(bits, bitorder="little").tobytes() if len(slots) else None
+    bits[terms.select(slot.cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
-def _hits(text: str, bits: bytes) -> set[str]:
-    """Words of a text, in lower case, whose slot is set."""
-    words = {word.lower() for word in set(_TERM.findall(text))}
-    return {word for word in words if bits[(slot := _slot(word)) >> 3] >> (slot & 7) & 1}
+def _hits(text: str, bits: bytes) -> list[str]:
+    """Distinct words of a text whose slot is set."""
+    shift = 32 - FILTER_BITS
+    words = set(text.encode().translate(TERM_BYTES).split())
+    return [word.decode() for word in words if bits[(slot := crc32(word) >> shift) >> 3] >> (slot & 7) & 1]
 
 
 def _document_counts(bits: bytes) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             counts = Counter(word for text in batch["text"] for word in _hits(text, bits))
-            yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
+            if counts:
+                yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
 
     return count
 
@@ -145,16 +143,17 @@ def _places(bits: bytes) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
         for batch in batches:
             rows = []
             for id_, hash_, text in zip(batch["id"], batch["hash"], batch["text"]):
-                if hits := _hits(text, bits):
-                    words = ((m[0].lower(), m) for m in _free_terms(text, base_spans(text)))
-                    rows += [(id_, hash_, word, m.start(), m.end()) for word, m in words if word in hits]
-            yield pd.DataFrame(rows, columns=["id", "hash", "term", "start", "end"])
+                if hits := set(_hits(text, bits)):
+                    words = _free_terms(text, base_spans(text))
+                    rows += [(id_, hash_, m[0], m.start(), m.end()) for m in words if m[0] in hits]
+            if rows:
+                yield pd.DataFrame(rows, columns=["id", "hash", "term", "start", "end"])
 
     return find
 
 
-def revealing_terms(texts: DataFrame, near: DataFrame, threshold: float, support: int) -> DataFrame | None:
-    """Words that give away an address or number: (term, disclosure); None if no word can.
+def revealing_terms(texts: DataFrame, near: DataFrame, threshold: float, support: int) -> DataFrame:
+    """Words that give away an address or number: (term, disclosure).
 
     ``near`` has one row per document, entity and word near it, with the wording there.
     The disclosure is the share of the information needed to single out the entity
@@ -167,10 +166,7 @@ def revealing_terms(texts: DataFrame, near: DataFrame, threshold: float, support
         .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("wordings"))
     )
     pairs = scratch.store(pairs.filter(F.col("wordings") >= support))
-    bits = _filter_of(pairs)
-    if bits is None:
-        return None
-    counts = texts.select("text").mapInPandas(_document_counts(bits), "term string, n bigint").groupBy("term").agg(F.sum("n").alias("term_docs"))
+    counts = texts.select("text").mapInPandas(_document_counts(_filter_of(pairs)), "term string, n bigint").groupBy("term").agg(F.sum("n").alias("term_docs"))
     entities = near.select("id", "hash", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
     needed = F.log(F.lit(float(texts.count())) / F.col("entity_docs"))
     missing = F.log(F.col("term_docs") / F.col("together"))
@@ -210,14 +206,12 @@ def personal_data(
     spans = F.expr("transform(spans, s -> struct(s.start, s.kind, s.end, cast(null as double) as disclosure))")
     based = found.select("id", "hash", spans.alias("spans"), "base_sha256")
     revealing = revealing_terms(texts, near, threshold, support)
-    bits = None if revealing is None else _filter_of(revealing)
-    if bits is not None:
-        places = texts.mapInPandas(_places(bits), "id string, hash bigint, term string, start int, end int").distinct()
-        place = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure")
-        terms = places.join(revealing, "term").groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash")).agg(F.collect_list(place).alias("terms"))
-        both = F.sort_array(F.concat("spans", F.coalesce("terms", F.array())))
-        same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
-        based = based.join(terms, same, "left").select("id", "hash", both.alias("spans"), "base_sha256")
+    places = texts.mapInPandas(_places(_filter_of(revealing)), "id string, hash bigint, term string, start int, end int").distinct()
+    place = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure")
+    terms = places.join(revealing, "term").groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash")).agg(F.collect_list(place).alias("terms"))
+    both = F.sort_array(F.concat("spans", F.coalesce("terms", F.array())))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
+    based = based.join(terms, same, "left").select("id", "hash", both.alias("spans"), "base_sha256")
     return based.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "spans", "base_sha256", F.col("hash").alias("text_hash"))
 
 

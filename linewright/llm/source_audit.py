@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewright.llm.common import Scratch
+from linewright.llm.common import TERM_BYTES, Scratch
 
 # Shares of the words of a source are whole numbers out of this many parts.
 PARTS = 1_000_000_000
@@ -22,9 +22,6 @@ HELD_CELLS = 1 << 21
 # Rows of one source that are checked for dominance at once.
 BLOCK = 256
 
-# Bytes of a text as bytes of terms: ASCII letters lower-cased, other characters kept, all else a space.
-_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-
 Slots = Mapping[str, Mapping[str, int]]
 
 
@@ -70,7 +67,7 @@ def _term_counter(slots: Slots) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                terms = text.translate(_TERM_BYTES).split()
+                terms = text.translate(TERM_BYTES).split()
                 counts[lang][slots[lang][source]].update(terms)
                 docs[lang].update(set(terms))
             if sum(map(len, docs.values())) > HELD_TERMS:
