@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -13,6 +14,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+BSD_CONDITIONS = (
+    ": Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+BSD_NO_ENDORSEMENT = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
 # Wording of common notices by SPDX license identifier.
 NOTICES: Mapping[str, Sequence[str]] = {
     "Apache-2.0": (
@@ -30,15 +41,30 @@ NOTICES: Mapping[str, Sequence[str]] = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
     ),
-    "BSD-3-Clause": (
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    ),
+    # Both licenses begin like this; what follows tells them apart.
+    "BSD-2-Clause OR BSD-3-Clause": (BSD_OPENING,),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", BSD_OPENING + BSD_CONDITIONS),
+    "BSD-3-Clause": ("Released under the BSD 3-Clause License.", BSD_OPENING + BSD_CONDITIONS + BSD_NO_ENDORSEMENT),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -47,12 +73,26 @@ NOTICES: Mapping[str, Sequence[str]] = {
 }
 CUE = r"(?i)licen[sc]e|released under|permission is hereby|redistribut|waived all copyright"
 # Words that any notice has; a notice is told from others by the rest.
-COMMON = frozenset("a an and by in is of or the this to under with work software program license licensed released version".split())
-TOKEN = re.compile(r"[\w][\w.\-]*\w|\w")
+COMMON = frozenset("a an and by in is of or the this to under with work software program library license licensed released version".split())
+# Words that make another license of a notice, wherever they stand in it.
+VARIANT = re.compile(r"version-.*|cc-by.*|attribution.*|.*-clause|lesser|affero|noncommercial|sharealike|noderiv.*")
+# Notices of at most this many words must have all their telling words, longer ones most of them.
+SHORT = 15
+
+
+def _token(text: str) -> str:
+    """A word in lower case; a version number is one word with ``version``, and 2.0 is 2."""
+    word = re.sub(r"^(?:version |v(?=\d))", "version-", text.lower()).replace("cc ", "cc-")
+    return re.sub(r"(?<=\d)(?:\.0)+$", "", word)
 
 
-def _tokens(text: str) -> list[str]:
-    return TOKEN.findall(text.lower())
+def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """The words of a text and their places; white space of any length is read as one space."""
+    places, words = [], []
+    for m in re.finditer(r"(?i)(?:\bversion\s+(?=\d)|\bcc\s+(?=by))?\w(?:[\w.\-]*\w)?", text):
+        places.append(m.span())
+        words.append(_token(" ".join(m[0].split())))
+    return words, places
 
 
 class Found(NamedTuple):
@@ -64,86 +104,106 @@ class Found(NamedTuple):
     saved: int
     alone: int
     missing: list[str]
-    words: int
+
+
+class Notice(NamedTuple):
+    license: str
+    words: list[str]
+    telling: Counter
+    compressor: zstandard.ZstdCompressor
 
 
 class NoticeMatcher:
-    """Compares text blocks with notices: the wording must fit, and the notice must help to compress the block."""
+    """Finds the notice that best helps to compress a block of words, if its wording is really there."""
 
-    def __init__(self, notices: Mapping[str, Sequence[str]] = NOTICES, most_missing: float = 0.2) -> None:
-        self.most_missing = most_missing
+    def __init__(self, notices: Mapping[str, Sequence[str]] = NOTICES, most_different: float = 0.2) -> None:
+        self.most_different = most_different
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.known = []
+        self.known: list[Notice] = []
         for license_id, wordings in notices.items():
             for wording in wordings:
-                primer = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                words, _ = _words(wording)
+                primer = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 compressor = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False, write_dict_id=False)
-                self.known.append((license_id, _tokens(wording), compressor))
-
-    def _places(self, wording: list[str], words: list[str]) -> Iterator[tuple[int, int, list[str]]]:
-        """(first word, end, missing words) of every place where the wording fits."""
-        needed, slack = set(wording) - COMMON, len(wording) // 4 + 6
-        parts = [(0, len(words))]
-        while parts:
-            low, high = parts.pop()
-            if not needed.issubset(words[low:high]):
-                continue
-            core = SequenceMatcher(None, wording, words[low:high], autojunk=False).find_longest_match()
-            if not core.size:
-                continue
-            at = low + core.b
-            first, last = max(at - core.a - slack, low), min(at - core.a + len(wording) + slack, high)
-            same = SequenceMatcher(None, wording, words[first:last], autojunk=False).get_matching_blocks()[:-1]
-            held = {k for m in same for k in range(m.a, m.a + m.size)}
-            missing = [w for k, w in enumerate(wording) if k not in held]
-            if len(missing) <= self.most_missing * len(wording) and needed.isdisjoint(missing):
-                start, end = first + same[0].b, first + same[-1].b + same[-1].size
-                yield start, end, missing
-            else:
-                start, end = at, at + core.size
-            parts += [(low, start), (end, high)]
-
-    def fitting(self, block: str) -> Iterator[Found]:
-        """Every notice whose wording fits somewhere in the block; several can fit the same place."""
-        spans = [(m.start(), m.end()) for m in TOKEN.finditer(block)]
-        words = [block[a:b].lower() for a, b in spans]
-        data, alone = block.encode("utf-8", "replace"), None
-        for license_id, wording, compressor in self.known:
-            for first, end, missing in self._places(wording, words):
-                alone = alone or len(self.plain.compress(data))
-                saved = alone - len(compressor.compress(data))
-                if saved > 0:
-                    yield Found(spans[first][0], spans[end - 1][1], license_id, saved, alone, missing, len(wording))
+                self.known.append(Notice(license_id, words, Counter(w for w in words if w not in COMMON), compressor))
+        self.reach = max((len(n.words) for n in self.known), default=0) * 5 // 4
+
+    def ranked(self, block: list[str]) -> list[tuple[int, int, Notice]]:
+        """(bytes saved, bytes alone, notice), the notice that saves most first, then the longer one."""
+        data = " ".join(block).encode()
+        alone = len(self.plain.compress(data))
+        saved = [(alone - len(n.compressor.compress(data)), alone, n) for n in self.known]
+        return sorted((s for s in saved if s[0] > 0), key=lambda s: (-s[0], -len(s[2].words)))
+
+    def _telling_missing(self, notice: Notice, missing: Iterable[str]) -> bool:
+        lost = [w for w in missing if w not in COMMON]
+        allowed = 0 if len(notice.words) <= SHORT else self.most_different * notice.telling.total()
+        return len(lost) > allowed or any(map(VARIANT.fullmatch, lost))
+
+    def confirmed(self, notice: Notice, block: list[str]) -> tuple[int, int, list[str]] | None:
+        """(first word, end, missing words) of the notice in the block, if the wordings differ little in both directions."""
+        if self._telling_missing(notice, (notice.telling - Counter(block)).elements()):
+            return None
+        same = SequenceMatcher(None, notice.words, block, autojunk=False).get_matching_blocks()[:-1]
+        # Stray words far from the rest belong to the text around the notice.
+        core = max(range(len(same)), key=lambda i: same[i].size)
+        low = high = core
+        while low > 0 and same[low].b - same[low - 1].b - same[low - 1].size <= 2 * same[low - 1].size + 1:
+            low -= 1
+        while high + 1 < len(same) and same[high + 1].b - same[high].b - same[high].size <= 2 * same[high + 1].size + 1:
+            high += 1
+        kept = same[low : high + 1]
+        start, end = kept[0].b, kept[-1].b + kept[-1].size
+        held = {k for m in kept for k in range(m.a, m.a + m.size)}
+        used = {k for m in kept for k in range(m.b, m.b + m.size)}
+        missing = [w for k, w in enumerate(notice.words) if k not in held]
+        extra = [w for k, w in enumerate(block[start:end], start) if k not in used]
+        if max(len(missing), len(extra)) > max(self.most_different * len(notice.words), 1):
+            return None
+        if self._telling_missing(notice, missing) or any(map(VARIANT.fullmatch, extra)):
+            return None
+        return start, end, missing
 
     def notices(self, text: str) -> list[Found]:
-        """The notices of a whole text in order; of those at one place, that with the fewest missing words, then the longest."""
-        fits = (f._replace(start=f.start + at, end=f.end + at) for at, block in candidate_blocks(text) for f in self.fitting(block))
-        taken: list[Found] = []
-        for found in sorted(fits, key=lambda f: (len(f.missing) / f.words, -f.words, f.end - f.start, f.start)):
-            k = bisect(taken, found.start, key=lambda f: f.start)
-            if (k == 0 or taken[k - 1].end <= found.start) and (k == len(taken) or found.end <= taken[k].start):
-                taken.insert(k, found)
-        return taken
-
-
-def candidate_blocks(text: str, reach: int = 240) -> Iterator[tuple[int, str]]:
-    """(position, block) around every cue word: at most ``reach`` characters to either side, line feeds read as spaces."""
-    flat = text.replace("\n", " ")
-    for cue in re.finditer(CUE, flat):
-        start = max(cue.start() - reach, 0)
-        yield start, flat[start : cue.end() + reach]
+        """The notices of a whole text in order.
+
+        Every cue word that no notice covers yet opens a block: the words around it,
+        as many as the longest notice can have, up to the notices found before.
+        """
+        words, places = _words(text)
+        starts = [start for start, _ in places]
+        found: list[Found] = []
+        seen: dict[tuple[str, ...], list] = {}
+        done = 0
+        for cue in re.finditer(CUE, text):
+            at = bisect(starts, cue.start()) - 1
+            while at >= done:
+                low = max(at - self.reach, done)
+                block = words[low : at + self.reach]
+                key = (*block, str(at - low))
+                if key not in seen:
+                    fits = ((*fit, saved, alone, n.license) for saved, alone, n in self.ranked(block) if (fit := self.confirmed(n, block)))
+                    seen[key] = next((f for f in fits if f[0] <= at - low < f[1]), None)
+                if seen[key] is None:
+                    break
+                first, end, missing, saved, alone, license_id = seen[key]
+                found.append(Found(places[low + first][0], places[low + end - 1][1], license_id, saved, alone, missing))
+                done = low + end
+        return found
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """License notices of whole texts.
 
-    Notices may run over several lines.  Returns id_col, line (where the notice begins, from 0), license, bytes_saved, bytes_alone and missing
+    The words around every cue word are compressed with each known notice as a dictionary.  The
+    notice that saves most bytes wins if its wording is there: few words of it are missing, few are
+    added, and none that would make another license of it.  Otherwise the next one is tried.
+
+    Notices may run over several lines, however they are indented.  Returns id_col, line (where the notice begins, from 0), license, bytes_saved, bytes_alone and missing
     (words of the notice that the text lacks), one row per notice found; the same
     license twice on a line is reported once.  Null and empty texts have none;
     repeated rows are reported each.  Only texts with a cue word reach Python.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = NoticeMatcher(notices)
         for batch in batches:
@@ -155,8 +215,11 @@ def license_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTI
                     if (line, found.license) not in seen:
                         seen.add((line, found.license))
                         rows.append((doc, line, found.license, found.saved, found.alone, found.missing))
-            yield pd.DataFrame(rows, columns=["id", "line", "license", "bytes_saved", "bytes_alone", "missing"])
-
-    hinted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").rlike(CUE))
-    schema = f"id {id_type}, line int, license string, bytes_saved int, bytes_alone int, missing array<string>"
-    return hinted.mapInPandas(find, schema).withColumnRenamed("id", id_col)
+            if rows:
+                yield pd.DataFrame(rows, columns=["id", "line", "license", "bytes_saved", "bytes_alone", "missing"])
+
+    # Ids pass through Python as text, which keeps large numbers beside missing ones exact.
+    hinted = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).filter(F.col("text").rlike(CUE))
+    schema = "id string, line int, license string, bytes_saved int, bytes_alone int, missing array<string>"
+    notices_found = hinted.mapInPandas(find, schema)
+    return notices_found.withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)).withColumnRenamed("id", id_col)
