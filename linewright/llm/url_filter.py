@@ -18,25 +18,25 @@ GRAMS = (3, 4, 5)
 
 # Urls made up to show what to block: pill shops, gambling, adult pages, spam, ad and click trackers.
 BLOCKED_URLS = (
-    "http://cheap-pills.example/en/245.html",
+    "http://generic-pills.example/en/245.html",
     "http://pills-online.example/de/12",
     "https://www.discount-pharmacy.example/en/viagra",
     "https://meds-no-prescription.example/cheap",
     "https://casino-royal.example/fr/510",
     "http://online-casino.example/en/jackpot/",
     "https://win-big-slots.example/es/533/",
-    "http://free-bets.example/en/702?page=2&ref=x",
+    "http://live-bets.example/en/702?page=2&ref=x",
     "https://www.sports-betting.example/en/853/",
     "https://poker-bonus.example/free",
     "http://adult-videos.example/en/3.html",
-    "https://adult-x.example/de/612#top",
+    "https://adult-dating.example/de/612#top",
     "http://xxx-porn.example/1",
     "https://hot-escorts.example/city",
-    "http://spam-farm.example/en/9",
+    "http://comment-spam.example/en/9",
     "https://link-farm.example/fr/144.html",
     "http://buy-backlinks.example/cheap",
     "https://replica-watches.example/sale",
-    "https://ads-track.example/en/584",
+    "https://banner-ads.example/en/584",
     "http://click-ads.example/es/4.html",
     "https://ad-tracker.example/en/118?utm_source=feed",
     "http://popup-ads.example/go",
@@ -44,6 +44,17 @@ BLOCKED_URLS = (
     "http://get-rich-quick.example/crypto-win",
     "https://warez-crack.example/keygen",
     "http://free-download-crack.example/serial",
+    "https://cheap-rx-store.example/",
+    "http://diet-pills-now.example/",
+    "https://bets-and-odds.example/",
+    "http://free-spins.example/",
+    "http://adult-cams.example/",
+    "https://adult-chat.example/",
+    "http://seo-spam.example/",
+    "http://content-farm.example/",
+    "https://track-clicks.example/",
+    "http://pixel-track.example/",
+    "http://ads-network.example/",
 )
 # Urls made up to show what to allow.
 ALLOWED_URLS = (
@@ -73,11 +84,17 @@ ALLOWED_URLS = (
     "https://open-data.example/tables/9?page=2&ref=x",
     "http://translation.example/es/533/",
     "https://kitchen.example/en/702?utm_source=feed",
+    "https://hill-farm.example/",
+    "http://railway-track.example/",
+    "https://adult-education.example/",
+    "http://freedom-press.example/",
+    "https://running-track.example/",
+    "http://farmers-market.example/",
 )
 
 
 # Subdomains and paths that say nothing about a site; every example is also learned in each of these forms.
-PLAIN_FORMS = (("", "/en/1"), ("www.", "/de/1.html"), ("m.", "/fr/1/"), ("blog.", "/es/1"))
+PLAIN_FORMS = (("", "/en/1"), ("www.", "/de/1.html"), ("m.", "/fr/1/"), ("blog.", "/es/1"), ("", "/es/1.html"), ("", "/de/1/"), ("www.", "/en/1"))
 
 
 def url_host(url: Column) -> Column:
@@ -127,8 +144,10 @@ def fit_urls(urls: Sequence[tuple[str, str]], blocked: Sequence[bool], rounds: i
         found = _features(*url)
         row[found] = max(len(found), 1) ** -0.5
     y, weights, bias = np.asarray(blocked, np.float32), np.zeros(FEATURES, np.float32), UrlModel.bias
+    # Both kinds weigh the same, so what all urls have in common says nothing.
+    balance = np.where(y > 0, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)).astype(np.float32)
     for _ in range(rounds):
-        error = y - 1 / (1 + np.exp(-(x @ weights + bias)))
+        error = balance * (y - 1 / (1 + np.exp(-(x @ weights + bias))))
         weights += 2.0 * (error @ x / len(y) - 1e-4 * weights)
     return UrlModel(weights)
 
