@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewright.llm.common import Scratch
@@ -28,6 +28,9 @@ ID_BUCKETS = 1 << 20
 # Slots in which the texts holding a shingle are counted; the counts are sent to every executor.
 SLOTS = 1 << 18
 
+# Blocks of sizes have 1 to 2 ** BLOCK_LEVELS bins.
+BLOCK_LEVELS = 5
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -255,13 +258,31 @@ def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, percent: int) -> t
     return shingles[order[places]], places
 
 
+def _size_bin(size: Column) -> Column:
+    """Sizes that differ by about one percent share a bin."""
+    return F.floor(64 * F.log2(size)).cast("int")
+
+
+# The blocks of 1, 2, 4, ... bins that hold a bin, and the largest such blocks that make up a range of bins.
+_BLOCKS_OF_BIN = f"transform(sequence(0, {BLOCK_LEVELS}), w -> struct(w as width, shiftright(bin, w) as block))"
+_WIDEST = (
+    f"array_max(filter(sequence(0, {BLOCK_LEVELS}), w -> shiftleft(shiftright(b, w), w) >= low "
+    "and shiftleft(shiftright(b, w) + 1, w) - 1 <= high))"
+)
+_BLOCKS_OF_RANGE = (
+    f"if(low > high, array(), array_distinct(transform(transform(sequence(low, high), b -> struct(b, {_WIDEST} as w)), "
+    "x -> struct(x.w as width, shiftright(x.b, x.w) as block))))"
+)
+
+
 def _rare_pairs(scratch: Scratch, texts: DataFrame, members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of a candidate and a member of another group that can be similar enough.
 
     Shingles are put in one order, from rare to common.  The first shingle that two
     similar sets share stands early in both, so only sets that share an early one
-    are paired, and only if enough shingles follow it.  What many texts have in
-    common stands late and pairs nothing.
+    are paired, and only if enough shingles follow it.  The later it stands in a set, the
+    smaller must the other set be, so a shingle is only looked up among sets of the
+    sizes that fit.  What many texts have in common stands late and pairs nothing.
     """
     candidate = candidates.select("id").distinct().withColumn("open", F.lit(True))
     ids = scratch.store(
@@ -287,10 +308,21 @@ def _rare_pairs(scratch: Scratch, texts: DataFrame, members: DataFrame, candidat
         .select("id", "root", "open", "n_shingles", F.explode(F.arrays_zip("shingle", "place")).alias("s"))
         .select("id", "root", "open", "s.shingle", "n_shingles", (F.col("n_shingles") - F.col("s.place")).alias("rest"))
     )
-    one = early.filter("open").select("shingle", *(F.col(c).alias(f"{c}_1") for c in ("id", "root", "n_shingles", "rest")))
+    # A partner has at least percent of the size, and no more than leaves the shared rest large enough.
+    least = F.ceil(percent * F.col("n_shingles") / 100)
+    most = F.floor((100 + percent) * F.col("rest") / percent) - F.col("n_shingles")
+    blocks = F.expr(_BLOCKS_OF_RANGE)
+    fitting = (
+        early.filter("open")
+        .withColumn("most", most)
+        .filter(F.col("most") >= least)
+        .withColumns({"low": _size_bin(least), "high": _size_bin(F.col("most"))})
+    )
+    one = fitting.select("shingle", F.explode(blocks).alias("at"), *(F.col(c).alias(f"{c}_1") for c in ("id", "root", "n_shingles", "rest")))
+    others = early.withColumn("bin", _size_bin(F.col("n_shingles"))).select("*", F.explode(F.expr(_BLOCKS_OF_BIN)).alias("at"))
     similar = (100 + percent) * F.least("rest", "rest_1") >= percent * (F.col("n_shingles") + F.col("n_shingles_1"))
     once = ~F.col("open") | (F.col("id_1") < F.col("id"))
-    pairs = one.join(early, "shingle").filter((F.col("root") != F.col("root_1")) & similar & once)
+    pairs = one.join(others, ["shingle", "at"]).filter((F.col("root") != F.col("root_1")) & similar & once)
     pairs = scratch.store(pairs.select(F.least("id", "id_1").alias("a"), F.greatest("id", "id_1").alias("b")).distinct())
     scratch.drop(early)
     return pairs
