@@ -309,18 +309,19 @@ def test_every_arrival_day_is_run_by_itself(spark, scratch_dir):
         [(i, "a.csv", i, at, text) for i, (at, text) in enumerate(rows)],
         "line_id bigint, file string, line_no int, received_at timestamp, line string",
     )
-    got = [tuple(r) for r in batch.run_hotel_days(lines, scratch_dir).collect()]
+    out = os.path.join(scratch_dir, "days")
+    got = sorted(tuple(r) for r in batch.run_hotel_days(lines, out).collect())
     assert got == [
         (dt.date(2026, 10, 1), 3, 0, 0, 0, 0, 1, 2, 2, 1, 1, 1),
         (dt.date(2026, 10, 2), 2, 0, 1, 0, 1, 0, 1, 1, 1, 1, 1),
     ]
-    first, second = (os.path.join(scratch_dir, f"arrival_day=2026-10-0{day}") for day in (1, 2))
-    assert read_text_folder(os.path.join(first, "clean_chain")) == [line.format(1, 5), line.format(2, 7)]
-    assert read_text_folder(os.path.join(first, "city_capacity_ranking")) == ["p c,3,17"]
-    assert read_text_folder(os.path.join(first, "clean_capacity_ranking")) == ["p c,2,12"]
-    assert read_text_folder(os.path.join(second, "province_ranking")) == ["p,1,0.005"]
+    written = lambda output, day: read_text_folder(os.path.join(out, output, f"arrival_day=2026-10-0{day}"))
+    assert written("clean_chain", 1) == [line.format(1, 5), line.format(2, 7)]
+    assert written("city_capacity_ranking", 1) == ["p c,3,17"]
+    assert written("clean_capacity_ranking", 1) == ["p c,2,12"]
+    assert written("province_ranking", 2) == ["p,1,0.005"]
     with pytest.raises(FileExistsError):
-        batch.run_hotel_days(lines, scratch_dir)
+        batch.run_hotel_days(lines, out)
 
 
 def test_resend_audit_counts_copies(spark):
