@@ -260,6 +260,11 @@ def hotel_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels.hotel_current_listings(hotel_lines(spark, data_dir))
 
 
+def hotel_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotels and price quartiles per province, city and star label, with subtotals at every level."""
+    return hotels.hotel_price_report(hotel_lines(spark, data_dir))
+
+
 def city_top_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated hotels of every city, from clean lines."""
     return hotels.city_top_hotels(hotel_lines(spark, data_dir))
@@ -338,6 +343,11 @@ def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_variants(text_lines(spark, data_dir))
 
 
+def word_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words that occur together more often than chance would have it."""
+    return words.word_phrases(text_lines(spark, data_dir))
+
+
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word and source: occurrences, first line and weight."""
     return words.word_index(text_lines(spark, data_dir))

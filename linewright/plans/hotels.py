@@ -73,6 +73,7 @@ PROVINCE = 3
 CITY = 4
 STAR = 7
 ROOMS = 9
+PRICE = 10
 GRADE = 11
 REVIEWS = 12
 BOOKINGS = 14
@@ -400,6 +401,43 @@ def hotel_current_listings(hotel_lines: DataFrame) -> DataFrame:
     return listings.select("hotel_code", "newest.line_id", "line", "first_seen", last, "exported", "versions")
 
 
+def hotel_price_report(hotel_lines: DataFrame) -> DataFrame:
+    """Hotels and price quartiles of the current listings, at four levels.
+
+    Level 0 is the whole market, 1 a province, 2 a city, 3 a star label in a city; columns
+    that a level does not group by are NULL.  A quartile is the smallest price that at
+    least that share of the priced hotels do not exceed.  Hotels are counted once per price
+    before the levels are formed, so what is sorted grows with the distinct prices only.
+    """
+    f = F.col("fields")
+    listed = with_fields(hotel_current_listings(hotel_lines).select("line")).select(
+        field_text(f, PROVINCE).alias("province"),
+        field_text(f, CITY).alias("city"),
+        field_text(f, STAR).alias("star"),
+        parse_integer(field(f, PRICE)).alias("price"),
+    )
+    keys = ["province", "city", "star"]
+    counts = listed.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("n"))
+    levels = counts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(keys)))))
+    levels = levels.select("level", *(F.when(F.col("level") > i, F.col(key)).alias(key) for i, key in enumerate(keys)), "price", "n")
+    group = ["level", *keys]
+    priced = F.when(F.col("price").isNotNull(), F.col("n")).otherwise(0)
+    same = Window.partitionBy(*group)
+    prices = (
+        levels.groupBy(*group, "price").agg(F.sum("n").alias("n"))
+        .withColumn("priced", F.sum(priced).over(same))
+        .withColumn("up_to", F.sum(priced).over(same.orderBy("price")))
+    )
+    quartile = lambda k: F.min(F.when(4 * F.col("up_to") >= k * F.col("priced"), F.col("price")))
+    return prices.groupBy(*group).agg(
+        F.sum("n").alias("hotels"),
+        F.max("priced").alias("priced"),
+        quartile(1).alias("price_q1"),
+        quartile(2).alias("price_median"),
+        quartile(3).alias("price_q3"),
+    )
+
+
 def city_top_hotels(hotel_lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-rated clean lines of every city, ties by reviews and then by line.
 

@@ -409,3 +409,13 @@ SELECT arrival_day, CAST(rows_in AS BIGINT) AS rows_in, CAST(removed_sparse AS B
        CAST(coalesce(cities, 0) AS BIGINT) AS cities, CAST(coalesce(city_pairs, 0) AS BIGINT) AS city_pairs,
        CAST(coalesce(provinces, 0) AS BIGINT) AS provinces
 FROM per_day JOIN distinct_per_day USING (arrival_day) LEFT JOIN places USING (arrival_day)"""
+
+HOTEL_PRICE_REPORT_SQL = f"""WITH listed AS ({HOTEL_CURRENT_LISTINGS_SQL}),
+fields AS (SELECT string_split(rtrim(line, ','), ',') AS f FROM listed),
+typed AS (
+  SELECT coalesce(f[4], '') AS province, coalesce(f[5], '') AS city, coalesce(f[8], '') AS star, {_int('f[11]')} AS price FROM fields
+)
+SELECT CAST(3 - bit_count(grouping(province, city, star)) AS INTEGER) AS level, province, city, star, count(*) AS hotels,
+       count(price) AS priced, quantile_disc(price, 0.25) AS price_q1, quantile_disc(price, 0.5) AS price_median,
+       quantile_disc(price, 0.75) AS price_q3
+FROM typed GROUP BY ROLLUP (province, city, star) HAVING count(*) > 0"""

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewright.functions import join_text
-from linewright.operators import length_bucket, tokenize, top_k
+from linewright.operators import length_bucket, tokenize, tokens_of, top_k
+from linewright.session import materialize
 from linewright.sources import write_delimited, write_routed
 
 # Words at least this many UTF-16 code units long go to bucket 0, shorter ones to bucket 1.
@@ -145,3 +146,27 @@ def word_variants(text_lines: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("n"),
         F.max_by("word", F.struct(F.col("n"), F.col("word"))).alias("main_spelling"),
     )
+
+
+def word_phrases(text_lines: DataFrame, least: int = 5) -> DataFrame:
+    """Neighbouring words of a line that occur together more often than chance would have it.
+
+    Empty tokens part no words.  ``n`` counts the pair, ``n_first`` and ``n_second`` all pairs
+    with the same first or second word; ``score`` is the logarithm of how many times more
+    often the pair occurs than if its words met at random.  Pairs are counted once, and that
+    table is stored; only pairs with ``least`` occurrences are then joined with their words' totals.
+    """
+    tokens = F.filter(tokens_of("line"), lambda token: token != "")
+    pairs = text_lines.select(tokens.alias("t")).filter(F.size("t") > 1).select(
+        F.explode(F.arrays_zip(F.expr("slice(t, 1, size(t) - 1)").alias("first"), F.expr("slice(t, 2, size(t) - 1)").alias("second"))).alias("p")
+    )
+    counts = materialize(pairs.groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    firsts = counts.groupBy("first").agg(F.sum("n").alias("n_first"))
+    seconds = counts.groupBy("second").agg(F.sum("n").alias("n_second"))
+    found = counts.filter(F.col("n") >= least).join(firsts, "first").join(seconds, "second")
+    # Products of counts can leave 64 bits.
+    together = F.col("n").cast("decimal(19,0)") * F.lit(total).cast("decimal(19,0)")
+    apart = F.col("n_first").cast("decimal(19,0)") * F.col("n_second").cast("decimal(19,0)")
+    score = F.log(together.cast("double") / apart.cast("double"))
+    return found.filter(together > apart).select("first", "second", "n", "n_first", "n_second", score.alias("score"))

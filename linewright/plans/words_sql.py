@@ -81,3 +81,11 @@ spread AS (SELECT *, count(*) OVER (PARTITION BY word) AS sources FROM places)
 SELECT word, source, n, first_line, CAST(sources AS BIGINT) AS sources,
        n * ln((SELECT count(DISTINCT source) FROM text_lines) / sources) AS weight
 FROM spread"""
+
+WORD_PHRASES_SQL = f"""WITH t AS (SELECT [x FOR x IN {_tokens('line')} IF x <> ''] AS t FROM text_lines),
+p AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS p FROM t WHERE len(t) > 1),
+c AS (SELECT p[1] AS first, p[2] AS second, count(*) AS n FROM p GROUP BY ALL),
+s AS (SELECT *, sum(n) OVER (PARTITION BY first) AS n_first, sum(n) OVER (PARTITION BY second) AS n_second, sum(n) OVER () AS total FROM c)
+SELECT first, second, n, CAST(n_first AS BIGINT) AS n_first, CAST(n_second AS BIGINT) AS n_second,
+       ln(CAST(n * total AS DOUBLE) / CAST(n_first * n_second AS DOUBLE)) AS score
+FROM s WHERE n >= 5 AND n * total > n_first * n_second"""

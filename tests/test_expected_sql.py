@@ -17,6 +17,8 @@ CASES = {
     "flow_rejects": (jobs.flow_rejects, traffic_sql.FLOW_REJECTS_SQL),
     "flow_top_phones": (jobs.flow_top_phones, traffic_sql.FLOW_TOP_PHONES_SQL),
     "flow_resend_audit": (jobs.flow_resend_audit, traffic_sql.FLOW_RESEND_AUDIT_SQL),
+    "hotel_price_report": (jobs.hotel_price_report, hotels_sql.HOTEL_PRICE_REPORT_SQL),
+    "word_phrases": (jobs.word_phrases, words_sql.WORD_PHRASES_SQL),
     "hotel_star_labels": (jobs.hotel_star_labels, hotels_sql.HOTEL_STAR_LABELS_SQL),
     "hotel_city_variants": (jobs.hotel_city_variants, hotels_sql.HOTEL_CITY_VARIANTS_SQL),
     "flow_arrival_delays": (jobs.flow_arrival_delays, traffic_sql.FLOW_ARRIVAL_DELAYS_SQL),
