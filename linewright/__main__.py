@@ -28,7 +28,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from linewright import jobs
-from linewright.plans import batch, hotels, pairs, traffic, words
+from linewright.plans import batch, hotels, loads, pairs, traffic, words
 from linewright.sources import read_line_files, read_lines
 from linewright.sources.tables import FLOW_LINES, HOTEL_LINES, PAIR_LINES, TEXT_LINES, read_table
 
@@ -85,6 +85,7 @@ BATCH_RUNS = {
     "hotel_batch_run": batch.run_hotel_batch,
     "hotel_batch_window": batch.run_hotel_days,
     "traffic_batch_run": batch.run_traffic_batch,
+    "traffic_daily_load": loads.load_traffic_days,
     "word_batch_run": batch.run_word_batch,
     "pair_batch_run": batch.run_pair_batch,
 }
@@ -116,11 +117,12 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linewright", description="Run one job over a folder of raw line tables.")
     parser.add_argument("job", choices=names, metavar="job", help="one of: " + ", ".join(names))
     parser.add_argument("data_dir", help="folder holding the raw line tables, or text files of lines")
-    parser.add_argument("out_dir", help="output folder (must not exist)")
+    parser.add_argument("out_dir", help="output folder (must not exist, except for traffic_daily_load, which adds to its table)")
     parser.add_argument("--input", choices=("tables", "text"), default="tables", help="what data_dir holds")
     parser.add_argument("--format", choices=("parquet", "text"), help="default: parquet for tables, text for text")
     parser.add_argument("--start", type=dt.datetime.fromisoformat, help="first arrival time (hotel batch run)")
     parser.add_argument("--end", type=dt.datetime.fromisoformat, help="arrival time bound, exclusive (hotel batch run)")
+    parser.add_argument("--day", type=dt.date.fromisoformat, help="load this arrival day only (traffic daily load)")
     args = parser.parse_args(argv)
     from_text = args.input == "text" or args.job in FILE_JOBS
     if from_text and args.job not in {*LINE_JOBS, *BATCH_RUNS, *FILE_JOBS}:
@@ -150,6 +152,8 @@ def main(argv: list[str] | None = None) -> int:
     job = known[args.job]
     if args.job in BATCH_RUNS:
         window = {k: v for k, v in (("start", args.start), ("end", args.end)) if args.job == "hotel_batch_run" and v is not None}
+        if args.job == "traffic_daily_load" and args.day is not None:
+            window = {"first": args.day, "last": args.day}
         if from_text:
             manifest = BATCH_RUNS[args.job](read_line_files(spark, args.data_dir), args.out_dir, **window)
         else:

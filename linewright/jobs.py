@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewright.plans import batch, hotels, pairs, traffic, words
+from linewright.plans import batch, hotels, loads, pairs, segments, traffic, words
 from linewright.session import require_checkpoint_dir
 from linewright.sources import documents, flow_lines, hotel_lines, pair_lines, text_lines
 
@@ -67,6 +67,14 @@ def flow_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.flow_sessions(flow_lines(spark, data_dir))
 
 
+def phone_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Phones in five groups by how much they request, send and receive; stores the groups for later logs."""
+    usage = segments.phone_usage(flow_lines(spark, data_dir))
+    groups = _run_folder(spark, out_dir, "phone-groups")
+    segments.learn_groups(usage).write.mode("errorifexists").parquet(groups)
+    return segments.assign_groups(usage, spark.read.parquet(groups))
+
+
 def approx_phone_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct phones."""
     return traffic.approx_phone_count(flow_lines(spark, data_dir))
@@ -239,6 +247,17 @@ def word_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return manifest.select("output", "rows")
 
 
+def traffic_daily_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """Load the arrival days ``first`` to ``last`` (default: all) into a table stored by event day; returns what each load did."""
+    return loads.load_traffic_days(flow_lines(spark, data_dir), _run_folder(spark, out_dir, "traffic-table"), first, last)
+
+
 def pair_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sorted pair lines and quarantined lines; returns what was written."""
     manifest = batch.run_pair_batch(pair_lines(spark, data_dir), _run_folder(spark, out_dir, "pair-batch"))

@@ -71,8 +71,8 @@ def _epoch_millis(text: Column) -> Column:
     return F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
 
 
-def flow_records(flow_lines: DataFrame) -> DataFrame:
-    """Typed traffic records, one per parseable line; other lines go to :func:`flow_rejects`."""
+def flow_records(flow_lines: DataFrame, *keep: str) -> DataFrame:
+    """Typed traffic records, one per parseable line, and the columns to ``keep``; other lines go to :func:`flow_rejects`."""
     f = F.col("fields")
     counters = [parse_integer(field(f, pos)).alias(name) for name, pos in COUNTERS.items()]
     return (
@@ -89,6 +89,7 @@ def flow_records(flow_lines: DataFrame) -> DataFrame:
             empty_to_null(field(f, CATEGORY)).alias("category"),
             *counters,
             parse_integer(field(f, STATUS), "int").alias("status"),
+            *keep,
         )
     )
 
@@ -183,16 +184,21 @@ def utc_day(millis: Column) -> Column:
     return F.date_from_unix_date(F.floor(millis / F.lit(24 * HOUR_MILLIS)).cast("int"))
 
 
-def distinct_events(flow_lines: DataFrame) -> DataFrame:
-    """Parseable records with an event time from 1970 to 9999, re-sent lines counted once.
+def with_event_day(flow_lines: DataFrame) -> DataFrame:
+    """Add the UTC day of the event; NULL where a line has no usable record or no event time from 1970 to 9999."""
+    millis = parse_integer(field("fields", EVENT_TIME))
+    day = F.when(is_parseable() & millis.between(*REPORTED_MILLIS), utc_day(millis))
+    return with_fields(flow_lines).withColumn("event_day", day).drop("fields")
 
-    Copies are recognised by a digest of the line, so whole lines are not shuffled.
-    """
+
+def dated_events(flow_lines: DataFrame) -> DataFrame:
+    """Parseable records with an event time from 1970 to 9999, and a digest that re-sent lines share."""
     f = F.col("fields")
-    events = (
+    return (
         with_fields(flow_lines)
         .filter(is_parseable())
         .select(
+            "received_at",
             F.sha2(F.col("line"), 256).alias("digest"),
             parse_integer(field(f, EVENT_TIME)).alias("millis"),
             field(f, PHONE).alias("phone"),
@@ -202,7 +208,20 @@ def distinct_events(flow_lines: DataFrame) -> DataFrame:
         )
         .filter(F.col("millis").between(*REPORTED_MILLIS))
     )
-    return events.dropDuplicates(["digest"])
+
+
+def distinct_events(flow_lines: DataFrame) -> DataFrame:
+    """The dated events, re-sent lines counted once.
+
+    Copies are recognised by a digest of the line, so whole lines are not shuffled.
+    """
+    return dated_events(flow_lines).drop("received_at").dropDuplicates(["digest"])
+
+
+def is_late() -> Column:
+    """Whether a dated event reached the collector more than a day after it happened."""
+    delay_micros = F.unix_micros("received_at") - F.col("millis") * 1000
+    return F.coalesce(delay_micros > LATE_AFTER_MICROS, F.lit(False))
 
 
 def flow_category_days(flow_lines: DataFrame) -> DataFrame:
@@ -221,6 +240,14 @@ def flow_category_days(flow_lines: DataFrame) -> DataFrame:
     )
 
 
+def hours_of_phones(phone_hours: DataFrame) -> DataFrame:
+    """Per hour: requests, distinct phones and bytes, from sums per phone and hour that may come in several parts."""
+    sums = {name: F.try_sum(name).alias(name) for name in ("requests", "up_count_flow", "down_count_flow")}
+    per_phone = phone_hours.groupBy("hour", "phone").agg(*sums.values())
+    phones = F.count(F.lit(1)).alias("phones")
+    return per_phone.groupBy("hour").agg(sums["requests"], phones, sums["up_count_flow"], sums["down_count_flow"])
+
+
 def flow_sessions(flow_lines: DataFrame) -> DataFrame:
     """Per phone, runs of requests at most 30 minutes apart: start, end, requests and bytes.
 

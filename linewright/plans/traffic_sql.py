@@ -112,3 +112,31 @@ numbered AS (
 SELECT phone, make_timestamp(min(millis) * 1000) AS started_at, make_timestamp(max(millis) * 1000) AS ended_at,
        CAST(count(*) AS BIGINT) AS requests, CAST(sum(up_bytes + down_bytes) AS BIGINT) AS total_bytes
 FROM numbered GROUP BY phone, session"""
+
+FLOW_HOURS_SQL = f"""WITH {SPLIT},
+ev AS (
+  SELECT DISTINCT line, {_int('f[1]')} AS millis, f[2] AS phone, {_int('f[9]')} AS up_bytes, {_int('f[10]')} AS down_bytes
+  FROM fs
+  WHERE {_PARSEABLE} AND {_int('f[1]')} BETWEEN 0 AND 253402300799999
+    AND epoch_us(received_at) - {_int('f[1]')} * 1000 <= 86400000000
+)
+SELECT make_timestamp(millis // 3600000 * 3600000000) AS hour, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(DISTINCT phone) AS BIGINT) AS phones, CAST(sum(up_bytes) AS BIGINT) AS up_count_flow,
+       CAST(sum(down_bytes) AS BIGINT) AS down_count_flow
+FROM ev GROUP BY 1"""
+
+TRAFFIC_DAILY_LOAD_SQL = f"""WITH {SPLIT},
+dated AS (
+  SELECT line, line_id, CAST(CAST(received_at AS TIMESTAMP) AS DATE) AS arrival_day, {_int('f[1]')} AS millis,
+         coalesce({_PARSEABLE} AND {_int('f[1]')} BETWEEN 0 AND 253402300799999, false) AS good
+  FROM fs
+),
+met AS (SELECT *, row_number() OVER (PARTITION BY good, line ORDER BY arrival_day, line_id) AS nth FROM dated),
+marked AS (
+  SELECT *, good AND nth = 1 AS loaded, CASE WHEN good THEN CAST(make_timestamp(millis * 1000) AS DATE) END AS event_day FROM met
+)
+SELECT arrival_day, CAST(count(*) AS BIGINT) AS lines_in, CAST(count_if(NOT good) AS BIGINT) AS rejected,
+       CAST(count_if(good AND nth > 1) AS BIGINT) AS repeated, CAST(count_if(loaded) AS BIGINT) AS loaded,
+       CAST(count_if(loaded AND event_day < arrival_day) AS BIGINT) AS late,
+       CAST(count(DISTINCT CASE WHEN loaded THEN event_day END) AS BIGINT) AS days_changed
+FROM marked GROUP BY 1"""

@@ -2,12 +2,14 @@
 
 from linewright.streaming.jobs import (
     city_stats_incremental,
+    flow_hours_stream,
     flow_totals_stream,
     hotel_dedupe_stream,
     line_stream,
     rejects_path,
     start_upsert,
     stored_city_stats,
+    stored_flow_hours,
     stored_flow_rejects,
     stored_flow_totals,
     stored_hotel_dedupe,
@@ -19,12 +21,14 @@ from linewright.streaming.stored import KeyedTable
 __all__ = [
     "KeyedTable",
     "city_stats_incremental",
+    "flow_hours_stream",
     "flow_totals_stream",
     "hotel_dedupe_stream",
     "line_stream",
     "rejects_path",
     "start_upsert",
     "stored_city_stats",
+    "stored_flow_hours",
     "stored_flow_rejects",
     "stored_flow_totals",
     "stored_hotel_dedupe",

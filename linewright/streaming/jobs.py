@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from linewright.operators import length_bucket, tokenize
 from linewright.plans import hotels, traffic, words
 from linewright.sources.tables import FLOW_LINES, HOTEL_LINES, SCHEMAS, TEXT_LINES
-from linewright.streaming.stored import KeyedTable
+from linewright.streaming.stored import BATCH, KeyedTable
 
 
 # Files of one micro-batch, at most.
@@ -194,6 +194,84 @@ def stored_flow_totals(table: KeyedTable) -> DataFrame:
     return _current(table, schema).select("phone", *traffic.COUNTERS)
 
 
+# Hourly traffic
+
+# How long the stream remembers a line after its event time.  Lines count up to a day after it; the
+# hour on top allows for arrival files that overlap a little.
+REMEMBERED = "25 hours"
+PHONE_HOURS = "phone string, hour timestamp, requests bigint, up_count_flow bigint, down_count_flow bigint"
+
+
+def flow_hours_stream(
+    spark: SparkSession,
+    source_dir: str,
+    table_root: str,
+    checkpoint_root: str,
+    max_files_per_trigger: int = MAX_FILES,
+    schema: StructType | str | None = None,
+    state_partitions: int | None = None,
+    processing_time: str | None = None,
+) -> KeyedTable:
+    """Keep requests, phones and bytes per hour of event time current; set records late by more than a day aside.
+
+    Files must arrive in the order of ``received_at``; within one micro-batch any order will do.
+    Spark's state holds a digest of every counted line, to count re-sent lines once, and
+    forgets it when the line could only come back late.  What is forgotten follows the
+    collector's clock: the watermark is the smaller one of event and arrival times, so a
+    record dated in the future takes no other record's place.
+
+    Every batch stores its sums per phone and hour under ``<table_root>/phones``, by event day,
+    and then adds up the hours of the days that it touched.  Late records are appended
+    to ``<table_root>/late``.
+    """
+    lines = line_stream(spark, source_dir, schema or SCHEMAS[FLOW_LINES], max_files_per_trigger)
+    events = traffic.dated_events(lines).withColumn("event_time", F.timestamp_millis("millis"))
+    counted = events.filter(~traffic.is_late()).withWatermark("event_time", REMEMBERED)
+    # Gives no rows but those without an arrival time, which carry no digest and are left out below.
+    clock = lines.select(F.col("received_at").alias("event_time")).withWatermark("event_time", REMEMBERED)
+    clock = clock.filter(F.col("event_time").isNull())
+    distinct = counted.unionByName(clock, allowMissingColumns=True).dropDuplicates(["digest", "event_time"])
+
+    table = KeyedTable(spark, f"{table_root}/hours", ["hour"])
+    phones = f"{table_root}/phones"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        hour = F.timestamp_millis(F.floor(F.col("millis") / traffic.HOUR_MILLIS) * traffic.HOUR_MILLIS)
+        sums = (
+            batch.filter(F.col("digest").isNotNull())
+            .groupBy("phone", traffic.utc_day(F.col("millis")).alias("day"), hour.alias("hour"))
+            .agg(
+                F.count(F.lit(1)).alias("requests"),
+                F.try_sum("up_count_flow").alias("up_count_flow"),
+                F.try_sum("down_count_flow").alias("down_count_flow"),
+            )
+        )
+        sums.write.mode("overwrite").partitionBy("day").parquet(f"{phones}/{BATCH}={batch_id}")
+        stored = batch.sparkSession.read.schema(f"{PHONE_HOURS}, {BATCH} bigint, day date").parquet(phones)
+        # One value per calendar day, read from folder names.
+        days = [r.day for r in stored.filter(F.col(BATCH) == batch_id).select("day").distinct().collect()]
+        touched = stored.filter((F.col(BATCH) <= batch_id) & F.col("day").isin(days))
+        table.store(traffic.hours_of_phones(touched), batch_id)
+
+    hours = distinct.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint_root}/hours")
+    late = (
+        events.filter(traffic.is_late())
+        .drop("digest", "millis")
+        .writeStream.format("parquet")
+        .option("path", f"{table_root}/late")
+        .option("checkpointLocation", f"{checkpoint_root}/late")
+    )
+    trigger = {"availableNow": True} if processing_time is None else {"processingTime": processing_time}
+    _finish(processing_time, _start(hours.trigger(**trigger), spark, state_partitions), late.trigger(**trigger).start())
+    return table
+
+
+def stored_flow_hours(table: KeyedTable) -> DataFrame:
+    """hour, requests, phones, up_count_flow, down_count_flow of every hour counted so far."""
+    schema = "hour timestamp, requests bigint, phones bigint, up_count_flow bigint, down_count_flow bigint"
+    return _current(table, schema).select("hour", "requests", "phones", "up_count_flow", "down_count_flow")
+
+
 # Hotel lines
 
 

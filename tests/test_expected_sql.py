@@ -63,6 +63,7 @@ CASES = {
     "word_variants": (jobs.word_variants, words_sql.WORD_VARIANTS_SQL),
     "approx_top_words": (jobs.approx_top_words, words_sql.APPROX_TOP_WORDS_EXACT_SQL),
     "flow_category_days": (jobs.flow_category_days, traffic_sql.FLOW_CATEGORY_DAYS_SQL),
+    "traffic_daily_load": (jobs.traffic_daily_load, traffic_sql.TRAFFIC_DAILY_LOAD_SQL),
     "flow_sessions": (jobs.flow_sessions, traffic_sql.FLOW_SESSIONS_SQL),
     "hotel_current_listings": (jobs.hotel_current_listings, hotels_sql.HOTEL_CURRENT_LISTINGS_SQL),
     "hotel_drop_sparse_records": (jobs.hotel_drop_sparse_records, hotels_sql.HOTEL_DROP_SPARSE_RECORDS_SQL),
