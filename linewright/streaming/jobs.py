@@ -245,11 +245,14 @@ def flow_hours_stream(
                 F.try_sum("up_count_flow").alias("up_count_flow"),
                 F.try_sum("down_count_flow").alias("down_count_flow"),
             )
+            .persist()
         )
-        sums.write.mode("overwrite").partitionBy("day").parquet(f"{phones}/{BATCH}={batch_id}")
+        # Ranges of hours keep the files few, however many days a batch covers.
+        by_hour = sums.repartitionByRange("hour", "phone")
+        by_hour.write.mode("overwrite").partitionBy("day").parquet(f"{phones}/{BATCH}={batch_id}")
+        days = [r.day for r in sums.select("day").distinct().collect()]
+        sums.unpersist()
         stored = batch.sparkSession.read.schema(f"{PHONE_HOURS}, {BATCH} bigint, day date").parquet(phones)
-        # One value per calendar day, read from folder names.
-        days = [r.day for r in stored.filter(F.col(BATCH) == batch_id).select("day").distinct().collect()]
         touched = stored.filter((F.col(BATCH) <= batch_id) & F.col("day").isin(days))
         table.store(traffic.hours_of_phones(touched), batch_id)
 
