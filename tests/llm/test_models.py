@@ -9,12 +9,13 @@ import io
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linewright.llm import jobs, licenses, url_filter, warc
 from linewright.llm.language import language_of, learn_languages
-from linewright.llm.quality import learn_quality, quality_score
+from linewright.llm.quality import PENALTY, learn_quality, quality_score, text_features
 from tests.conftest import data_root
 
 
@@ -38,6 +39,39 @@ def test_quality_without_labels_or_texts(spark):
         assert all(0 <= r[0] <= 1 for r in docs.select(quality_score(model, F.col("text"))).collect())
 
 
+def test_every_quality_label_counts(spark):
+    """One bad document among 20,000 good ones is learned, whichever it is."""
+    for bad in (7, 11_000, 19_999):
+        docs = spark.range(20_000).selectExpr("id as doc_id", f"if(id = {bad}, '$$$ ### $$$', concat('A plain sentence, number ', id)) as text")
+        model = learn_quality(docs, docs.selectExpr("doc_id", f"int(doc_id <> {bad}) as quality"))
+        scored = docs.select("doc_id", quality_score(model, F.col("text")).alias("score"))
+        assert [r.doc_id for r in scored.filter("score < 0.5").collect()] == [bad]
+
+
+def test_quality_is_fitted_to_all_pairs(spark):
+    """The loss over all pairs, formed one by one, is at its minimum; the threshold leaves the share of bad documents below it."""
+    rng = random.Random(1)
+    # Texts made up for this test: bad ones have more digits, but the kinds overlap.
+    texts = ["".join(rng.choice("abcde fgh" + "0123" * (1 + i % 3 // 2)) for _ in range(60)) for i in range(240)]
+    good = np.array([i % 3 < 2 for i in range(240)])
+    docs = spark.createDataFrame([(i, t, int(g)) for i, (t, g) in enumerate(zip(texts, good))], "doc_id bigint, text string, quality int")
+    model = learn_quality(docs, docs)
+    features = np.stack([text_features(t) for t in texts]).astype(float)
+    spread = features.std(axis=0) + 0.01
+    z = (features - features.mean(axis=0)) / spread
+    pairs = (z[good][:, None] - z[~good][None]).reshape(-1, z.shape[1])
+
+    def loss(w):
+        return np.logaddexp(0, -pairs @ w).mean() + PENALTY / 2 * w @ w
+
+    w = model.weights * spread
+    wrong = 1 / (1 + np.exp(pairs @ w))
+    slope = PENALTY * w - wrong @ pairs / len(pairs)
+    second = (pairs.T * (wrong * (1 - wrong))) @ pairs / len(pairs) + PENALTY * np.eye(len(w))
+    assert loss(w) < 1.01 * loss(w - np.linalg.solve(second, slope)) < 0.6
+    assert abs((model.score(features) < 0.5).sum() - (~good).sum()) <= 1
+
+
 def test_language_of_held_out_documents(spark, corpus):
     truth = spark.read.parquet(os.path.join(corpus, "documents.parquet")).select("doc_id", "lang")
     rows = jobs.document_language(spark, corpus).filter("held_out").join(truth, "doc_id").collect()
