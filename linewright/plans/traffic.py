@@ -191,14 +191,17 @@ def with_event_day(flow_lines: DataFrame) -> DataFrame:
     return with_fields(flow_lines).withColumn("event_day", day).drop("fields")
 
 
-def dated_events(flow_lines: DataFrame) -> DataFrame:
-    """Parseable records with an event time from 1970 to 9999, and a digest that re-sent lines share."""
+def dated_events(flow_lines: DataFrame, *line_columns: str) -> DataFrame:
+    """Parseable records with an event time from 1970 to 9999, and a digest that re-sent lines share.
+
+    ``line_columns`` are kept from the lines as they are.
+    """
     f = F.col("fields")
     return (
         with_fields(flow_lines)
         .filter(is_parseable())
         .select(
-            "received_at",
+            *line_columns,
             F.sha2(F.col("line"), 256).alias("digest"),
             parse_integer(field(f, EVENT_TIME)).alias("millis"),
             field(f, PHONE).alias("phone"),
@@ -215,7 +218,7 @@ def distinct_events(flow_lines: DataFrame) -> DataFrame:
 
     Copies are recognised by a digest of the line, so whole lines are not shuffled.
     """
-    return dated_events(flow_lines).drop("received_at").dropDuplicates(["digest"])
+    return dated_events(flow_lines).dropDuplicates(["digest"])
 
 
 def is_late() -> Column:

@@ -225,7 +225,7 @@ def flow_hours_stream(
     to ``<table_root>/late``.
     """
     lines = line_stream(spark, source_dir, schema or SCHEMAS[FLOW_LINES], max_files_per_trigger)
-    events = traffic.dated_events(lines).withColumn("event_time", F.timestamp_millis("millis"))
+    events = traffic.dated_events(lines, "received_at").withColumn("event_time", F.timestamp_millis("millis"))
     counted = events.filter(~traffic.is_late()).withWatermark("event_time", REMEMBERED)
     # Gives no rows but those without an arrival time, which carry no digest and are left out below.
     clock = lines.select(F.col("received_at").alias("event_time")).withWatermark("event_time", REMEMBERED)
